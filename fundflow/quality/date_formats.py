@@ -1,0 +1,78 @@
+"""Reading report dates whose format is not known beforehand.
+
+A text such as ``03/04/2024`` fits two formats, and no single value can settle that. So the formats that look
+alike compete within each file: the one that reads the most lines wins, then the one that puts the most
+lines into the month of the file's name, then the one listed first.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fundflow.functions.columns import matches
+from fundflow.functions.dates import month_number, parse_date
+from fundflow.functions.urls import file_month
+from fundflow.operators.joins import split_join
+from fundflow.operators.rows import drop_missing
+from fundflow.storage.scratch import materialize
+
+# Day-first comes before month-first, as it is the custom where the reports are written.
+DATE_FORMATS = [
+    "yyyy-M-d",
+    "yyyy/M/d",
+    "d/M/yyyy",
+    "M/d/yyyy",
+    "d-M-yyyy",
+    "M-d-yyyy",
+    "d.M.yyyy",
+    "yyyyMMdd",
+    "ddMMyyyy",
+]
+
+_FIELD_DIGITS = {"yyyy": "{4}", "MM": "{2}", "dd": "{2}", "M": "{1,2}", "d": "{1,2}"}
+_FIELD = re.compile("|".join(_FIELD_DIGITS))
+_TIME_OF_DAY = "(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
+
+
+def with_inferred_dates(lines: DataFrame) -> DataFrame:
+    """Add each line's ``date_format`` and ``dt_ref``; both are null if no winning format reads its date."""
+    texts = drop_missing(lines, ["dt_comptc"]).groupBy("file_name", "dt_comptc").agg(F.count("*").alias("lines"))
+    attempts = [
+        F.struct(
+            F.lit(date_format).alias("date_format"),
+            F.lit(_look(date_format)).alias("look"),
+            F.lit(-place).alias("preference"),
+            _read_as(date_format).alias("dt_ref"),
+        )
+        for place, date_format in enumerate(DATE_FORMATS)
+    ]
+    readings = materialize(drop_missing(texts.select("*", F.inline(F.array(*attempts))), ["dt_ref"]), "date-formats")
+
+    in_month = F.when(month_number("dt_ref") == file_month("file_name"), F.col("lines")).otherwise(0)
+    votes = readings.groupBy("file_name", "look", "date_format").agg(
+        F.struct(F.sum("lines"), F.sum(in_month), F.max("preference")).alias("support")
+    )
+    winners = votes.groupBy("file_name", "look").agg(F.max_by("date_format", "support").alias("date_format"))
+    chosen = split_join(readings, winners.drop("look"), ["file_name", "date_format"], "left_semi")
+    return split_join(
+        lines, chosen.select("file_name", "dt_comptc", "date_format", "dt_ref"), ["file_name", "dt_comptc"], "left"
+    )
+
+
+def with_iso_dates(lines: DataFrame) -> DataFrame:
+    """The lines with every date that can be inferred rewritten as ``yyyy-MM-dd``, ready for a load."""
+    rewritten = F.coalesce(F.col("dt_ref").cast("string"), "dt_comptc")
+    return with_inferred_dates(lines).withColumn("dt_comptc", rewritten).select(lines.columns)
+
+
+def _look(date_format: str) -> str:
+    """What the formats that can be mistaken for each other have in common."""
+    return re.sub("[yMd]", "9", date_format)
+
+
+def _read_as(date_format: str) -> Column:
+    """The date text read under one format, allowing outer blanks and a time of day; else null."""
+    fields = _FIELD.sub(lambda field: f"(?<{field[0][0]}>[0-9]{_FIELD_DIGITS[field[0]]})", re.escape(date_format))
+    pattern = f" *{fields}{_TIME_OF_DAY} *"
+    return F.when(matches("dt_comptc", pattern), parse_date(F.regexp_replace("dt_comptc", pattern, "${y}-${M}-${d}")))
