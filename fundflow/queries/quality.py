@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.quality import date_formats, files, lines, loads, ratios
+from fundflow.quality import files, lines, loads, ratios
 from fundflow.queries.dataset import report_lines, report_panel
+from fundflow.sources.date_formats import with_inferred_dates
 from fundflow.sources.tables import read_table
 from fundflow.storage.scratch import scratch_folder
 from fundflow.storage.table import StoredTable
@@ -27,7 +28,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report line's date, read under the format that the values of its file point to."""
-    return date_formats.with_inferred_dates(report_lines(spark, data_dir).select("seq", "file_name", "dt_comptc"))
+    return with_inferred_dates(report_lines(spark, data_dir).select("seq", "file_name", "dt_comptc"))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
