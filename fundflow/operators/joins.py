@@ -1,7 +1,5 @@
 """Joins for keys that may be hot, and a join on the latest earlier time."""
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,13 +20,17 @@ def split_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns are the left side's.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [
-        F.col(key).eqNullSafe(F.col(other)) if nulls_match else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    condition = functools.reduce(operator.and_, equal, F.xxhash64(*keys) == F.xxhash64(*renamed.values()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    others = [f"_right_{key}" for key in keys]
+    right = right.withColumnsRenamed(dict(zip(keys, others)))
+    # Equal numbers of different types hash differently, so both sides are hashed as their common type.
+    types = [field.dataType for field in left.select(*keys).union(right.select(*others)).schema]
+    left_hash, right_hash = (
+        F.xxhash64(*(F.col(name).cast(common) for name, common in zip(names, types))) for names in (keys, others)
+    )
+    condition = left_hash == right_hash
+    for key, other in zip(map(F.col, keys), map(F.col, others)):
+        condition &= key.eqNullSafe(other) if nulls_match else key == other
+    return left.join(right, condition, how).drop(*others)
 
 
 def as_of_join(

@@ -32,7 +32,9 @@ REPORT_FILES = "inf_diario_fi_*.csv"
 REGISTER_FILES = "cadastro_fi_*.csv"
 
 SEPARATOR = ";"
-CSV_OPTIONS = {"sep": SEPARATOR, "header": True, "escape": '"'}
+# Quotes are doubled as in RFC 4180, and no other character escapes anything.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_OPTIONS = {"sep": SEPARATOR, "header": True, **QUOTING}
 KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _LANDED_PREFIX = "file_name="

@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fundflow.functions.dates import parse_date
 from fundflow.functions.keys import restore_key
 from fundflow.schemas import EXPORT_FILE
-from fundflow.sources.downloads import KEEP_BLANKS
+from fundflow.sources.downloads import KEEP_BLANKS, QUOTING
 from fundflow.storage import folders
 
-_OPTIONS = {"header": True, "escape": '"'}
+_OPTIONS = {"header": True, **QUOTING}
 _EDITION_PREFIX = "edition-"
 
 

@@ -1,5 +1,6 @@
 """One Spark session and the datasets that all tests share."""
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from fundflow.session import build_session
 from fundflow.storage.scratch import CHECKPOINT_SETTING
+from fundflow.storage.table import Segment, StoredTable
 from tests import datasets
 
 
@@ -62,3 +64,26 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@pytest.fixture
+def stop_before_commit() -> Callable[[str], contextlib.AbstractContextManager]:
+    """A block in which the job must be stopped: its rows are written, but the table at a path is not changed."""
+    commit = StoredTable.commit
+
+    @contextlib.contextmanager
+    def stopping(path: str) -> Iterator[None]:
+        def commit_or_stop(table: StoredTable, segment: Segment, *args, **kwargs) -> StoredTable:
+            if table.path == path and segment.folders:
+                raise Stopped("stopped before the commit")
+            return commit(table, segment, *args, **kwargs)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
+            patch.setattr(StoredTable, "commit", commit_or_stop)
+            yield
+
+    return stopping
