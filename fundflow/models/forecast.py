@@ -19,7 +19,7 @@ from fundflow.functions.dates import month_number
 from fundflow.models.linear import fit_linear_score
 from fundflow.operators.rows import drop_missing
 from fundflow.plans.panel import with_ratio
-from fundflow.storage.scratch import materialize
+from fundflow.storage.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,13 @@ class Forecast:
 
 def forecast_month(reports: DataFrame, target_month: int) -> Forecast:
     """Forecast the month ``YYYYMM`` from the reports dated before it. Ratios outside 0 to 1 are ignored."""
-    months = materialize(_month_ends(reports, target_month), "forecast-features")
     is_example = F.coalesce(F.col("next_month") < target_month, F.lit(False))
+    months = _month_ends(reports, target_month)
+    months, (example_count,) = materialize_measuring(months, "forecast-features", F.count_if(is_example))
     examples, latest = months.where(is_example), months.where(~is_example)
 
     level = F.col("level_to_date")
-    if examples.count() >= LEAST_EXAMPLES:
+    if example_count >= LEAST_EXAMPLES:
         level = fit_linear_score(LinearRegression(regParam=1e-4), examples, FEATURES, F.sqrt("next_mean"))
     forecast = F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0)) ** 2
     funds = latest.select("co_prd", forecast.alias("forecast"), F.col("next_mean").alias("actual"))

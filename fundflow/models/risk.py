@@ -18,7 +18,7 @@ from fundflow.models.linear import fit_linear_score
 from fundflow.operators.rows import drop_missing
 from fundflow.plans.panel import fund_timeline, with_ratio
 from fundflow.schemas import REPORT_KEY
-from fundflow.storage.scratch import materialize
+from fundflow.storage.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,11 @@ def score_heavy_redemptions(
     reports: DataFrame, split_date: datetime.date | str, heavy_ratio: float = HEAVY_RATIO
 ) -> RiskScores:
     """Train on the reports dated before ``split_date`` and score those from then on."""
-    examples = materialize(_examples(reports, heavy_ratio), "risk-features")
     is_past, heavy = F.col("dt_ref") < date_literal(split_date), F.col("heavy")
-    past_heavy, past_light, later_heavy, later_light = examples.agg(
-        *(F.count_if(period & outcome) for period in (is_past, ~is_past) for outcome in (heavy, ~heavy))
-    ).first()
+    counts = [F.count_if(period & outcome) for period in (is_past, ~is_past) for outcome in (heavy, ~heavy)]
+    examples, (past_heavy, past_light, later_heavy, later_light) = materialize_measuring(
+        _examples(reports, heavy_ratio), "risk-features", *counts
+    )
 
     label = heavy.cast("double")
     if past_heavy and past_light:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.storage.scratch import materialize
+from fundflow.storage.scratch import materialize_measuring
 
 SEGMENTS = 4
 FEATURES = ["redeeming_share", "mean_ratio", "log_assets"]
@@ -27,9 +27,9 @@ def segment_funds(stored: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     No segment is empty, so there are fewer only if there are fewer different funds.
     """
-    funds = materialize(_profiles(stored), "fund-profiles")
-    spreads = funds.agg(*(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES))
-    scaled = [(F.col(name) - mean) / sd for name, (mean, sd, varies) in zip(FEATURES, spreads.first()) if varies and sd]
+    measures = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
+    funds, spreads = materialize_measuring(_profiles(stored), "fund-profiles", *measures)
+    scaled = [(F.col(name) - mean) / sd for name, (mean, sd, varies) in zip(FEATURES, spreads) if varies and sd]
     if not scaled or segments == 1:
         return funds.withColumn("segment", F.lit(0))
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import split_join
 from fundflow.operators.rows import union_by_name
-from fundflow.storage.scratch import materialize
+from fundflow.storage.scratch import materialize, materialize_measuring
 
-MOST_VALUES_IN_ONE_ROW = 20_000
+MOST_VALUES_IN_ONE_ROW = 200_000
 
 
 def clip_high_outliers(
@@ -27,8 +27,9 @@ def clip_high_outliers(
         raise ValueError("deviations must not be negative")
     values = rows.select(key, F.col(value).alias("value"))
     large = values.groupBy(key).agg(F.count("*").alias("value_count"))
-    large = materialize(large.where(F.col("value_count") > most_in_one_row), "large-groups")
-    if large.isEmpty():
+    large = large.where(F.col("value_count") > most_in_one_row)
+    large, (large_groups,) = materialize_measuring(large, "large-groups", F.count("*"))
+    if not large_groups:
         return _clip_in_place(values, key, deviations)
     small_values = split_join(values, large, [key], "left_anti")
     large_values = materialize(split_join(values, large, [key], "left_semi"), "large-groups")
@@ -71,7 +72,7 @@ def _clip_in_place(values: DataFrame, key: str, deviations: float) -> DataFrame:
 def _clip_by_passes(values: DataFrame, groups: DataFrame, key: str, deviations: float) -> DataFrame:
     unsettled = groups.withColumn("upper_limit", F.lit(math.inf))
     settled: list[DataFrame] = []
-    while not unsettled.isEmpty():
+    while True:
         remaining = split_join(values, unsettled, [key]).where(F.col("value") <= F.col("upper_limit"))
         mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
         limit = mean + deviations * F.stddev_samp("value")
@@ -82,7 +83,8 @@ def _clip_by_passes(values: DataFrame, groups: DataFrame, key: str, deviations:
             limit.alias("upper_limit"),
             F.coalesce(F.max("value") > limit, F.lit(False)).alias("has_outlier"),
         )
-        described = materialize(described, "clipping")
+        described, (outliers_remain,) = materialize_measuring(described, "clipping", F.bool_or("has_outlier"))
         settled.append(described.where(~F.col("has_outlier")).drop("has_outlier"))
+        if not outliers_remain:
+            return union_by_name(settled)
         unsettled = described.where("has_outlier").select(key, "value_count", "upper_limit")
-    return union_by_name(settled)

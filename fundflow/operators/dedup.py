@@ -14,14 +14,23 @@ from fundflow.operators.rows import union_by_name
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: ColumnOrName = "seq", also: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: ColumnOrName = "seq",
+    also: Sequence[Column] = (),
+    *,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """One row per key: the one with the greatest ``order``, which must be unique within a key.
 
-    Null keys equal each other. ``also`` adds aggregates over all rows of the key.
+    Null keys equal each other. ``also`` adds aggregates over all rows of the key. Columns are picked one by
+    one, so that Spark can prune those that nobody reads; ``whole_rows`` is faster when all are needed.
     """
-    winners = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*winners, *also)
+    others = [name for name in rows.columns if name not in keys]
+    if not whole_rows:
+        return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in others), *also)
+    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_row"), *also)
+    return winners.select(["_row.*" if name == "_row" else name for name in winners.columns])
 
 
 def drop_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,11 +5,13 @@ An equi-join on signatures proposes pairs and the real measure then decides. Not
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import split_join
+from fundflow.session import concurrently
 from fundflow.storage.scratch import materialize
 
 # Only this many of the most frequent words are ranked by frequency, which bounds their broadcast.
@@ -47,7 +49,7 @@ def similar_word_sets(left: DataFrame, right: DataFrame, words: str, threshold:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    left, right = (materialize(_with_set_id(rows, words), "word-sets") for rows in (left, right))
+    left, right = concurrently(left.sparkSession, partial(_with_set_ids, left, words), partial(_with_set_ids, right, words))
     sides = left.select("set_id", words, F.lit(True).alias("is_left")).unionByName(
         right.select("set_id", words, F.lit(False).alias("is_left"))
     )
@@ -73,8 +75,8 @@ def similar_word_sets(left: DataFrame, right: DataFrame, words: str, threshold:
     return pairs
 
 
-def _with_set_id(rows: DataFrame, words: str) -> DataFrame:
-    return rows.withColumn("set_id", F.unhex(F.sha2(F.to_json(words), 256)))
+def _with_set_ids(rows: DataFrame, words: str) -> DataFrame:
+    return materialize(rows.withColumn("set_id", F.unhex(F.sha2(F.to_json(words), 256))), "word-sets")
 
 
 def _rarest_first(sets: DataFrame, words: str) -> DataFrame:

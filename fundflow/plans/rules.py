@@ -83,7 +83,12 @@ def assess_lines(lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Seque
 
     ``within`` names columns that divide the lines into batches to be assessed apart.
     """
-    groups = keep_last(keyed_lines(lines, rules), [*within, *REPORT_KEY], also=[F.count("*").alias("line_count")])
+    return _assess(keyed_lines(lines, rules), rules, within, whole_rows=False)
+
+
+def _assess(keyed: DataFrame, rules: LoadRules, within: Sequence[str], *, whole_rows: bool) -> DataFrame:
+    line_count = F.count("*").alias("line_count")
+    groups = keep_last(keyed, [*within, *REPORT_KEY], also=[line_count], whole_rows=whole_rows)
     has_fund = F.col("co_prd").isNotNull()
     is_complete = F.lit(True) if rules.keep_incomplete else has_fund & F.col("dt_ref").isNotNull()
     is_report = {"keep_last": is_complete, "drop_all": is_complete & (F.col("line_count") == 1)}[rules.repeats]
@@ -139,7 +144,7 @@ class CountedBatch:
     after the loss of an executor are not counted twice.
     """
 
-    def __init__(self, lines: DataFrame, rules: LoadRules = INCREMENTAL):
+    def __init__(self, lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Sequence[str] = ()):
         self._seen = Observation()
         figures = [
             sum_where(F.lit(True), "line_count").alias("rows_read"),
@@ -147,11 +152,12 @@ class CountedBatch:
             F.count_if("is_report").alias("rows_deduplicated"),
             F.count_if("is_fact").alias("rows_written"),
         ]
-        unstored = ["seq", "file_name", *_BOOKKEEPING]
+        keyed = keyed_lines(lines, rules).drop("file_name")
         if rules.dates != "text":
             figures += date_range(F.col("is_fact"))
-            unstored.append("dt_comptc")
-        self.facts = assess_lines(lines, rules).observe(self._seen, *figures).where("is_fact").drop(*unstored)
+            keyed = keyed.drop("dt_comptc")
+        assessed = _assess(keyed, rules, within, whole_rows=True).observe(self._seen, *figures)
+        self.facts = assessed.where("is_fact").drop("seq", *_BOOKKEEPING)
 
     def counts(self) -> LoadCounts:
         """The counts, once ``facts`` has been written."""

@@ -14,6 +14,7 @@ from fundflow.plans.reconcile import run_reconciliation
 from fundflow.plans.scheduled import RunPaths, run_scheduled
 from fundflow.queries.dataset import copy_of_facts, copy_of_manifest, current_snapshot, report_lines
 from fundflow.schemas import FACTS, REPORT_KEY
+from fundflow.session import concurrently
 from fundflow.sources.downloads import UTF_8, DownloadFolder, land_files
 from fundflow.sources.exports import read_export
 from fundflow.sources.listings import manifest_entries
@@ -45,8 +46,11 @@ def append_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the monthly files and run the incremental load over the stored facts; returns the fact table."""
     paths = RunPaths.under(scratch_folder(spark, "incremental"))
-    land_files(report_lines(spark, data_dir), paths.downloads)
-    copy_of_facts(spark, data_dir, paths.facts)
+    concurrently(
+        spark,
+        lambda: land_files(report_lines(spark, data_dir), paths.downloads),
+        lambda: copy_of_facts(spark, data_dir, paths.facts),
+    )
     run_incremental(spark, paths.downloads, paths.facts)
     return FactTable(spark, paths.facts).read()
 
@@ -56,13 +60,15 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "backfill")
     paths = RunPaths.under(root)
     landed = read_table(spark, data_dir, "landed_files").select("file_name")
-    land_files(split_join(report_lines(spark, data_dir), landed, ["file_name"], "left_semi"), paths.downloads, UTF_8)
+    lines = split_join(report_lines(spark, data_dir), landed, ["file_name"], "left_semi")
+    concurrently(
+        spark, lambda: land_files(lines, paths.downloads, UTF_8), lambda: copy_of_facts(spark, data_dir, paths.facts)
+    )
     downloads = DownloadFolder(spark, paths.downloads)
     names = {name for (name,) in landed.where(matches("file_name", _PLAIN_FILE_NAME)).collect()}
     for name in names.difference(downloads.names()):
         downloads.add_empty_report_file(name)
 
-    copy_of_facts(spark, data_dir, paths.facts)
     run_backfill(spark, paths.downloads, paths.facts, quarantine_path=f"{root}/quarantine")
     return FactTable(spark, paths.facts).read()
 
@@ -121,7 +127,7 @@ def unregistered_funds(spark: SparkSession, data_dir: str, administrator: str =
     """Land the register snapshots and reconcile the newest; returns the administrator's funds without a product."""
     paths = RunPaths.under(scratch_folder(spark, "reconcile"))
     land_files(read_table(spark, data_dir, "fund_register"), paths.downloads)
-    snapshot = DownloadFolder(spark, paths.downloads).read_newest_register()
+    snapshot = DownloadFolder(spark, paths.downloads).read_newest_register("*")
     products = read_table(spark, data_dir, "product_registry")
     return run_reconciliation(snapshot, products, administrator, paths.outbox).funds
 
@@ -131,8 +137,11 @@ def scheduled_run(
 ) -> DataFrame:
     """One timed run of capture, load and reconciliation; returns its run log."""
     paths = RunPaths.under(scratch_folder(spark, "scheduled"))
-    copy_of_manifest(spark, data_dir, paths.manifest)
-    copy_of_facts(spark, data_dir, paths.facts)
+    concurrently(
+        spark,
+        lambda: copy_of_manifest(spark, data_dir, paths.manifest),
+        lambda: copy_of_facts(spark, data_dir, paths.facts),
+    )
 
     def download(wanted: DataFrame, folder: str) -> None:
         land_files(split_join(report_lines(spark, data_dir), wanted, ["file_name"], "left_semi"), folder)

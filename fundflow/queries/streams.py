@@ -42,7 +42,7 @@ def stream_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each version of each captured report on to an output folder once; returns all that was written."""
     path = scratch_folder(spark, "report-versions")
     _replay_captured_lines(spark, data_dir, lambda feed: reports.forward_new_versions(feed, path))
-    return spark.read.schema(reports.VERSIONS).parquet(path)
+    return StoredTable(spark, path).read()
 
 
 def stream_redemption_alerts(spark: SparkSession, data_dir: str, least_ratio: float = reports.ALERT_RATIO) -> DataFrame:
@@ -56,9 +56,10 @@ def stream_redemption_alerts(spark: SparkSession, data_dir: str, least_ratio: fl
 
 def stream_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the manifest, which arrives a month at a time; returns the table of file versions."""
-    path, manifest = scratch_folder(spark, "file-versions"), read_table(spark, data_dir, "file_manifest")
-    replay_rows(manifest, F.trunc("dt_captura", "month"), lambda feed: track_file_versions(feed, path))
-    return StoredTable(spark, path).read()
+    root, manifest = scratch_folder(spark, "file-versions"), read_table(spark, data_dir, "file_manifest")
+    sightings, versions = f"{root}/sightings", f"{root}/versions"
+    replay_rows(manifest, F.trunc("dt_captura", "month"), lambda feed: track_file_versions(feed, sightings, versions))
+    return StoredTable(spark, versions).read()
 
 
 def stream_unregistered_funds(spark: SparkSession, data_dir: str) -> DataFrame:

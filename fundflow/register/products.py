@@ -15,6 +15,9 @@ from fundflow.operators.dedup import rows_seen_once
 from fundflow.operators.joins import split_join
 from fundflow.register.snapshots import is_active
 
+# Three digits of a fund key make a thousand chunks.
+_CHUNK_PREFIX = 3
+
 
 def with_product_key(register: DataFrame, *, pad_key: bool = False) -> DataFrame:
     """Add the ``co_prd`` under which a register row is looked for among the products."""
@@ -51,13 +54,18 @@ def funds_without_product(
 def alert_messages(unregistered: DataFrame, parts: int = 1) -> DataFrame:
     """One alert per administrator: ``fund_count``, ``subject``, and a ``body`` with a sorted line per fund.
 
-    A body is a single text that one task has to build. For very long lists, ``parts`` deals the lines
-    into that many messages, told apart by ``part_no``.
+    Lines are sorted in chunks by their first characters, so a large administrator's work is spread and the
+    last step only joins the chunks. A body is still one text: for a list too long for that, ``parts`` deals
+    the lines into that many messages, told apart by ``part_no``.
     """
     line = F.concat_ws(" ", F.coalesce("co_prd", F.lit("")), F.coalesce("denom_social", F.lit("")))
     part_no = (F.pmod(F.xxhash64("seq"), F.lit(parts)) + 1).cast("int")
-    messages = unregistered.groupBy("admin", part_no.alias("part_no")).agg(
-        F.count("*").alias("fund_count"), F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("body")
+    chunks = unregistered.groupBy("admin", part_no.alias("part_no"), line.substr(1, _CHUNK_PREFIX).alias("prefix")).agg(
+        F.count("*").alias("lines"), F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("text")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("prefix", "text")))
+    messages = chunks.groupBy("admin", "part_no").agg(
+        F.sum("lines").alias("fund_count"), F.array_join(in_order["text"], "\n").alias("body")
     )
     if parts > 1:
         totals = unregistered.groupBy("admin").agg(F.count("*").alias("fund_count"))

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and running several actions in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,13 @@ SETTINGS = {
 def build_session(name: str = "fundflow", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still finish before the error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

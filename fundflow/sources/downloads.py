@@ -109,9 +109,9 @@ class DownloadFolder:
         """The lines of the named report files, or of all."""
         return self.read(self.names(REPORT_FILES) if names is None else names, REPORT_FILE, encoding)
 
-    def read_newest_register(self) -> DataFrame:
+    def read_newest_register(self, pattern: str = REGISTER_FILES) -> DataFrame:
         """The lines of the register snapshot with the greatest name; none if there is no snapshot."""
-        return self.read(self.names(REGISTER_FILES)[-1:], REGISTER_FILE)
+        return self.read(self.names(pattern)[-1:], REGISTER_FILE)
 
     def read(self, names: Collection[str], schema: StructType, encoding: str = LATIN_1) -> DataFrame:
         """The named files as one table: ``seq``, ``file_name``, the schema's columns, then any others as text.

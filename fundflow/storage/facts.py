@@ -5,15 +5,17 @@ batch touches are read or rewritten, so the cost of a load does not grow with th
 """
 
 import datetime
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import date_literal, month_number_of
 from fundflow.operators.joins import split_join
 from fundflow.schemas import REPORT_KEY
-from fundflow.storage.table import StoredTable
+from fundflow.storage import folders
+from fundflow.storage.table import Progress, Segment, StoredTable
 
 
 class FactTable(StoredTable):
@@ -30,20 +32,28 @@ class FactTable(StoredTable):
         """The rows dated on or after a day."""
         return self.read(self._months_from(day)).where(F.col("dt_ref") >= date_literal(day))
 
-    def replace_from_first_date(self, batch: DataFrame, progress: Mapping[str, str] | None = None) -> None:
-        """Drop the rows of all funds from the batch's first date on, and add the batch.
+    def stage_each(self, rows: DataFrame, label: str) -> dict[str, Segment]:
+        """Stage several batches in one pass: a segment for each value of the text column ``label``."""
+        written, schema = self._write(rows, label), rows.drop(label).schema
+        return {
+            unquote(name.partition("=")[2]): Segment(schema, self._folders_in(f"{written}/{name}"))
+            for name in folders.list_names(self.spark, f"{self.path}/{written}")
+        }
+
+    def replace_from_first_date(self, batch: DataFrame | Segment, progress: Progress = None) -> None:
+        """Drop the rows of all funds from the batch's first date on, and add the batch, which may be staged.
 
         Undated rows stay. An empty batch has no first date and drops nothing.
         """
-        seen = Observation()
-        segment = self.stage(batch.observe(seen, F.min("dt_ref").cast("string").alias("cutoff")))
+        segment = batch if isinstance(batch, Segment) else self.stage(batch)
         replaced: set[int] = set()
-        if segment.months - {None}:
-            cutoff = datetime.date.fromisoformat(seen.get["cutoff"])
+        if dated := segment.months - {None}:
+            first_month = {min(dated)}
+            (cutoff,) = self.read_segment(segment.only(first_month)).select("dt_ref").orderBy("dt_ref").first()
             replaced = self._months_from(cutoff)
-            if cutoff.day > 1 and month_number_of(cutoff) in replaced:
-                first_month = self.read_month(cutoff.year, cutoff.month)
-                segment = segment.plus(self.stage(first_month.where(F.col("dt_ref") < date_literal(cutoff))))
+            if cutoff.day > 1 and first_month <= replaced:
+                earlier = self.read(first_month).where(F.col("dt_ref") < date_literal(cutoff))
+                segment = segment.plus(self.stage(earlier))
         self.commit(segment, replacing=replaced, progress=progress)
 
     def replace_months(self, batch: DataFrame, months: Collection[int]) -> None:

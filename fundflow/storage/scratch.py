@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fundflow.storage import folders
 
@@ -35,3 +35,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """As :func:`materialize`, and the values of some aggregates, taken while the rows are written."""
+    seen = Observation()
+    named = [aggregate.alias(f"figure_{index}") for index, aggregate in enumerate(aggregates)]
+    return materialize(rows.observe(seen, *named), label), list(seen.get.values())

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundflow.functions.dates import month_number
+from fundflow.operators.joins import split_join
 from fundflow.storage import folders
 
 # A month as the integer YYYYMM. None stands for undated rows, and for all rows of an undivided table.
 Month = int | None
+Progress = Mapping[str, str] | None
 
 _MONTH_COLUMN = "ref_month"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -83,7 +85,7 @@ class StoredTable:
         versions = folders.list_names(spark, f"{self.path}/versions")
         self.version = int(versions[-1].removesuffix(".json")) if versions else 0
         if self.exists:
-            saved = json.loads(folders.first_line(spark, self._version_file(self.version)))
+            saved = self._saved(self.version)
             self._content = Segment(StructType.fromJson(saved["schema"]), saved["folders"])
             self.progress = saved["progress"]
             if monthly_by not in (None, saved["monthly_by"]):
@@ -106,6 +108,12 @@ class StoredTable:
             raise FileNotFoundError(f"no stored table at {self.path}")
         return self.read_segment(self._content if months is None else self._content.only(months))
 
+    def read_added_since(self, version: int) -> DataFrame:
+        """The rows that were written after that version and are still there."""
+        known = self._saved(version)["folders"] if version else {}
+        added = {name: month for name, month in self._content.folders.items() if name not in known}
+        return self.read_segment(Segment(self._content.schema, added))
+
     def read_segment(self, segment: Segment) -> DataFrame:
         """The rows of a segment, committed or not."""
         if not segment.folders:
@@ -117,7 +125,7 @@ class StoredTable:
         """Make sure that the table can be read, even before its first rows."""
         return self if self.exists else self.commit(Segment(schema, {}))
 
-    def append(self, rows: DataFrame, progress: Mapping[str, str] | None = None) -> Self:
+    def append(self, rows: DataFrame, progress: Progress = None) -> Self:
         """Add rows without touching earlier ones, creating the table if it is absent."""
         return self.commit(self.stage(rows), progress=progress)
 
@@ -125,42 +133,28 @@ class StoredTable:
         """Put the rows in place of the whole table, or of those months. They may be read from the table."""
         return self.commit(self.stage(rows), replacing=self.months if months is None else months)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[Month]:
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress = None
+    ) -> set[Month]:
         """Rewrite the months that the rows touch as ``combine`` of their stored and new rows together.
 
         Returns those months.
         """
         with self._touching(rows) as months:
-            self.overwrite(combine(rows.unionByName(self.read(months))), months)
+            self.commit(self.stage(combine(rows.unionByName(self.read(months)))), months, progress)
         return months
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. The key must include the date that divides the table."""
         with self._touching(rows) as months:
-            self.append(rows.join(self.read(months), list(keys), "left_anti"))
-
-    @contextlib.contextmanager
-    def _touching(self, rows: DataFrame) -> Iterator[set[Month]]:
-        """The months of the rows, which stay cached meanwhile so that finding them costs no second run."""
-        self.create_if_absent(rows.schema)
-        rows.persist()
-        try:
-            yield {month for (month,) in rows.select(month_number(self.monthly_by)).distinct().collect()}
-        finally:
-            rows.unpersist()
+            self.append(split_join(rows, self.read(months), keys, "left_anti", nulls_match=True))
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write rows next to the table without making them part of it yet."""
-        folder = f"data/{uuid.uuid4().hex}"
-        if self.monthly_by:
-            divided = rows.withColumn(_MONTH_COLUMN, month_number(self.monthly_by))
-            divided.write.partitionBy(_MONTH_COLUMN).parquet(f"{self.path}/{folder}")
-        else:
-            rows.write.parquet(f"{self.path}/{folder}")
-        return Segment(rows.schema, self._folders_of(folder))
+        return Segment(rows.schema, self._folders_in(self._write(rows)))
 
     def commit(
-        self, segment: Segment, replacing: Collection[Month] = (), progress: Mapping[str, str] | None = None
+        self, segment: Segment, replacing: Collection[Month] = (), progress: Progress = None
     ) -> Self:
         """In one step, drop the months in ``replacing``, add a staged segment and note the progress."""
         content = self._content.only(self.months - set(replacing)).plus(segment)
@@ -181,14 +175,38 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need: replaced rows, and writes that were not committed."""
         writes = folders.list_names(self.spark, f"{self.path}/data")
-        written = (folder for write in writes for folder in self._folders_of(f"data/{write}"))
+        written = (folder for write in writes for folder in self._folders_in(f"data/{write}"))
         return [f"{self.path}/{folder}" for folder in written if folder not in self._content.folders]
 
-    def _folders_of(self, write: str) -> dict[str, Month]:
+    @contextlib.contextmanager
+    def _touching(self, rows: DataFrame) -> Iterator[set[Month]]:
+        """The months of the rows, which stay cached meanwhile so that finding them costs no second run."""
+        self.create_if_absent(rows.schema)
+        rows.persist()
+        try:
+            yield {month for (month,) in rows.select(month_number(self.monthly_by)).distinct().collect()}
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame, *levels: str) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
+        if self.monthly_by:
+            rows, levels = rows.withColumn(_MONTH_COLUMN, month_number(self.monthly_by)), (*levels, _MONTH_COLUMN)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(levels))
+        return folder
+
+    def _folders_in(self, folder: str) -> dict[str, Month]:
+        """The folders of rows at or below a written folder, each with its month."""
+        column, _, value = folder.rpartition("/")[2].partition("=")
+        if column == _MONTH_COLUMN:
+            return {folder: None if value == _NO_MONTH else int(value)}
         if not self.monthly_by:
-            return {write: None}
-        months = {name: name.partition("=")[2] for name in folders.list_names(self.spark, f"{self.path}/{write}")}
-        return {f"{write}/{name}": None if text == _NO_MONTH else int(text) for name, text in months.items()}
+            return {folder: None}
+        below = (self._folders_in(f"{folder}/{name}") for name in folders.list_names(self.spark, f"{self.path}/{folder}"))
+        return {name: month for found in below for name, month in found.items()}
+
+    def _saved(self, version: int) -> dict:
+        return json.loads(folders.first_line(self.spark, self._version_file(version)))
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

@@ -1 +1,6 @@
-"""Structured Streaming jobs that follow a landing area as captures, manifest rows and snapshots arrive."""
+"""Structured Streaming jobs that follow a landing area as captures, manifest rows and snapshots arrive.
+
+A correction may come months late, so there is no watermark by which a state store could forget anything.
+The jobs keep their state in their stored tables instead, of which a micro-batch reads only the months that
+it touches. Each job can be handed a batch twice without harm, which makes its output exactly-once.
+"""

@@ -4,22 +4,13 @@ An arrival is a folder that appears in the landing area whole: it is written els
 A micro-batch takes all arrivals that are new, so an arrival is never split between two of them.
 """
 
-import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# No report is ever too late, so state has no watermark to expire by. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,29 +33,12 @@ class Feed:
         """The rows of Parquet arrivals, as a stream."""
         return self.reader(schema).parquet(self.landing_path)
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run a job from its saved progress."""
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> None:
+        """Run a job from its saved progress. After a stop, ``apply`` may see the last micro-batch again."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        with _defaults(self.spark, _STATE_SETTINGS):
-            query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_path).start()
+        writer = rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_path).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append") -> None:
-        """Run a job that hands each micro-batch to ``apply``, which must not mind seeing one twice."""
-        self.run(rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch)))
-
-
-@contextlib.contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies its session when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -9,29 +9,36 @@ from fundflow.storage.table import StoredTable
 from fundflow.streaming.feed import Feed
 
 _VERSION_KEY = ["url", "dt_modificacao"]
+_COUNTED = "counted version of the sightings"
 
 
-def track_file_versions(feed: Feed, versions_path: str) -> None:
+def track_file_versions(feed: Feed, sightings_path: str, versions_path: str) -> None:
     """Keep one row per published version of each CSV file: when it was first and last seen, and how often.
 
-    The stream drops repeated sightings and keeps running totals. Totals only grow, so merging the changed
-    ones into the table by their extremes is safe to repeat.
+    Sightings that are new go into a table of their own, so a run that was appended twice counts once. The
+    table of versions notes, in the step in which it changes, up to where it has counted them.
     """
-    totals = (
-        csv_sightings(feed.read(MANIFEST))
-        .dropDuplicates()
-        .groupBy(*_VERSION_KEY)
-        .agg(F.min("dt_captura").alias("first_seen"), F.max("dt_captura").alias("last_seen"), F.count("*").alias("sightings"))
-    )
 
-    def apply(changed: DataFrame) -> None:
-        StoredTable(changed.sparkSession, versions_path).merge(changed, _furthest)
+    def apply(batch: DataFrame) -> None:
+        sightings = StoredTable(batch.sparkSession, sightings_path, monthly_by="dt_captura")
+        sightings.append_new(batch.distinct(), MANIFEST.names)
+        versions = StoredTable(batch.sparkSession, versions_path)
+        uncounted = sightings.read_added_since(int(versions.progress.get(_COUNTED, 0)))
+        versions.merge(_as_totals(uncounted), _combined, progress={_COUNTED: str(sightings.version)})
+
+    rows = csv_sightings(feed.read(MANIFEST))
+    StoredTable(feed.spark, versions_path, monthly_by="dt_modificacao").create_if_absent(_as_totals(rows).schema)
+    feed.for_each_batch(rows, apply)
+
 
-    StoredTable(feed.spark, versions_path, monthly_by="dt_modificacao").create_if_absent(totals.schema)
-    feed.for_each_batch(totals, apply, mode="update")
+def _as_totals(sightings: DataFrame) -> DataFrame:
+    seen = [F.col("dt_captura").alias(name) for name in ("first_seen", "last_seen")]
+    return sightings.select(*_VERSION_KEY, *seen, F.lit(1).cast("long").alias("sightings"))
 
 
-def _furthest(totals: DataFrame) -> DataFrame:
+def _combined(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*_VERSION_KEY).agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.max("sightings").alias("sightings")
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
     )

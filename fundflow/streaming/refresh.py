@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from fundflow.functions.numbers import null_if_missing
 from fundflow.functions.urls import file_month
-from fundflow.plans.loads import load_lines
+from fundflow.plans.rules import CountedBatch
 from fundflow.schemas import REPORT_FILE
 from fundflow.sources.downloads import CSV_OPTIONS, LATIN_1, arrival_number, as_text, typed_fields
 from fundflow.storage.facts import FactTable
@@ -44,19 +44,17 @@ def refresh_facts(feed: Feed, facts_path: str, layout: StructType = REPORT_FILE)
         if "seq" not in layout.names:
             numbered = {"seq": arrival_number(F.coalesce("month", F.lit(0)), F.col("split_start"))}
             texts = texts.withColumns({name: null_if_missing(name) for name in layout.names} | numbered)
-        lines = texts.drop("month", "split_start").withColumns(typed_fields(layout, layout.names)).persist()
-        try:
-            _load_captures(lines, facts_path)
-        finally:
-            lines.unpersist()
+        _load_captures(texts.drop("month", "split_start").withColumns(typed_fields(layout, layout.names)), facts_path)
 
     feed.for_each_batch(reader.csv(feed.landing_path).withColumns(origin), apply)
 
 
 def _load_captures(lines: DataFrame, facts_path: str) -> None:
-    applied = FactTable(lines.sparkSession, facts_path).progress.get(_LAST_CAPTURE, "")
-    for (name,) in sorted(lines.select("capture").distinct().collect()):
-        if name <= applied:
+    """Compute the facts of all captures in one pass over the lines, then change the table once for each."""
+    table, batch = FactTable(lines.sparkSession, facts_path), CountedBatch(lines, within=["capture"])
+    for name, facts in sorted(table.stage_each(batch.facts, "capture").items()):
+        if name > (applied := table.progress.get(_LAST_CAPTURE, "")):
+            table.replace_from_first_date(facts, progress={_LAST_CAPTURE: name})
+        else:
             log.warning("capture %s is passed over: the table already holds %s", name, applied)
-            continue
-        load_lines(lines.where(F.col("capture") == name).drop("capture"), facts_path, progress={_LAST_CAPTURE: name})
+    log.info("refresh up to capture %s: %s", table.progress.get(_LAST_CAPTURE), batch.counts())

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fundflow.operators.dedup import keep_last
 from fundflow.plans.panel import complete_lines
 from fundflow.plans.rules import daily_facts
 from fundflow.register.products import product_keys
-from fundflow.schemas import FACTS, RATIO_AMOUNTS, REPORT_KEY, TABLES
+from fundflow.schemas import RATIO_AMOUNTS, REPORT_KEY, TABLES
 from fundflow.storage.facts import FactTable
 from fundflow.storage.table import Month
 from fundflow.streaming.feed import Feed
 
 ALERT_RATIO = 0.05
-VERSIONS = StructType([FACTS[name] for name in (*REPORT_KEY, *RATIO_AMOUNTS)])
 
 _LINES = TABLES["captured_reports"]
 
@@ -48,11 +46,14 @@ def track_daily_totals(feed: Feed, reports_path: str, totals_path: str) -> None:
 
 
 def forward_new_versions(feed: Feed, output_path: str) -> None:
-    """Append each version of a report to a Parquet folder once, however often it is downloaded again."""
-    # Adding zero turns -0.0 into 0.0; the state store compares bytes and would take them for two amounts.
-    amounts = [(F.col(name) + 0.0).alias(name) for name in RATIO_AMOUNTS]
-    versions = complete_lines(feed.read(_LINES)).select(*REPORT_KEY, *amounts).dropDuplicates()
-    feed.run(versions.writeStream.format("parquet").option("path", output_path))
+    """Append each version of a report to a table once, however often it is downloaded again."""
+
+    def apply(batch: DataFrame) -> None:
+        FactTable(batch.sparkSession, output_path).append_new(batch.distinct(), batch.columns)
+
+    versions = complete_lines(feed.read(_LINES)).select(*REPORT_KEY, *RATIO_AMOUNTS)
+    FactTable(feed.spark, output_path).create_if_absent(versions.schema)
+    feed.for_each_batch(versions, apply)
 
 
 def alert_heavy_redemptions(feed: Feed, products: DataFrame, outbox_path: str, least_ratio: float = ALERT_RATIO) -> None:
@@ -84,7 +85,8 @@ def _sightings(feed: Feed) -> DataFrame:
 
 
 def _latest(sightings: DataFrame) -> DataFrame:
-    newest = keep_last(sightings, REPORT_KEY, F.struct("last_seen", "seq"), [F.min("first_seen").alias("earliest")])
+    earliest = F.min("first_seen").alias("earliest")
+    newest = keep_last(sightings, REPORT_KEY, F.struct("last_seen", "seq"), [earliest], whole_rows=True)
     return newest.withColumn("first_seen", F.col("earliest")).drop("earliest")
 
 

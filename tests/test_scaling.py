@@ -81,14 +81,11 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, how, h
     assert "skew=true" in plan_of(result)
 
 
-@pytest.mark.parametrize("stateful", [False, True])
-def test_micro_batches_get_adaptive_execution(spark, small_data, stateful):
+def test_micro_batches_get_adaptive_execution(spark, small_data):
     holidays, plans = read_table(spark, small_data, "bank_holidays"), []
 
     def job(feed):
-        stream = feed.read(holidays.schema)
-        stream = stream.dropDuplicates() if stateful else stream
-        feed.for_each_batch(stream, lambda batch: plans.append((plan_of(batch.distinct()), batch.count())))
+        feed.for_each_batch(feed.read(holidays.schema), lambda batch: plans.append(plan_of(batch.distinct())))
 
     replay_rows(holidays, F.lit(1), job)
-    assert [("AdaptiveSparkPlan" in plan, rows) for plan, rows in plans] == [(True, holidays.count())]
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]

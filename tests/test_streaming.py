@@ -60,7 +60,7 @@ def test_totals_and_latest_reports_do_not_depend_on_order_or_stops(spark, awkwar
 def test_file_versions_do_not_depend_on_order_or_stops(spark, awkward_data, output, replay_roughly):
     manifest = read_table(spark, awkward_data, "file_manifest")
     arrival = shuffled_arrival(F.monotonically_increasing_id())
-    replay_roughly(manifest, arrival, lambda feed: track_file_versions(feed, output))
+    replay_roughly(manifest, arrival, lambda feed: track_file_versions(feed, f"{output}-sightings", output))
     assert_matches_sql(StoredTable(spark, output).read(), awkward_data, streams_sql.STREAM_FILE_VERSIONS)
 
 
@@ -78,11 +78,10 @@ def test_register_events_are_neither_lost_nor_repeated(spark, awkward_data, outp
     assert_matches_sql(StoredTable(spark, output).read(), awkward_data, streams_sql.STREAM_UNREGISTERED_FUNDS)
 
 
-def test_versions_are_forwarded_once_in_any_order(spark, awkward_data, output):
+def test_versions_are_forwarded_once_in_any_order(spark, awkward_data, output, replay_roughly):
     lines = read_table(spark, awkward_data, "captured_reports")
-    replay_rows(lines, shuffled_arrival("seq"), lambda feed: reports.forward_new_versions(feed, output), 4)
-    assert_matches_sql(spark.read.parquet(output), awkward_data, streams_sql.STREAM_DISTINCT_REPORTS)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    replay_roughly(lines, shuffled_arrival("seq"), lambda feed: reports.forward_new_versions(feed, output))
+    assert_matches_sql(StoredTable(spark, output).read(), awkward_data, streams_sql.STREAM_DISTINCT_REPORTS)
 
 
 class TestRefresh:
