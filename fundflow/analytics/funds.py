@@ -47,7 +47,8 @@ def rolling_summary(reports: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:
     """Per report: the fund's reports, redemptions and ratios in the calendar days that end with it."""
     period = Window.partitionBy("co_prd").orderBy(F.unix_date("dt_ref")).rangeBetween(1 - days, Window.currentRow)
     figures = {"report_count": F.count("*"), "total_resg": F.sum("resg_dia"), **_ratio_figures()}
-    return with_ratio(reports).select(*REPORT_KEY, *(figure.over(period).alias(name) for name, figure in figures.items()))
+    trailing = [figure.over(period).alias(name) for name, figure in figures.items()]
+    return with_ratio(reports).select(*REPORT_KEY, *trailing)
 
 
 def spikes(

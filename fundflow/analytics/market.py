@@ -32,7 +32,11 @@ def _weighted_ratio() -> Column:
 def daily_market(reports: DataFrame) -> DataFrame:
     """Per day: the asset-weighted ratio of all funds, and the exact median and 95th percentile of theirs."""
     ratios = materialize(weighable(reports).select("dt_ref", "resg_dia", "previous_assets", "pc_resg"), "ratios")
-    totals = [F.count("*").alias("funds"), F.sum("resg_dia").alias("total_resg"), _weighted_ratio().alias("market_ratio")]
+    totals = [
+        F.count("*").alias("funds"),
+        F.sum("resg_dia").alias("total_resg"),
+        _weighted_ratio().alias("market_ratio"),
+    ]
     return exact_quantiles(ratios, ["dt_ref"], "pc_resg", {"median_ratio": 0.5, "p95_ratio": 0.95}, also=totals)
 
 

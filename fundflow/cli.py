@@ -27,7 +27,9 @@ from fundflow.streaming.refresh import refresh_facts
 _SHOWN_ROWS = 50
 
 
-def capture(spark: SparkSession, page: str, folder_url: str, manifest: str, download_list: str, fetched_at: str = "") -> None:
+def capture(
+    spark: SparkSession, page: str, folder_url: str, manifest: str, download_list: str, fetched_at: str = ""
+) -> None:
     """Add a saved directory page to the manifest, and list the files to download."""
     run_capture(read_saved_page(spark, page, folder_url, fetched_at), manifest, download_list)
 

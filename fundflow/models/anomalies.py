@@ -74,7 +74,9 @@ def learn_normals(signals: DataFrame) -> dict[str, Normal]:
     names = [*LEVELS, *FLOWS]
     quantiles = signals.agg(*(F.percentile_approx(name, [0.5, _HIGH_QUANTILE], 1000) for name in names)).first()
     return {
-        name: Normal(found[0], max(found[1] - found[0], _LEAST_SPREAD)) for name, found in zip(names, quantiles) if found
+        name: Normal(found[0], max(found[1] - found[0], _LEAST_SPREAD))
+        for name, found in zip(names, quantiles)
+        if found
     }
 
 

@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 FEATURES = ["level_to_date", "level_last_month", "typical_day", "redeeming_share"]
 # With fewer examples than this, a fund's own mean to date is a better guess than a fitted model.
 LEAST_EXAMPLES = 30
+# The ridge penalty, in standard deviations of the label. The features say much the same, and without a
+# firm penalty a few outliers give them large weights of opposite sign.
+_SHRINKAGE = 0.5
 
 
 @dataclass(frozen=True)
@@ -40,13 +43,15 @@ class Forecast:
 def forecast_month(reports: DataFrame, target_month: int) -> Forecast:
     """Forecast the month ``YYYYMM`` from the reports dated before it. Ratios outside 0 to 1 are ignored."""
     is_example = F.coalesce(F.col("next_month") < target_month, F.lit(False))
-    months = _month_ends(reports, target_month)
-    months, (example_count,) = materialize_measuring(months, "forecast-features", F.count_if(is_example))
+    label = F.when(is_example, F.sqrt("next_mean"))
+    months, (example_count, label_sd) = materialize_measuring(
+        _month_ends(reports, target_month), "forecast-features", F.count(label), F.stddev_pop(label)
+    )
     examples, latest = months.where(is_example), months.where(~is_example)
 
     level = F.col("level_to_date")
-    if example_count >= LEAST_EXAMPLES:
-        level = fit_linear_score(LinearRegression(regParam=1e-4), examples, FEATURES, F.sqrt("next_mean"))
+    if example_count >= LEAST_EXAMPLES and label_sd:
+        level = fit_linear_score(LinearRegression(regParam=_SHRINKAGE * label_sd), examples, FEATURES, label)
     forecast = F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0)) ** 2
     funds = latest.select("co_prd", forecast.alias("forecast"), F.col("next_mean").alias("actual"))
 

@@ -49,7 +49,7 @@ def similar_word_sets(left: DataFrame, right: DataFrame, words: str, threshold:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    left, right = concurrently(left.sparkSession, partial(_with_set_ids, left, words), partial(_with_set_ids, right, words))
+    left, right = concurrently(left.sparkSession, *(partial(_with_set_ids, rows, words) for rows in (left, right)))
     sides = left.select("set_id", words, F.lit(True).alias("is_left")).unionByName(
         right.select("set_id", words, F.lit(False).alias("is_left"))
     )

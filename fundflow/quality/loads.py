@@ -15,7 +15,7 @@ from fundflow.plans.rules import (
     date_range,
     keyed_lines,
 )
-from fundflow.schemas import REPORT_KEY
+from fundflow.schemas import RATIO_AMOUNTS, REPORT_KEY
 from fundflow.storage.scratch import materialize
 
 
@@ -92,5 +92,5 @@ def check_backfill_dates(lines: DataFrame) -> DataFrame:
 def facts_at_risk(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored facts that an incremental load of the lines would drop without a replacement."""
     batch = materialize(daily_facts(lines).select(REPORT_KEY), "batch-keys")
-    replaced = stored.select(*REPORT_KEY, "vl_patrim_liq", "resg_dia", batch.agg(F.min("dt_ref")).scalar().alias("cutoff"))
+    replaced = stored.select(*REPORT_KEY, *RATIO_AMOUNTS, batch.agg(F.min("dt_ref")).scalar().alias("cutoff"))
     return split_join(replaced.where(F.col("dt_ref") >= F.col("cutoff")), batch, REPORT_KEY, "left_anti")

@@ -13,7 +13,7 @@ from fundflow.plans.loads import run_backfill, run_delivery_load, run_incrementa
 from fundflow.plans.reconcile import run_reconciliation
 from fundflow.plans.scheduled import RunPaths, run_scheduled
 from fundflow.queries.dataset import copy_of_facts, copy_of_manifest, current_snapshot, report_lines
-from fundflow.schemas import FACTS, REPORT_KEY
+from fundflow.schemas import REPORT_KEY
 from fundflow.session import concurrently
 from fundflow.sources.downloads import UTF_8, DownloadFolder, land_files
 from fundflow.sources.exports import read_export
@@ -116,7 +116,9 @@ def export_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_export(report_lines(spark, data_dir))
 
 
-def fund_history(spark: SparkSession, data_dir: str, key: str = DEFAULT_FUND, reports: int = HISTORY_REPORTS) -> DataFrame:
+def fund_history(
+    spark: SparkSession, data_dir: str, key: str = DEFAULT_FUND, reports: int = HISTORY_REPORTS
+) -> DataFrame:
     """Export all funds, then look up one fund's last reports in the export's files."""
     export_path = scratch_folder(spark, "export")
     export_lines(report_lines(spark, data_dir), export_path)

@@ -209,7 +209,7 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs, plus the register rows that have no product."""
+    """The rows of all snapshots paired with their products, keeping those that have none."""
     pairs = pair_with_products(*_register_and_products(spark, data_dir), keep_unmatched=True)
     return pairs.select("seq", "co_prd", "product_id")
 
@@ -286,7 +286,7 @@ def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest with the day one month before that, which names the earlier file to download."""
+    """The manifest with the day whose month names the earlier file that each run downloads."""
     earlier = dates.previous_month(dates.published_through("dt_captura"))
     return _manifest(spark, data_dir).withColumn("month_before", earlier)
 

@@ -33,7 +33,8 @@ def suggest_by_name(snapshot: DataFrame, products: DataFrame, threshold: Fractio
 
 def _unregistered(snapshot: DataFrame, products: DataFrame) -> DataFrame:
     """The active rows with a key that no product has."""
-    return funds_without_product(drop_missing(snapshot, ["cnpj_fundo"]).where(is_active()), products, drop_repeated=False)
+    active = drop_missing(snapshot, ["cnpj_fundo"]).where(is_active())
+    return funds_without_product(active, products, drop_repeated=False)
 
 
 def _orphans(snapshot: DataFrame, products: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def alert_messages(unregistered: DataFrame, parts: int = 1) -> DataFrame:
     if parts > 1:
         totals = unregistered.groupBy("admin").agg(F.count("*").alias("fund_count"))
         messages = split_join(messages.drop("fund_count"), totals, ["admin"], nulls_match=True)
-    return messages.select("admin", "part_no", "fund_count", alert_subject(F.col("fund_count")).alias("subject"), "body")
+    subject = alert_subject(F.col("fund_count"))
+    return messages.select("admin", "part_no", "fund_count", subject.alias("subject"), "body")
 
 
 def product_coverage(funds: DataFrame, products: DataFrame) -> DataFrame:

@@ -27,12 +27,13 @@ def status_mismatches(register: DataFrame, lines: DataFrame, silence_days: int =
     """The funds whose reporting contradicts the newest snapshot, as of that snapshot's day.
 
     The ``finding`` is ``silent`` for an active fund without a report in ``silence_days``, and
-    ``not_active`` or ``not_listed`` for a fund that reports although the register says so.
+    ``not_active`` or ``not_listed`` for a reporting fund that the snapshot shows as inactive or lacks.
     """
     as_of = register.agg(F.max("snapshot_date")).scalar()
     listed = keyed_funds(newest_snapshot(register, by="snapshot_date"))
     listed = listed.groupBy("co_prd").agg((F.count_if(is_active()) > 0).alias("active"))
-    heard = complete_lines(lines).where(F.col("dt_ref") <= as_of).groupBy("co_prd").agg(F.max("dt_ref").alias("last_date"))
+    heard = complete_lines(lines).where(F.col("dt_ref") <= as_of)
+    heard = heard.groupBy("co_prd").agg(F.max("dt_ref").alias("last_date"))
 
     reporting = F.coalesce(F.datediff(as_of, "last_date") < silence_days, F.lit(False))
     finding = (

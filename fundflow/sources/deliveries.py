@@ -69,6 +69,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     Fields under headings that are not among the known columns go into the map ``other_fields``.
     """
     known = [name.upper() for name in KNOWN_COLUMNS]
+    positions = {f"{name}_at": F.array_position("headings", name.upper()).cast("int") - 1 for name in KNOWN_COLUMNS}
 
     def other_position(heading: Column, index: Column) -> Column:
         return F.when(~heading.isin(known) & (F.array_position("headings", heading) == index + 1), index)
@@ -76,7 +77,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     bound = (
         monthly_files(files)
         .select("file_id", "file_name", "content", F.split(header_line(), SEPARATOR).alias("headings"))
-        .withColumns({f"{name}_at": F.array_position("headings", name.upper()).cast("int") - 1 for name in KNOWN_COLUMNS})
+        .withColumns(positions)
         .withColumn("others_at", F.array_compact(F.transform("headings", other_position)))
     )
 

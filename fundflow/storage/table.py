@@ -202,8 +202,10 @@ class StoredTable:
             return {folder: None if value == _NO_MONTH else int(value)}
         if not self.monthly_by:
             return {folder: None}
-        below = (self._folders_in(f"{folder}/{name}") for name in folders.list_names(self.spark, f"{self.path}/{folder}"))
-        return {name: month for found in below for name, month in found.items()}
+        found: dict[str, Month] = {}
+        for name in folders.list_names(self.spark, f"{self.path}/{folder}"):
+            found |= self._folders_in(f"{folder}/{name}")
+        return found
 
     def _saved(self, version: int) -> dict:
         return json.loads(folders.first_line(self.spark, self._version_file(version)))

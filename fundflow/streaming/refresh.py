@@ -6,7 +6,7 @@ A capture is a folder ``capture=<name>`` of Latin-1 monthly files. Names must so
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,19 +34,26 @@ def refresh_facts(feed: Feed, facts_path: str, layout: StructType = REPORT_FILE)
     it replayed or late, is passed over, because it would replace newer figures by older ones.
     """
     reader = feed.reader(as_text(layout.names)).options(encoding=LATIN_1, enforceSchema=False, **CSV_OPTIONS)
-    path = F.col("_metadata.file_path")
-    capture = F.when(path.contains(_CAPTURE_MARK), F.substring_index(F.substring_index(path, _CAPTURE_MARK, -1), "/", 1))
-    origin = {"capture": F.coalesce(capture, F.raise_error(F.concat(F.lit("file outside any capture: "), path)))}
-    if "seq" not in layout.names:
-        origin |= {"month": file_month("_metadata.file_name"), "split_start": F.col("_metadata.file_block_start")}
-
-    def apply(texts: DataFrame) -> None:
-        if "seq" not in layout.names:
-            numbered = {"seq": arrival_number(F.coalesce("month", F.lit(0)), F.col("split_start"))}
-            texts = texts.withColumns({name: null_if_missing(name) for name in layout.names} | numbered)
-        _load_captures(texts.drop("month", "split_start").withColumns(typed_fields(layout, layout.names)), facts_path)
-
-    feed.for_each_batch(reader.csv(feed.landing_path).withColumns(origin), apply)
+    texts = reader.csv(feed.landing_path).withColumn("capture", _capture_name(F.col("_metadata.file_path")))
+    is_numbered = "seq" in layout.names
+    if not is_numbered:
+        # A micro-batch no longer has the file metadata, so the stream takes along what numbering needs.
+        month = F.coalesce(file_month("_metadata.file_name"), F.lit(0))
+        texts = texts.withColumns({"month": month, "split_start": F.col("_metadata.file_block_start")})
+
+    def apply(batch: DataFrame) -> None:
+        if not is_numbered:
+            seq = arrival_number(F.col("month"), F.col("split_start")).alias("seq")
+            batch = batch.select("capture", seq, *(null_if_missing(name).alias(name) for name in layout.names))
+        _load_captures(batch.withColumns(typed_fields(layout, layout.names)), facts_path)
+
+    feed.for_each_batch(texts, apply)
+
+
+def _capture_name(path: Column) -> Column:
+    name = F.substring_index(F.substring_index(path, _CAPTURE_MARK, -1), "/", 1)
+    complaint = F.raise_error(F.concat(F.lit("file outside any capture: "), path))
+    return F.when(path.contains(_CAPTURE_MARK), name).otherwise(complaint)
 
 
 def _load_captures(lines: DataFrame, facts_path: str) -> None:

@@ -56,7 +56,9 @@ def forward_new_versions(feed: Feed, output_path: str) -> None:
     feed.for_each_batch(versions, apply)
 
 
-def alert_heavy_redemptions(feed: Feed, products: DataFrame, outbox_path: str, least_ratio: float = ALERT_RATIO) -> None:
+def alert_heavy_redemptions(
+    feed: Feed, products: DataFrame, outbox_path: str, least_ratio: float = ALERT_RATIO
+) -> None:
     """Append one alert per report of a fund with a product, from the first capture that shows a heavy ratio.
 
     Ratios are computed within each capture. The outbox itself says what has been alerted, so neither a

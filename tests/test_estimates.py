@@ -35,7 +35,9 @@ def test_fund_counts(spark, data_dir):
 
 
 def test_fund_counts_far_beyond_the_size_of_the_sketch(spark):
-    lines = spark.range(600_000).selectExpr("string(id % 300000) AS cnpj_fundo", "'2024-1-' || (id % 2 + 1) AS dt_comptc")
+    lines = spark.range(600_000).selectExpr(
+        "string(id % 300000) AS cnpj_fundo", "'2024-1-' || (id % 2 + 1) AS dt_comptc"
+    )
     for period in reporting_fund_estimates(lines).collect():
         assert period.funds_estimate == pytest.approx(period.line_count / 2, rel=0.03)
 

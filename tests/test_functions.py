@@ -60,7 +60,8 @@ def test_strict_dates_fail_on_malformed_but_not_on_missing_text(check):
 def test_listing_times_ignore_daylight_saving(check, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     rejected = ["2024-03-10 24:00", "2024-3-10 02:30", "2024-03-10 02:30:00", "2024-02-30 02:30", "-"]
-    check(dates.parse_minute("x"), {"2024-03-10 02:30": datetime.datetime(2024, 3, 10, 2, 30)} | dict.fromkeys(rejected))
+    skipped_hour = {"2024-03-10 02:30": datetime.datetime(2024, 3, 10, 2, 30)}
+    check(dates.parse_minute("x"), skipped_hour | dict.fromkeys(rejected))
 
 
 def test_the_refreshed_months_lag_two_days_behind_the_run(check):

@@ -75,7 +75,7 @@ def test_as_of_join(spark, rng, strict):
         known = [row for row in right if None not in (key, time, row[1]) and row[0] == key]
         return max((row[1:] for row in known if row[1] <= time - strict), default=(None, None))
 
-    frames = spark.createDataFrame(left, "key string, at int"), spark.createDataFrame(right, "key string, since int, v int")
+    frames = map(spark.createDataFrame, (left, right), ("key string, at int", "key string, since int, v int"))
     assert_rows(as_of_join(*frames, "key", "at", "since", strict=strict), [(*row, *latest(*row)) for row in left])
 
 
@@ -94,7 +94,8 @@ def test_row_numbers_run_through_all_partitions(spark, configure, rng):
 
 
 def test_ranks_are_exact_across_bands_and_heavy_ties(spark, rng):
-    rows = [(seq, rng.choice(["a", "a", "b", None]), rng.choice([0.0, -0.0, 0.5, rng.gauss(0, 1)])) for seq in range(600)]
+    keys = ["a", "a", "b", None]
+    rows = [(seq, rng.choice(keys), rng.choice([0.0, -0.0, 0.5, rng.gauss(0, 1)])) for seq in range(600)]
     peers = grouped(row[1:] for row in rows)
     expected = [(*row, 1 + sum(other > row[2] for other in peers[row[1]])) for row in rows]
     frame = spark.createDataFrame(rows, "seq int, key string, x double")
@@ -183,7 +184,7 @@ def test_similar_word_sets_miss_no_pair(spark, rng, threshold):
         if a and Fraction(len(a & b), len(a | b)) >= threshold
     ]
     frames = [
-        spark.createDataFrame([(-1, None), *((n, sorted(words)) for n, words in rows)], f"{name} int, words array<string>")
+        spark.createDataFrame([(-1, None), *((n, sorted(ws)) for n, ws in rows)], f"{name} int, words array<string>")
         for name, rows in (("one", left), ("other", right))
     ]
     assert len(expected) > 50

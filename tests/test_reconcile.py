@@ -48,7 +48,7 @@ def test_a_missing_fund_gives_one_alert(spark, snapshot, tmp_path):
     result = run_reconciliation(snapshot, samples.products(spark), "ADMIN A", str(tmp_path / "outbox"))
     assert (result.rows_read, result.rows_active, result.rows_administered, result.rows_reported) == (7, 6, 5, 1)
     alert = ("ADMIN A", 1, 1, "1 fundo(s) não cadastrado(s) na rotina diária", f"{samples.TWO} FUNDO AÇÕES")
-    assert_rows(StoredTable(spark, str(tmp_path / "outbox")).read(), [alert])
+    assert_rows(StoredTable(spark, str(tmp_path / "outbox")).read().drop("created_at"), [alert])
 
 
 def test_nothing_missing_gives_no_alert(spark, snapshot, tmp_path):

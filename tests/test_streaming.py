@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundflow.queries import streams_sql
-from fundflow.schemas import REPORT_FILE
+from fundflow.schemas import RATIO_AMOUNTS, REPORT_FILE
 from fundflow.sources.tables import read_table
 from fundflow.storage.table import StoredTable
 from fundflow.streaming import reports
@@ -19,7 +19,7 @@ from fundflow.streaming.replay import replay_rows
 from tests import samples
 from tests.compare import assert_matches_sql
 
-LAYOUT = StructType([REPORT_FILE[name] for name in ("cnpj_fundo", "dt_comptc", "vl_patrim_liq", "resg_dia")]).add("n", "string")
+LAYOUT = StructType([REPORT_FILE[name] for name in ("cnpj_fundo", "dt_comptc", *RATIO_AMOUNTS)]).add("n", "string")
 
 
 @pytest.fixture
