@@ -15,6 +15,7 @@ from fundflow.storage.scratch import materialize
 _ROW_INDEX_MASK = (1 << 33) - 1
 
 _BANDS_PER_TASK = 2
+_MOST_BANDS = 4_000
 _SKETCH_ACCURACY = 10_000
 
 
@@ -73,7 +74,7 @@ def with_descending_rank(rows: DataFrame, group: Sequence[str], value: str, name
 
     The input is read three times, so pass written or cheap rows.
     """
-    bands = _BANDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = min(_BANDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_BANDS)
     # Adding zero turns -0.0 into 0.0, which a binary search would otherwise tell apart.
     valued = rows.withColumn("_value", F.col(value) + 0.0)
     cuts = valued.approxQuantile("_value", [step / bands for step in range(1, bands)], 0.25 / bands) or [0.0]

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
@@ -64,20 +64,20 @@ def arrival_number(file_rank: Column, split_start: Column) -> Column:
     return F.shiftleft(file_rank.cast("long"), _POSITION_BITS) + split_start + row_index_in_partition()
 
 
-def as_text(names: Sequence[str]) -> StructType:
-    """A schema of text columns."""
-    return StructType([StructField(name, StringType()) for name in names])
+def scan_schema(names: Sequence[str], declared: StructType | None = None) -> StructType:
+    """A schema for a header's columns: their declared type where they have one, else text."""
+    types = {field.name: field.dataType for field in declared or ()}
+    return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
-def typed_fields(schema: StructType, present: Collection[str]) -> dict[str, Column]:
-    """Turn text columns into the schema's numbers, and supply nulls for its columns that are not present."""
-    return {
-        field.name: parse_number_strict(field.name, field.dataType)
-        if field.name in present
-        else F.lit(None).cast(field.dataType)
-        for field in schema
-        if field.name not in present or isinstance(field.dataType, NumericType)
-    }
+def published_fields(layout: StructType) -> list[Column]:
+    """The layout's columns from the text of a published file, in which several tokens mean "no value"."""
+
+    def value(field: StructField) -> Column:
+        is_number = isinstance(field.dataType, NumericType)
+        return parse_number_strict(field.name, field.dataType) if is_number else null_if_missing(field.name)
+
+    return [value(field).alias(field.name) for field in layout]
 
 
 class DownloadFolder:
@@ -127,30 +127,26 @@ class DownloadFolder:
                 layouts[header, self._entries[name] != name].append(path)
 
         declared = StructType([*_ORIGIN, *schema])
-        if not layouts:
-            return empty_frame(self.spark, declared)
-        scans = []
+        scans = [empty_frame(self.spark, declared)]
         for (header, is_landed), paths in layouts.items():
-            columns = _column_names(header)
+            layout = scan_schema(_column_names(header), declared)
             reader = self.spark.read.options(encoding=encoding, **CSV_OPTIONS)
             if is_landed:
-                lines = reader.schema(as_text([*columns, "file_name"])).option("basePath", self.path).csv(paths)
+                reader = reader.schema(layout.add(_ORIGIN["file_name"])).option("basePath", self.path)
+                scans.append(reader.csv(paths, mode="FAILFAST"))
             else:
-                lines = _as_published(reader.schema(as_text(columns)).csv(paths), names)
-            derived = [] if "seq" in columns else ["seq"]
-            to_type = StructType([field for field in declared if field.name not in derived])
-            scans.append(lines.withColumns(typed_fields(to_type, [*columns, "file_name"])))
-        lines = union_by_name(scans)
-        return lines.select(*declared.names, *(name for name in lines.columns if name not in declared.names))
+                scans.append(_scan_published(reader, paths, layout, names))
+        return union_by_name(scans)
 
 
-def _as_published(scan: DataFrame, names: list[str]) -> DataFrame:
-    """Read the publisher's tokens for "no value" as null, and add where each line came from."""
+def _scan_published(reader: DataFrameReader, paths: list[str], layout: StructType, all_names: list[str]) -> DataFrame:
+    """Published files of one layout. Their lines are numbered by the place of their file among all names."""
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    columns = {name: null_if_missing(name) for name in scan.columns} | {"file_name": file_name}
-    if "seq" not in columns:
-        columns["seq"] = arrival_number(F.array_position(F.lit(names), file_name), F.col("_metadata.file_block_start"))
-    return scan.select([column.alias(name) for name, column in columns.items()])
+    columns = [*published_fields(layout), file_name.alias("file_name")]
+    if "seq" not in layout.names:
+        file_rank = F.array_position(F.lit(all_names), file_name)
+        columns.append(arrival_number(file_rank, F.col("_metadata.file_block_start")).alias("seq"))
+    return reader.schema(scan_schema(layout.names)).csv(paths).select(columns)
 
 
 def _column_names(header: str) -> list[str]:

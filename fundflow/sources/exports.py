@@ -5,12 +5,11 @@ export. A run that fails therefore leaves the earlier export in force.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fundflow.functions.dates import parse_date
 from fundflow.functions.keys import restore_key
 from fundflow.schemas import EXPORT_FILE
-from fundflow.sources.downloads import KEEP_BLANKS, QUOTING
+from fundflow.sources.downloads import KEEP_BLANKS, QUOTING, scan_schema
 from fundflow.storage import folders
 
 _OPTIONS = {"header": True, **QUOTING}
@@ -40,9 +39,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     Types are declared, not inferred: inference takes a second pass and turns fund keys into numbers.
     """
     folder = current_edition(spark, path)
-    names = folders.first_line(spark, folder).split(",")
-    fields = [EXPORT_FILE[name] if name in EXPORT_FILE.names else StructField(name, StringType()) for name in names]
-    return spark.read.csv(folder, schema=StructType(fields), enforceSchema=False, mode="FAILFAST", **_OPTIONS)
+    layout = scan_schema(folders.first_line(spark, folder).split(","), EXPORT_FILE)
+    return spark.read.csv(folder, schema=layout, enforceSchema=False, mode="FAILFAST", **_OPTIONS)
 
 
 def restore_keys_and_dates(exported: DataFrame) -> DataFrame:

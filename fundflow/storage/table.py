@@ -39,8 +39,8 @@ class ConcurrentChangeError(RuntimeError):
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A DataFrame of that schema without rows."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    """A DataFrame of that schema without rows, which Spark drops from any union or join."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundflow.functions.numbers import null_if_missing
 from fundflow.functions.urls import file_month
 from fundflow.plans.rules import CountedBatch
 from fundflow.schemas import REPORT_FILE
-from fundflow.sources.downloads import CSV_OPTIONS, LATIN_1, arrival_number, as_text, typed_fields
+from fundflow.sources.downloads import CSV_OPTIONS, LATIN_1, arrival_number, published_fields, scan_schema
 from fundflow.storage.facts import FactTable
 from fundflow.streaming.feed import Feed
 
@@ -33,21 +32,22 @@ def refresh_facts(feed: Feed, facts_path: str, layout: StructType = REPORT_FILE)
     The table notes its last capture in the same step in which it changes. A capture that is not newer, be
     it replayed or late, is passed over, because it would replace newer figures by older ones.
     """
-    reader = feed.reader(as_text(layout.names)).options(encoding=LATIN_1, enforceSchema=False, **CSV_OPTIONS)
-    texts = reader.csv(feed.landing_path).withColumn("capture", _capture_name(F.col("_metadata.file_path")))
-    is_numbered = "seq" in layout.names
-    if not is_numbered:
-        # A micro-batch no longer has the file metadata, so the stream takes along what numbering needs.
-        month = F.coalesce(file_month("_metadata.file_name"), F.lit(0))
-        texts = texts.withColumns({"month": month, "split_start": F.col("_metadata.file_block_start")})
-
-    def apply(batch: DataFrame) -> None:
-        if not is_numbered:
-            seq = arrival_number(F.col("month"), F.col("split_start")).alias("seq")
-            batch = batch.select("capture", seq, *(null_if_missing(name).alias(name) for name in layout.names))
-        _load_captures(batch.withColumns(typed_fields(layout, layout.names)), facts_path)
-
-    feed.for_each_batch(texts, apply)
+    if "seq" in layout.names:
+        feed.for_each_batch(_read_captures(feed, layout), lambda lines: _load_captures(lines, facts_path))
+        return
+
+    # Lines can be numbered only within a micro-batch, which no longer has the file metadata.
+    month = F.coalesce(file_month("_metadata.file_name"), F.lit(0))
+    texts = _read_captures(feed, scan_schema(layout.names)).withColumns(
+        {"month": month, "split_start": F.col("_metadata.file_block_start")}
+    )
+    columns = ["capture", arrival_number(F.col("month"), F.col("split_start")).alias("seq"), *published_fields(layout)]
+    feed.for_each_batch(texts, lambda batch: _load_captures(batch.select(columns), facts_path))
+
+
+def _read_captures(feed: Feed, schema: StructType) -> DataFrame:
+    reader = feed.reader(schema).options(encoding=LATIN_1, enforceSchema=False, **CSV_OPTIONS)
+    return reader.csv(feed.landing_path).withColumn("capture", _capture_name(F.col("_metadata.file_path")))
 
 
 def _capture_name(path: Column) -> Column:

@@ -56,6 +56,11 @@ def test_landed_text_comes_back_unchanged(spark, tmp_path, encoding):
     assert_rows(downloads.read(downloads.names(), REGISTER_FILE, encoding).select(register.columns), rows)
 
 
+def test_empty_text_lands_as_null(spark, tmp_path):
+    land_files(spark.sql("SELECT 1L AS seq, 'cadastro_fi_1.csv' AS file_name, '' AS admin"), str(tmp_path / "landed"))
+    assert_rows(DownloadFolder(spark, str(tmp_path / "landed")).read_newest_register().select("admin"), [(None,)])
+
+
 def test_exported_values_come_back_unchanged(spark, tmp_path):
     amounts = [None, float("inf"), float("-inf"), 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
     rows = [(text, amounts[number % len(amounts)]) for number, text in enumerate(troublesome_texts())] + [(None, None)]
