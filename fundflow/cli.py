@@ -20,12 +20,38 @@ from fundflow.sources.deliveries import read_deliveries
 from fundflow.sources.downloads import DownloadFolder
 from fundflow.sources.listings import read_saved_page
 from fundflow.storage.database import Database
+from fundflow.storage.sql_facts import SqlFactTable
 from fundflow.storage.table import StoredTable
 from fundflow.streaming.feed import Feed
 from fundflow.streaming.refresh import refresh_facts
 
 _SHOWN_ROWS = 50
 
+_OPTION_HELP = {
+    "administrator": "the administrator's name, exactly as the register writes it",
+    "checkpoint": "folder in which the stream saves its progress",
+    "connection": "JSON file with the url and properties of a SQL database",
+    "data_dir": "folder with the dataset's Parquet tables",
+    "download_list": "stored table that receives the URLs to download",
+    "downloads": "folder with the downloaded CSV files",
+    "export": "folder of the CSV export",
+    "facts": "stored fact table, or the name of a SQL table where --connection is given",
+    "fetched_at": "local time at which the page was fetched, if not now",
+    "files": "folder tree of delivered files",
+    "folder_url": "URL of the publisher's folder, ending in a slash",
+    "fund": "the fund's 14-digit key",
+    "infer_dates": "recognise dates in other formats than year-month-day",
+    "manifest": "stored table of all files ever listed",
+    "outbox": "stored table that receives the alerts",
+    "page": "saved HTML page of the publisher's folder",
+    "poll_every": "keep running and look for new captures this often, such as '10 minutes'",
+    "products": "Parquet product registry, or the name of a SQL table where --connection is given",
+    "quarantine": "stored table that receives the lines set aside",
+    "root": "folder that holds the downloads and all stored tables",
+    "run_id": "name of this run, such as the time at which it was due",
+    "table": "path of the stored table",
+}
+
 
 def capture(
     spark: SparkSession, page: str, folder_url: str, manifest: str, download_list: str, fetched_at: str = ""
@@ -34,14 +60,21 @@ def capture(
     run_capture(read_saved_page(spark, page, folder_url, fetched_at), manifest, download_list)
 
 
-def incremental(spark: SparkSession, downloads: str, facts: str) -> None:
+def incremental(spark: SparkSession, downloads: str, facts: str, connection: str = "") -> None:
     """Load the downloaded report files, replacing the stored facts from their first date on."""
-    loads.run_incremental(spark, downloads, facts)
+    loads.run_incremental(spark, downloads, _facts(spark, facts, connection))
 
 
-def backfill(spark: SparkSession, downloads: str, facts: str, quarantine: str = "", infer_dates: bool = False) -> None:
+def backfill(
+    spark: SparkSession,
+    downloads: str,
+    facts: str,
+    connection: str = "",
+    quarantine: str = "",
+    infer_dates: bool = False,
+) -> None:
     """Reload the whole months that the downloaded files are named after."""
-    loads.run_backfill(spark, downloads, facts, quarantine, infer_dates=infer_dates)
+    loads.run_backfill(spark, downloads, _facts(spark, facts, connection), quarantine, infer_dates=infer_dates)
 
 
 def upsert(spark: SparkSession, downloads: str, facts: str) -> None:
@@ -54,11 +87,6 @@ def deliveries(spark: SparkSession, files: str, facts: str, quarantine: str) ->
     loads.run_delivery_load(read_deliveries(spark, files), facts, quarantine)
 
 
-def publish(spark: SparkSession, downloads: str, connection: str, table: str) -> None:
-    """Load the downloaded report files into a table of a SQL database."""
-    loads.run_publish(DownloadFolder(spark, downloads).read_reports(), _database(connection), table)
-
-
 def export(spark: SparkSession, downloads: str, export: str) -> None:
     """Write the facts of the downloaded report files as CSV."""
     run_export(spark, downloads, export)
@@ -111,20 +139,7 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return StoredTable(spark, table).read()
 
 
-COMMANDS = [
-    capture,
-    incremental,
-    backfill,
-    upsert,
-    deliveries,
-    publish,
-    export,
-    lookup,
-    reconcile,
-    scheduled,
-    refresh,
-    show,
-]
+COMMANDS = [capture, incremental, backfill, upsert, deliveries, export, lookup, reconcile, scheduled, refresh, show]
 
 
 def _database(connection: str) -> Database:
@@ -132,6 +147,10 @@ def _database(connection: str) -> Database:
     return Database(**json.loads(Path(connection).read_text(encoding="utf-8")))
 
 
+def _facts(spark: SparkSession, facts: str, connection: str) -> loads.Facts:
+    return SqlFactTable(spark, _database(connection), facts) if connection else facts
+
+
 def _products(spark: SparkSession, products: str, connection: str) -> DataFrame:
     return _database(connection).read(spark, products) if connection else spark.read.parquet(products)
 
@@ -156,12 +175,14 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], function: C
     signature = inspect.signature(function)
     for name, parameter in list(signature.parameters.items())[1:]:
         option, default = f"--{name.replace('_', '-')}", parameter.default
+        meaning = _OPTION_HELP.get(name, "")
         if default is parameter.empty:
-            parser.add_argument(option, required=True)
+            parser.add_argument(option, required=True, help=meaning)
         elif default is False:
-            parser.add_argument(option, action="store_true")
+            parser.add_argument(option, action="store_true", help=meaning)
         elif default is not None:
-            parser.add_argument(option, type=type(default), default=default, help=default and "default: %(default)s")
+            meaning += " (default: %(default)s)" if default else ""
+            parser.add_argument(option, type=type(default), default=default, help=meaning)
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
 

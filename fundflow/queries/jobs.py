@@ -9,7 +9,7 @@ from fundflow.functions.numbers import is_infinite
 from fundflow.operators.joins import split_join
 from fundflow.plans.capture import append_to_manifest, run_capture
 from fundflow.plans.export import HISTORY_REPORTS, export_lines, look_up_fund, preview_export, run_export
-from fundflow.plans.loads import run_backfill, run_delivery_load, run_incremental, run_publish, run_upsert
+from fundflow.plans.loads import load_lines, run_backfill, run_delivery_load, run_incremental, run_upsert
 from fundflow.plans.reconcile import run_reconciliation
 from fundflow.plans.scheduled import RunPaths, run_scheduled
 from fundflow.queries.dataset import copy_of_facts, copy_of_manifest, current_snapshot, report_lines
@@ -19,9 +19,10 @@ from fundflow.sources.downloads import UTF_8, DownloadFolder, land_files
 from fundflow.sources.exports import read_export
 from fundflow.sources.listings import manifest_entries
 from fundflow.sources.tables import read_table
-from fundflow.storage.database import Database, given_or_embedded, read_published_facts, without_infinities
+from fundflow.storage.database import Database, given_or_embedded
 from fundflow.storage.facts import FactTable
 from fundflow.storage.scratch import materialize, scratch_folder
+from fundflow.storage.sql_facts import SqlFactTable
 
 DEFAULT_ADMINISTRATOR = "ZORVANTE DTVM S.A."
 DEFAULT_FUND = "00731942000160"
@@ -92,9 +93,10 @@ def publish_facts_database(
 ) -> DataFrame:
     """Fill a SQL table with the stored facts and load the reports into it; returns its totals per month."""
     with given_or_embedded(spark, database) as target:
-        target.append(without_infinities(read_table(spark, data_dir, "stored_facts")), table)
-        run_publish(report_lines(spark, data_dir), target, table)
-        totals = read_published_facts(spark, target, table).groupBy(month_number("dt_ref").alias("ref_month")).agg(
+        facts = SqlFactTable(spark, target, table)
+        facts.fill(read_table(spark, data_dir, "stored_facts"))
+        load_lines(report_lines(spark, data_dir), facts)
+        totals = facts.read().groupBy(month_number("dt_ref").alias("ref_month")).agg(
             F.count("*").alias("fact_rows"),
             F.count_distinct("co_prd").alias("funds"),
             F.count_if(is_infinite("pc_resg")).alias("infinite_ratios"),

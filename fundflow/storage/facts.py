@@ -49,7 +49,7 @@ class FactTable(StoredTable):
         replaced: set[int] = set()
         if dated := segment.months - {None}:
             first_month = {min(dated)}
-            (cutoff,) = self.read_segment(segment.only(first_month)).select("dt_ref").orderBy("dt_ref").first()
+            (cutoff,) = self.read_segment(segment.only(first_month)).agg(F.min("dt_ref")).first()
             replaced = self._months_from(cutoff)
             if cutoff.day > 1 and first_month <= replaced:
                 earlier = self.read(first_month).where(F.col("dt_ref") < date_literal(cutoff))

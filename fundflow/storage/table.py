@@ -153,9 +153,7 @@ class StoredTable:
         """Write rows next to the table without making them part of it yet."""
         return Segment(rows.schema, self._folders_in(self._write(rows)))
 
-    def commit(
-        self, segment: Segment, replacing: Collection[Month] = (), progress: Progress = None
-    ) -> Self:
+    def commit(self, segment: Segment, replacing: Collection[Month] = (), progress: Progress = None) -> Self:
         """In one step, drop the months in ``replacing``, add a staged segment and note the progress."""
         content = self._content.only(self.months - set(replacing)).plus(segment)
         progress = {**self.progress, **(progress or {})}

@@ -50,7 +50,7 @@ def test_jobs_against_a_database(spark, downloads, tmp_path, capsys):
         connection.write_text(json.dumps({"url": database.url, "connections": 2}))
         database.append(samples.products(spark), "products")
         common = {"downloads": downloads, "connection": connection}
-        run("publish", table="facts", **common)
+        run("incremental", facts="facts", **common)
         run("reconcile", products="products", administrator="ADMIN A", outbox=tmp_path / "outbox", **common)
         assert database.count(spark, "facts") == 5
     assert "FUNDO AÇÕES" in capsys.readouterr().out
