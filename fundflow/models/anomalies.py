@@ -18,7 +18,8 @@ from fundflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-LEVELS = ["vl_patrim_liq", "vl_quota", "nr_cotst"]
+# Each level, with what is added to it before comparing: a tiny fund's second holder is not a doubling.
+LEVELS = {"vl_patrim_liq": 0.0, "vl_quota": 0.0, "nr_cotst": 50.0}
 FLOWS = ["resg_dia", "captc_dia"]
 SUSPECT_SCORE = 0.9
 
@@ -38,8 +39,8 @@ class Normal(NamedTuple):
 def score_reports(reports: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """Per report: a ``score`` from 0 to 1, the ``main_amount`` behind it, and whether it is ``suspect``.
 
-    A signal at its high quantile scores 0.5, and one nine times as far out 0.9. An amount that is missing
-    or impossible scores 1.
+    A signal at its high quantile scores 0.5, and one nine times as far out 0.9. An impossible amount, such
+    as a negative one, scores 1. Absent amounts are not scored but counted in ``missing_amounts``.
     """
     signals = materialize(report_signals(reports), "anomaly-signals")
     normals = learn_normals(signals)
@@ -51,12 +52,13 @@ def report_signals(reports: DataFrame) -> DataFrame:
     """The signal of each amount, under the amount's name, and the name of the first ``impossible`` amount."""
     possible = {"vl_patrim_liq": F.col("vl_patrim_liq") > 0, "vl_quota": F.col("vl_quota") > 0}
     possible |= {name: F.col(name) >= 0 for name in (*FLOWS, "nr_cotst")}
-    impossible = F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in possible.items()))
+    impossible = F.coalesce(*(F.when(~holds, name) for name, holds in possible.items()))
     logged = reports.select(
         *REPORT_KEY,
         "seq",
         impossible.alias("impossible"),
-        *(F.log(name).alias(name) for name in LEVELS),
+        sum(F.col(name).isNull().cast("int") for name in possible).alias("missing_amounts"),
+        *(F.log(F.col(name) + cushion).alias(name) for name, cushion in LEVELS.items()),
         *(F.log1p(F.try_divide(name, "vl_patrim_liq")).alias(name) for name in FLOWS),
     )
     return logged.withColumns({name: _distance_from_neighbours(name) for name in LEVELS})
@@ -96,4 +98,5 @@ def score_signals(signals: DataFrame, normals: Mapping[str, Normal], suspect_sco
         score.alias("score"),
         main_amount.alias("main_amount"),
         (score >= suspect_score).alias("suspect"),
+        "missing_amounts",
     )

@@ -65,6 +65,7 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark, lambda: land_files(lines, paths.downloads, UTF_8), lambda: copy_of_facts(spark, data_dir, paths.facts)
     )
+    # The folder's other files have no report lines, but the backfill must meet their names.
     downloads = DownloadFolder(spark, paths.downloads)
     names = {name for (name,) in landed.where(matches("file_name", _PLAIN_FILE_NAME)).collect()}
     for name in names.difference(downloads.names()):

@@ -11,10 +11,9 @@ A stopped job leaves only unnamed folders behind. Nothing is ever deleted, so a
 by a load; :meth:`StoredTable.unused_folders` tells the storage's retention job what may go.
 """
 
-import contextlib
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -133,6 +132,10 @@ class StoredTable:
         """Put the rows in place of the whole table, or of those months. They may be read from the table."""
         return self.commit(self.stage(rows), replacing=self.months if months is None else months)
 
+    def months_of(self, rows: DataFrame) -> set[Month]:
+        """The months into which the rows would go. This takes a pass over them."""
+        return {month for (month,) in rows.select(month_number(self.monthly_by)).distinct().collect()}
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress = None
     ) -> set[Month]:
@@ -140,14 +143,15 @@ class StoredTable:
 
         Returns those months.
         """
-        with self._touching(rows) as months:
-            self.commit(self.stage(combine(rows.unionByName(self.read(months)))), months, progress)
+        months = self.months_of(rows)
+        stored = self.create_if_absent(rows.schema).read(months)
+        self.commit(self.stage(combine(rows.unionByName(stored))), months, progress)
         return months
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. The key must include the date that divides the table."""
-        with self._touching(rows) as months:
-            self.append(split_join(rows, self.read(months), keys, "left_anti", nulls_match=True))
+    def append_new(self, rows: DataFrame, keys: Sequence[str], months: Collection[Month]) -> None:
+        """Add the rows whose key is not yet stored in those months. Null keys equal each other."""
+        stored = self.create_if_absent(rows.schema).read(months)
+        self.append(split_join(rows, stored, keys, "left_anti", nulls_match=True))
 
     def stage(self, rows: DataFrame) -> Segment:
         """Write rows next to the table without making them part of it yet."""
@@ -176,16 +180,6 @@ class StoredTable:
         written = (folder for write in writes for folder in self._folders_in(f"data/{write}"))
         return [f"{self.path}/{folder}" for folder in written if folder not in self._content.folders]
 
-    @contextlib.contextmanager
-    def _touching(self, rows: DataFrame) -> Iterator[set[Month]]:
-        """The months of the rows, which stay cached meanwhile so that finding them costs no second run."""
-        self.create_if_absent(rows.schema)
-        rows.persist()
-        try:
-            yield {month for (month,) in rows.select(month_number(self.monthly_by)).distinct().collect()}
-        finally:
-            rows.unpersist()
-
     def _write(self, rows: DataFrame, *levels: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         if self.monthly_by:

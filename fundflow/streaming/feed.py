@@ -34,7 +34,10 @@ class Feed:
         return self.reader(schema).parquet(self.landing_path)
 
     def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-        """Run a job from its saved progress. After a stop, ``apply`` may see the last micro-batch again."""
+        """Run a job from its saved progress. After a stop, ``apply`` may see the last micro-batch again.
+
+        Spark does not prune columns through a micro-batch, so ``rows`` should have only the needed ones.
+        """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
         query = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint_path).start()

@@ -21,7 +21,7 @@ def track_file_versions(feed: Feed, sightings_path: str, versions_path: str) ->
 
     def apply(batch: DataFrame) -> None:
         sightings = StoredTable(batch.sparkSession, sightings_path, monthly_by="dt_captura")
-        sightings.append_new(batch.distinct(), MANIFEST.names)
+        sightings.append_new(batch.distinct(), MANIFEST.names, sightings.months_of(batch))
         versions = StoredTable(batch.sparkSession, versions_path)
         uncounted = sightings.read_added_since(int(versions.progress.get(_COUNTED, 0)))
         versions.merge(_as_totals(uncounted), _combined, progress={_COUNTED: str(sightings.version)})

@@ -40,7 +40,7 @@ def report_unregistered_changes(feed: Feed, products: DataFrame, outbox_path: st
             outbox.append(_events(register, days, products, outbox.read()), progress={_LAST_SNAPSHOT: days[-1]})
 
     StoredTable(feed.spark, outbox_path).create_if_absent(EVENTS)
-    feed.for_each_batch(feed.read(TABLES["fund_register"]), apply)
+    feed.for_each_batch(feed.read(TABLES["fund_register"]).select("snapshot_date", "cnpj_fundo", "sit"), apply)
 
 
 def _events(register: DataFrame, days: list[str], products: DataFrame, earlier_events: DataFrame) -> DataFrame:

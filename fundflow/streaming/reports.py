@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.dedup import keep_last
 from fundflow.plans.panel import complete_lines
-from fundflow.plans.rules import daily_facts
+from fundflow.plans.rules import daily_facts, keyed_lines
 from fundflow.register.products import product_keys
 from fundflow.schemas import RATIO_AMOUNTS, REPORT_KEY, TABLES
 from fundflow.storage.facts import FactTable
@@ -49,7 +49,8 @@ def forward_new_versions(feed: Feed, output_path: str) -> None:
     """Append each version of a report to a table once, however often it is downloaded again."""
 
     def apply(batch: DataFrame) -> None:
-        FactTable(batch.sparkSession, output_path).append_new(batch.distinct(), batch.columns)
+        output = FactTable(batch.sparkSession, output_path)
+        output.append_new(batch.distinct(), batch.columns, output.months_of(batch))
 
     versions = complete_lines(feed.read(_LINES)).select(*REPORT_KEY, *RATIO_AMOUNTS)
     FactTable(feed.spark, output_path).create_if_absent(versions.schema)
@@ -74,9 +75,10 @@ def alert_heavy_redemptions(
         return first.join(product_keys(products), "co_prd", "left_semi")
 
     def apply(lines: DataFrame) -> None:
-        FactTable(lines.sparkSession, outbox_path).append_new(first_sightings(lines), REPORT_KEY)
+        outbox = FactTable(lines.sparkSession, outbox_path)
+        outbox.append_new(first_sightings(lines), REPORT_KEY, outbox.months_of(keyed_lines(lines)))
 
-    lines = feed.read(_LINES)
+    lines = feed.read(_LINES).select("seq", "captured_at", "cnpj_fundo", "dt_comptc", *RATIO_AMOUNTS)
     FactTable(feed.spark, outbox_path).create_if_absent(first_sightings(lines).schema)
     feed.for_each_batch(lines, apply)
 

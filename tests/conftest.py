@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -5,13 +5,16 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fundflow.plans.export import look_up_fund, run_export
 from fundflow.plans.loads import run_backfill, run_delivery_load, run_incremental, run_upsert
-from fundflow.plans.rules import LoadCounts
+from fundflow.plans.rules import CountedBatch, LoadCounts
 from fundflow.sources.deliveries import read_deliveries
 from fundflow.sources.downloads import DownloadFolder
 from fundflow.sources.exports import current_edition, read_export
+from fundflow.storage.facts import FactTable
 from fundflow.storage.table import StoredTable
 from tests import samples
 from tests.compare import assert_rows
@@ -53,6 +56,19 @@ def test_incremental_load_survives_a_stop_and_a_repeat(spark, downloads, facts,
         assert labels(spark, facts) == [*BATCH, "old 0", "old 1", "old 5"]
 
 
+def test_failed_tasks_change_neither_the_rows_nor_their_counts(spark, downloads, facts):
+    @F.udf("string")
+    def fails_at_first(label):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stands for a lost executor")
+        return label
+
+    batch = CountedBatch(DownloadFolder(spark, downloads).read_reports().withColumn("n", fails_at_first("n")))
+    FactTable(spark, facts).replace_from_first_date(batch.facts.withColumn("n", fails_at_first("n")))
+    assert (batch.counts().rows_read, batch.counts().rows_written) == (15, 5)
+    assert labels(spark, facts) == [*BATCH, "old 0", "old 1", "old 5"]
+
+
 def test_files_without_a_ratio_change_nothing(spark, facts, tmp_path):
     downloads = write_files(tmp_path / "first", {"inf_diario_fi_202001.csv": f"{HEADER}1;2020-01-02;5;5;1\n"})
     assert run_incremental(spark, downloads, facts) == LoadCounts(1, 1, 1, 0)
