@@ -1,20 +1,14 @@
 """Audits of the loads. They run the loads' own rules and change nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.columns import sum_where
-from fundflow.functions.dates import is_malformed_date, month_text, parse_date
+from fundflow.functions.dates import is_malformed_date, month_number, month_text, parse_date
+from fundflow.functions.urls import file_month
 from fundflow.operators.joins import split_join
-from fundflow.plans.rules import (
-    BACKFILL,
-    EXPORT,
-    INCREMENTAL,
-    assess_lines,
-    daily_facts,
-    date_range,
-    keyed_lines,
-)
+from fundflow.operators.rows import union_by_name
+from fundflow.plans.rules import BACKFILL, EXPORT, INCREMENTAL, assess_lines, daily_facts, date_range, keyed_lines
 from fundflow.schemas import RATIO_AMOUNTS, REPORT_KEY
 from fundflow.storage.scratch import materialize
 
@@ -54,8 +48,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.coalesce("verdict", F.lit("superseded")))
     )
     # Joining on the unique arrival number spreads a flooding fund's lines evenly.
-    judged = keyed_lines(lines).join(reports, "seq", "left").withColumn("reason", reason)
-    return judged.where(F.col("reason") != "loaded").select("seq", "file_name", "co_prd", "dt_comptc", "reason")
+    explained = keyed_lines(lines).join(reports, "seq", "left").withColumn("reason", reason)
+    return explained.where(F.col("reason") != "loaded").select("seq", "file_name", "co_prd", "dt_comptc", "reason")
 
 
 def compare_rules(lines: DataFrame) -> DataFrame:
@@ -94,3 +88,31 @@ def facts_at_risk(lines: DataFrame, stored: DataFrame) -> DataFrame:
     batch = materialize(daily_facts(lines).select(REPORT_KEY), "batch-keys")
     replaced = stored.select(*REPORT_KEY, *RATIO_AMOUNTS, batch.agg(F.min("dt_ref")).scalar().alias("cutoff"))
     return split_join(replaced.where(F.col("dt_ref") >= F.col("cutoff")), batch, REPORT_KEY, "left_anti")
+
+
+def early_strays(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The reports dated before the earliest monthly file's month that would pull the load's cutoff back.
+
+    The files say next to nothing about those days, yet all funds' stored rows from such a report on would
+    go. ``stored_rows_at_stake`` counts them up to the start of that month.
+    """
+    first_month = lines.select("file_name").distinct().agg(F.min(file_month("file_name"))).scalar()
+    is_early = month_number("dt_ref") < first_month
+    strays = daily_facts(lines).where(is_early).select("seq", *REPORT_KEY)
+    strays = materialize(strays, "strays")
+
+    # One row per day, so the calendar bounds both the running total and the broadcast.
+    marks = union_by_name([stored.where(is_early).select("dt_ref", F.lit(1).alias("stored")), strays.select("dt_ref")])
+    days = marks.groupBy("dt_ref").agg(F.count("stored").alias("rows"))
+    from_day_on = F.sum("rows").over(Window.orderBy(F.desc("dt_ref"))).alias("stored_rows_at_stake")
+    return strays.join(F.broadcast(days.select("dt_ref", from_day_on)), "dt_ref")
+
+
+def outside_backfilled_months(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """The facts that a backfill of the ``landed`` files adds but does not clear, so that each rerun adds them again."""
+    monthly = landed.select("file_name", file_month("file_name").alias("month")).where(F.col("month").isNotNull())
+    # One name per month, so the calendar bounds the broadcast.
+    monthly = F.broadcast(monthly.distinct())
+    admitted = lines.join(monthly, "file_name", "left_semi").where(~is_malformed_date("dt_comptc"))
+    facts = daily_facts(admitted, BACKFILL).select("seq", *REPORT_KEY)
+    return facts.join(monthly, month_number("dt_ref") == F.col("month"), "left_anti")

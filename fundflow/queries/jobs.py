@@ -61,13 +61,13 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "backfill")
     paths = RunPaths.under(root)
     landed = read_table(spark, data_dir, "landed_files").select("file_name")
-    lines = split_join(report_lines(spark, data_dir), landed, ["file_name"], "left_semi")
+    names = {name for (name,) in landed.where(matches("file_name", _PLAIN_FILE_NAME)).collect()}
+    lines = report_lines(spark, data_dir).where(F.col("file_name").isin(names))
     concurrently(
         spark, lambda: land_files(lines, paths.downloads, UTF_8), lambda: copy_of_facts(spark, data_dir, paths.facts)
     )
     # The folder's other files have no report lines, but the backfill must meet their names.
     downloads = DownloadFolder(spark, paths.downloads)
-    names = {name for (name,) in landed.where(matches("file_name", _PLAIN_FILE_NAME)).collect()}
     for name in names.difference(downloads.names()):
         downloads.add_empty_report_file(name)
 

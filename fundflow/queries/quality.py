@@ -59,6 +59,16 @@ def incremental_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.facts_at_risk(report_lines(spark, data_dir), read_table(spark, data_dir, "stored_facts"))
 
 
+def cutoff_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray early reports that would make the incremental load replace days that its files do not cover."""
+    return loads.early_strays(report_lines(spark, data_dir), read_table(spark, data_dir, "stored_facts"))
+
+
+def backfill_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undated and other-month lines that a second backfill of the same files would store twice."""
+    return loads.outside_backfilled_months(report_lines(spark, data_dir), read_table(spark, data_dir, "landed_files"))
+
+
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund days that were reported more than once."""
     return lines.repeats(report_lines(spark, data_dir))

@@ -5,10 +5,12 @@ from fundflow.queries.dataset_sql import (
     BY_DATE,
     EXPORTED,
     FILE_LINES,
+    LANDED_MONTHS,
     LINES,
     MONTHLY_NAME,
     REPORTS,
     backfilled,
+    month_of,
     ratio,
     stripped,
 )
@@ -87,6 +89,18 @@ INCREMENTAL_LOAD_LOSSES = f"""WITH {REPORTS}
 SELECT co_prd, dt_ref, vl_patrim_liq, resg_dia, (SELECT min(dt_ref) FROM batch) AS cutoff
 FROM stored_facts ANTI JOIN batch USING (co_prd, dt_ref) WHERE dt_ref >= (SELECT min(dt_ref) FROM batch)"""
 
+CUTOFF_OUTLIERS = f"""WITH {REPORTS},
+first_month AS (
+    SELECT min(try_cast(file_name[15:20] AS INTEGER)) FROM daily_reports
+    WHERE regexp_full_match(file_name, {MONTHLY_NAME})),
+early_facts AS (SELECT * FROM stored_facts WHERE {month_of("dt_ref")} < (FROM first_month))
+SELECT dt_ref, seq, co_prd, (SELECT count(*) FROM early_facts e WHERE e.dt_ref >= b.dt_ref) AS stored_rows_at_stake
+FROM batch b WHERE {month_of("dt_ref")} < (FROM first_month)"""
+
+BACKFILL_RERUN_DUPLICATES = f"""WITH {LANDED_MONTHS},
+{backfilled("daily_reports SEMI JOIN landed_months USING (file_name)")}
+SELECT seq, co_prd, dt_ref FROM backfilled ANTI JOIN landed_months ON {month_of("dt_ref")} = ref_month"""
+
 REPEATED_REPORTS = f"""WITH {LINES}
 SELECT co_prd, dt_ref, count(*) AS line_count, count(DISTINCT file_name) AS file_count,
        count(DISTINCT (vl_patrim_liq, resg_dia)) AS variants, min(seq) AS first_seq, max(seq) AS last_seq,

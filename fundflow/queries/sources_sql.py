@@ -9,22 +9,22 @@ def _field(name: str) -> str:
 
 _NUMBER = "'-?[0-9]+([.][0-9]+)?'"
 
-_JUDGED = f"""{FILE_LINES},
-judged AS (
+_CHECKED = f"""{FILE_LINES},
+checked AS (
     SELECT *, CASE WHEN len(fields) > len(headings) THEN 'surplus_fields'
                    WHEN NOT regexp_full_match({_field("vl_patrim_liq")}, {_NUMBER})
                      OR NOT regexp_full_match({_field("resg_dia")}, {_NUMBER}) THEN 'bad_number' END AS reason
     FROM file_lines)"""
 
-SCAN_DAILY_CSV = f"""WITH {_JUDGED}
+SCAN_DAILY_CSV = f"""WITH {_CHECKED}
 SELECT file_id, line_no, file_name, {_field("tp_fundo")} AS tp_fundo, {_field("cnpj_fundo")} AS cnpj_fundo,
        {_field("dt_comptc")} AS dt_comptc, {_field("vl_quota")} AS vl_quota,
        try_cast({_field("vl_patrim_liq")} AS DOUBLE) AS vl_patrim_liq, {_field("captc_dia")} AS captc_dia,
        try_cast({_field("resg_dia")} AS DOUBLE) AS resg_dia, {_field("nr_cotst")} AS nr_cotst
-FROM judged WHERE reason IS NULL"""
+FROM checked WHERE reason IS NULL"""
 
-QUARANTINE_BAD_LINES = f"""WITH {_JUDGED}
-SELECT file_id, line_no, reason, raw_line FROM judged WHERE reason IS NOT NULL"""
+QUARANTINE_BAD_LINES = f"""WITH {_CHECKED}
+SELECT file_id, line_no, reason, raw_line FROM checked WHERE reason IS NOT NULL"""
 
 SCAN_WITH_FILE_NAME = "SELECT * FROM daily_reports WHERE file_name GLOB 'inf_diario_fi_*.csv'"
 

@@ -90,7 +90,7 @@ def product_coverage(funds: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def products_without_active_fund(snapshot: DataFrame, products: DataFrame) -> DataFrame:
-    """The products to review, with the ``reason``: ``no_key``, an ``unknown`` key or an ``inactive`` fund."""
+    """The outdated products, with the ``reason``: ``no_key``, an ``unknown`` key or an ``inactive`` fund."""
     listed = with_product_key(snapshot).groupBy("co_prd").agg(F.count_if(is_active()).alias("active_rows"))
     reason = (
         F.when(F.col("co_prd").isNull(), "no_key")

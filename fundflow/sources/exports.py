@@ -44,7 +44,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_keys_and_dates(exported: DataFrame) -> DataFrame:
-    """Undo what a round trip through a spreadsheet does: put back the keys' zeros and parse ``dt_ref``."""
+    """Undo what a spreadsheet does to an export: put back the keys' zeros and parse ``dt_ref``."""
     return exported.withColumns({"co_prd": restore_key("co_prd"), "dt_ref": parse_date("dt_ref")})
 
 

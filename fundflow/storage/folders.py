@@ -45,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str | None:
-    """The first line of a file, or of one part of a folder of parts. None if there is no line."""
+    """The first non-blank line of a file, or of one part of a folder of parts. None if there is none."""
     system, location = _locate(spark, path)
     parts = system.listStatusIterator(location)
     while parts.hasNext():
@@ -54,7 +54,8 @@ def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str |
             continue
         text = java_class(spark, "java.io.InputStreamReader")(system.open(part.getPath()), encoding)
         try:
-            return java_class(spark, "java.io.BufferedReader")(text).readLine()
+            lines = iter(java_class(spark, "java.io.BufferedReader")(text).readLine, None)
+            return next((line for line in lines if line.strip()), None)
         finally:
             text.close()
     return None

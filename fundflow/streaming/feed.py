@@ -27,7 +27,8 @@ class Feed:
 
     def reader(self, schema: StructType) -> DataStreamReader:
         """A reader for the files of all arrivals."""
-        return self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        # By default Spark silently ignores a file that was written a week before the newest one it has seen.
+        return self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of Parquet arrivals, as a stream."""

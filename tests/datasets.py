@@ -68,6 +68,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
     # A capture without a single usable line is still a capture.
     tables["captured_reports"].append((10**12, _time(45), FILE_NAMES[2], *[None] * 7))
+    # Two reports from before the first file's month, and a product one keystroke from an unregistered fund.
+    tables["daily_reports"] += [(10**12 + n, FILE_NAMES[1], "9", f"2023-11-2{n}", *[1.0] * 4, 1) for n in (6, 7)]
+    newest = tables["fund_register"][-1][1:3]
+    tables["fund_register"].append((10**12, *newest, "77.777", "FUNDO SETE", ACTIVE_STATUS, None, None, None))
+    tables["product_registry"].append((10**12, "77787", "Sete, fundo"))
     tables["stored_facts"] += [*tables["stored_facts"][:10], (None,) * 9]
     for rows in tables.values():
         rng.shuffle(rows)

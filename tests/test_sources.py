@@ -35,7 +35,7 @@ def test_arrival_order_holds_across_files_and_splits(spark, configure, tmp_path)
 
 def test_files_with_different_headers_make_one_table(spark, tmp_path):
     files = {
-        "inf_diario_fi_1.csv": "CNPJ_FUNDO;VL_PATRIM_LIQ;RESG_DIA\nNA;100;NaN\n",
+        "inf_diario_fi_1.csv": "\nCNPJ_FUNDO;VL_PATRIM_LIQ;RESG_DIA\nNA;100;NaN\n",
         "inf_diario_fi_2 +%.csv": 'RESG_DIA;"VL_PATRIM_LIQ";CNPJ_FUNDO;Obs. 1;;FILE_NAME\r\n7;200;2;ação;x;y\r\n',
         "inf_diario_fi_3.csv": "",
     }

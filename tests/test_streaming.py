@@ -1,6 +1,8 @@
 """The streaming jobs under stops, replays and disorder."""
 
 import dataclasses
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,17 @@ def test_versions_are_forwarded_once_in_any_order(spark, awkward_data, output, r
     assert_matches_sql(StoredTable(spark, output).read(), awkward_data, streams_sql.STREAM_DISTINCT_REPORTS)
 
 
+def test_an_arrival_that_was_written_long_ago_is_not_ignored(spark, tmp_path):
+    landing, seen = tmp_path / "landing", []
+    feed = Feed(spark, str(landing), str(tmp_path / "checkpoint"))
+    for name, age_in_days in (("prompt", 0), ("delayed", 400)):
+        samples.write_files(landing, {f"{name}/file.txt": name})
+        os.utime(landing / name / "file.txt", (time.time() - age_in_days * 86_400,) * 2)
+        stream = feed.reader(StructType().add("value", "string")).text(feed.landing_path)
+        feed.for_each_batch(stream, lambda batch: seen.extend(row.value for row in batch.collect()))
+    assert seen == ["prompt", "delayed"]
+
+
 class TestRefresh:
     @pytest.fixture
     def refresh(self, spark, tmp_path):
