@@ -17,7 +17,7 @@ from fundflow.plans.scheduled import RunPaths, run_scheduled
 from fundflow.queries.catalog import find_queries
 from fundflow.session import build_session
 from fundflow.sources.deliveries import read_deliveries
-from fundflow.sources.downloads import DownloadFolder
+from fundflow.sources.downloads import REPORT_HEADER, DownloadFolder, header_layout
 from fundflow.sources.listings import read_saved_page
 from fundflow.storage.database import Database
 from fundflow.storage.sql_facts import SqlFactTable
@@ -40,7 +40,9 @@ _OPTION_HELP = {
     "files": "folder tree of delivered files",
     "folder_url": "URL of the publisher's folder, ending in a slash",
     "fund": "the fund's 14-digit key",
+    "header": "the header line that all files must have",
     "infer_dates": "recognise dates in other formats than year-month-day",
+    "landing": "folder into which each capture is moved as a folder capture=<time>",
     "manifest": "stored table of all files ever listed",
     "outbox": "stored table that receives the alerts",
     "page": "saved HTML page of the publisher's folder",
@@ -129,9 +131,11 @@ def scheduled(
     ).orderBy("step_no")
 
 
-def refresh(spark: SparkSession, landing: str, checkpoint: str, facts: str, poll_every: str = "") -> None:
+def refresh(
+    spark: SparkSession, landing: str, checkpoint: str, facts: str, header: str = REPORT_HEADER, poll_every: str = ""
+) -> None:
     """Apply the captures that are new in a landing area to the stored facts."""
-    refresh_facts(Feed(spark, landing, checkpoint, poll_every), facts)
+    refresh_facts(Feed(spark, landing, checkpoint, poll_every), facts, header_layout(header))
 
 
 def show(spark: SparkSession, table: str) -> DataFrame:

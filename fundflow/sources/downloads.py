@@ -32,6 +32,7 @@ REPORT_FILES = "inf_diario_fi_*.csv"
 REGISTER_FILES = "cadastro_fi_*.csv"
 
 SEPARATOR = ";"
+REPORT_HEADER = SEPARATOR.join(REPORT_FILE.names).upper()
 # Quotes are doubled as in RFC 4180, and no other character escapes anything.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 CSV_OPTIONS = {"sep": SEPARATOR, "header": True, **QUOTING}
@@ -70,6 +71,15 @@ def scan_schema(names: Sequence[str], declared: StructType | None = None) -> Str
     return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
+def header_layout(header: str, declared: StructType = REPORT_FILE) -> StructType:
+    """The schema of a file with that header line. Headings become distinct, lower-case column names."""
+    names: list[str] = []
+    for position, heading in enumerate(header.split(SEPARATOR), start=1):
+        name = re.sub(r"\W+", "_", heading).strip("_").lower() or "column"
+        names.append(f"{name}_{position}" if name in (*names, "column", "file_name") else name)
+    return scan_schema(names, declared)
+
+
 def published_fields(layout: StructType) -> list[Column]:
     """The layout's columns from the text of a published file, in which several tokens mean "no value"."""
 
@@ -101,8 +111,7 @@ class DownloadFolder:
 
     def add_empty_report_file(self, name: str) -> None:
         """Add a report file that has a header and no lines."""
-        header = SEPARATOR.join(REPORT_FILE.names).upper()
-        folders.create_file(self.spark, f"{self.path}/{name}", f"{header}\n".encode())
+        folders.create_file(self.spark, f"{self.path}/{name}", f"{REPORT_HEADER}\n".encode())
         self._entries[name] = name
 
     def read_reports(self, names: Collection[str] | None = None, encoding: str = LATIN_1) -> DataFrame:
@@ -129,7 +138,7 @@ class DownloadFolder:
         declared = StructType([*_ORIGIN, *schema])
         scans = [empty_frame(self.spark, declared)]
         for (header, is_landed), paths in layouts.items():
-            layout = scan_schema(_column_names(header), declared)
+            layout = header_layout(header, declared)
             reader = self.spark.read.options(encoding=encoding, **CSV_OPTIONS)
             if is_landed:
                 reader = reader.schema(layout.add(_ORIGIN["file_name"])).option("basePath", self.path)
@@ -147,12 +156,3 @@ def _scan_published(reader: DataFrameReader, paths: list[str], layout: StructTyp
         file_rank = F.array_position(F.lit(all_names), file_name)
         columns.append(arrival_number(file_rank, F.col("_metadata.file_block_start")).alias("seq"))
     return reader.schema(scan_schema(layout.names)).csv(paths).select(columns)
-
-
-def _column_names(header: str) -> list[str]:
-    """Lower-case, distinct column names for the headings of a header line."""
-    names: list[str] = []
-    for position, heading in enumerate(header.split(SEPARATOR), start=1):
-        name = re.sub(r"\W+", "_", heading).strip("_").lower() or "column"
-        names.append(f"{name}_{position}" if name in (*names, "column", "file_name") else name)
-    return names

@@ -37,6 +37,21 @@ def test_a_scheduled_run_from_a_saved_page(spark, downloads, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "log")), expected)
 
 
+@pytest.mark.parametrize(("command", "rows"), [("backfill", 12), ("upsert", 5), ("deliveries", 5), ("refresh", 5)])
+def test_each_load_fills_a_table_that_can_be_shown(spark, tmp_path, command, rows):
+    reports = {name: text for name, text in samples.DOWNLOADS.items() if name.startswith("inf_")}
+    files = samples.write_files(tmp_path / "landing" / "capture=1", reports)
+    inputs = {
+        "backfill": {"downloads": files, "quarantine": tmp_path / "quarantine"},
+        "upsert": {"downloads": files},
+        "deliveries": {"files": files, "quarantine": tmp_path / "quarantine"},
+        "refresh": {"landing": tmp_path / "landing", "checkpoint": tmp_path / "progress", "header": samples.HEADER},
+    }
+    run(command, facts=tmp_path / "facts", **inputs[command])
+    run("show", table=tmp_path / "facts", output=tmp_path / "shown")
+    assert spark.read.parquet(str(tmp_path / "shown")).count() == rows
+
+
 def test_export_then_lookup(downloads, tmp_path, capsys):
     run("export", downloads=downloads, export=tmp_path / "export")
     run("lookup", export=tmp_path / "export", fund=samples.TWO, reports=3)
