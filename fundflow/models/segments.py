@@ -17,6 +17,8 @@ FEATURES = ["redeeming_share", "mean_ratio", "log_assets"]
 _MOST_ITERATIONS = 100
 # Fitting stops once no centre moves by more than this many standard deviations.
 _SETTLED_DISTANCE = 0.005
+# The share of funds that may end up nearer to another segment's mean than to their own.
+_MOST_MISPLACED = 0.02
 _SEED = 7
 
 Centre = tuple[float, ...]
@@ -36,7 +38,7 @@ def segment_funds(stored: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = funds.withColumn("point", F.array(*scaled))
     k_means = KMeans(k=segments, maxIter=_MOST_ITERATIONS, tol=_SETTLED_DISTANCE, seed=_SEED)
     model = k_means.fit(points.select(array_to_vector("point").alias("features")))
-    centres = _fill_empty_segments(points, [tuple(map(float, centre)) for centre in model.clusterCenters()], segments)
+    centres = _settle(points, sorted(tuple(centre.tolist()) for centre in model.clusterCenters()), segments)
     return points.select(*funds.columns, _nearest(centres)["segment"].alias("segment"))
 
 
@@ -57,33 +59,34 @@ def _nearest(centres: Sequence[Centre]) -> Column:
 
     options = [
         F.struct(distance(centre).alias("distance"), F.lit(number).alias("segment"))
-        for number, centre in enumerate(sorted(centres))
+        for number, centre in enumerate(centres)
     ]
     return F.array_min(F.array(*options))
 
 
-def _fill_empty_segments(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
-    """MLlib may end with fewer centres than asked for, or with one that no fund is nearest to.
+def _settle(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
+    """Check MLlib's centres, and go on from them if it left a segment empty or stopped too early.
 
-    Then the fund farthest from its centre starts a segment, and the centres settle again.
+    For an empty segment, the fund farthest from its centre starts a new one.
     """
-    for attempt in range(_MOST_ITERATIONS):
-        found = (
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.segment")
-            .agg(
-                F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))).alias("mean"),
-                (F.min("point") < F.max("point")).alias("is_mixed"),
-                F.max(F.struct("nearest.distance", "point")).alias("farthest"),
-            )
-            .collect()
+    for _ in range(_MOST_ITERATIONS):
+        assigned = points.withColumn("nearest", _nearest(centres))
+        summaries = assigned.groupBy("nearest.segment").agg(
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))).alias("mean"),
+            (F.min("point") < F.max("point")).alias("is_mixed"),
+            F.max(F.struct("nearest.distance", "point")).alias("farthest"),
         )
-        means = sorted(tuple(segment.mean) for segment in found)
+        found = sorted(summaries.collect())
+        means = [tuple(segment.mean) for segment in found]
         outliers = [segment.farthest for segment in found if segment.is_mixed]
         if len(found) < segments and outliers:
-            centres = [*means, tuple(max(outliers).point)]
-        elif len(found) == len(centres) and (attempt == 0 or means == centres):
+            means.append(tuple(max(outliers).point))
+        elif len(found) == len(centres) and _misplaced_share(assigned, means) <= _MOST_MISPLACED:
             break
-        else:
-            centres = means
+        centres = means
     return centres
+
+
+def _misplaced_share(assigned: DataFrame, means: Sequence[Centre]) -> float:
+    is_misplaced = _nearest(means)["segment"] != F.col("nearest.segment")
+    return assigned.agg(F.avg(is_misplaced.cast("int"))).first()[0]

@@ -89,9 +89,17 @@ class TestSegments:
         data_dir = request.getfixturevalue(dataset)
         result = fund_segments(spark, data_dir)
         assert_matches_sql(result.drop("segment"), data_dir, PROFILES)
-        funds = to_pandas(result)
+        self.assert_settled(to_pandas(result), FEATURES)
+
+    def test_segments_settle_although_one_fund_dwarfs_the_differences_of_the_rest(self, spark):
+        rows = [(str(number), 1 + (number / 1000) ** 3 / 1000, 0.0) for number in range(1000)] + [("giant", 1e30, 0.0)]
+        funds = segment_funds(spark.createDataFrame(rows, "co_prd string, vl_patrim_liq double, pc_resg double"))
+        self.assert_settled(to_pandas(funds), ["log_assets"])
+
+    @staticmethod
+    def assert_settled(funds, features):
         assert set(funds.segment) == {0, 1, 2, 3}
-        points = funds[FEATURES] / funds[FEATURES].std()
+        points = funds[features] / funds[features].std()
         offsets = points.to_numpy()[:, None] - points.groupby(funds.segment).mean().to_numpy()
         assert (np.linalg.norm(offsets, axis=2).argmin(axis=1) == funds.segment).mean() >= 0.95
 
