@@ -2,6 +2,8 @@
 
 Both joins give each distinct value a few signatures, chosen so that any two similar values share one.
 An equi-join on signatures proposes pairs and the real measure then decides. Nothing is capped or sampled.
+
+Spark's size estimate ignores that a row has many signatures, so a hint keeps it from broadcasting them.
 """
 
 from fractions import Fraction
@@ -29,7 +31,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text
     hole, put on each character and between each two, and a signature has at most one text per character
     of the alphabet.
     """
-    proposed = _hole_signatures(left, left_text).join(_hole_signatures(right, right_text), "signature")
+    proposed = _hole_signatures(left, left_text).join(_hole_signatures(right, right_text).hint("merge"), "signature")
     return proposed.drop("signature").where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
 
 
@@ -58,7 +60,7 @@ def similar_word_sets(left: DataFrame, right: DataFrame, words: str, threshold:
 
     proposed = split_join(
         _prefix_signatures(left_sets, threshold, "left_id", is_left=True),
-        _prefix_signatures(right_sets, threshold, "right_id", is_left=False),
+        _prefix_signatures(right_sets, threshold, "right_id", is_left=False).hint("merge"),
         ["signature"],
     )
     pairs = proposed.drop("signature").distinct()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow.operators.joins import split_join
+from fundflow.operators.similarity import one_edit_pairs
 from fundflow.plans.rules import daily_facts
 from fundflow.queries import analytics, monitoring, sources, steps
 from fundflow.sources.tables import read_table
@@ -81,6 +82,11 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, how, h
     assert "skew=true" in plan_of(result)
 
 
+def test_signatures_are_never_broadcast(spark, small_data):
+    products = read_table(spark, small_data, "product_registry")
+    assert "Broadcast" not in plan_of(one_edit_pairs(products, products, "co_prd", "product_name"))
+
+
 def test_micro_batches_get_adaptive_execution(spark, small_data):
     holidays, plans = read_table(spark, small_data, "bank_holidays"), []
 
