@@ -8,16 +8,33 @@ from pyspark.sql import functions as F
 
 from fundflow.llm.decontamination import decontaminate
 from fundflow.llm.lexicon import sum_per_text
+from fundflow.llm.licenses import scan_licenses
+from fundflow.llm.main_text import extract_main_text, fit_block_model
 from fundflow.llm.near_duplicates import similarity_classes
+from fundflow.llm.neighbours import nearest_neighbours
 from fundflow.llm.packing import SEQUENCE_TOKENS, pack
 from fundflow.llm.ppm import fit_ppm, in_bits
+from fundflow.llm.text_classifier import TextClassifier
 from fundflow.llm.tokens import load_tokenizer, token_pieces
+from fundflow.llm.toxicity import fit_toxicity, score_toxicity
 from fundflow.llm.unigram import fit_unigram
+from fundflow.llm.url_filter import ALLOW, BLOCK, judge_urls
 from fundflow.session import concurrently
 from fundflow.storage import folders
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+TOXIC_SCORE = 0.5
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
+# Host, path and verdict.
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
 
 _BYTES_PER_CORE = 4 * 2**20
 
@@ -55,6 +72,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document grants or reserves, and the one whose wording it follows most closely."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "license",
+        "dice",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct("matches.license")), ",").alias("licenses"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is passages of test items, and of which."""
     documents, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -69,6 +97,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> TextClassifier:
+    """The network, trained on the dataset's labels for these documents outside the held-out fold."""
+    return fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~in_fold(0)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of the ``held_out`` ones played no part."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(documents, toxicity_model(spark, documents, data_dir)).select(
+        "doc_id",
+        in_fold(0).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "n_windows",
+        "peak_word",
+    )
+
+
 def document_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces of token ids that fit a sequence, each with a checksum of its ids."""
     pieces = token_pieces(documents, load_tokenizer(PACKING_TOKENIZER), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
@@ -81,6 +127,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.drop("ids"), order=["doc_id", "start", "ids_crc32"])
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.tvf.inline(listed).toDF("host", "path", "verdict")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the vectors with the largest inner product among all others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), vectors, NEIGHBOURS)
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents are at least 0.8 alike to it."""
     return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
