@@ -23,7 +23,7 @@ MOST_TEMPLATE_BYTES = 16 * 2**20
 
 # Spellings that count as the same word, and typographic marks that count as punctuation.
 _VARIANTS = {b"licence": b"license", b"licenced": b"licensed", b"sublicence": b"sublicense", b"https": b"http"}
-_TYPOGRAPHY = "[ ©‐-‧]"
+_TYPOGRAPHY = r"[ ©‐-‧]"
 
 
 class Match(NamedTuple):
@@ -83,6 +83,8 @@ class _Matcher:
         self.templates = sorted(((len(own), name, own) for (name, _), own in zip(named, sets) if own), key=lambda t: t[0])
         self.sizes = [size for size, _, _ in self.templates]
         self.known = set().union(*sets)
+        # Lines that repeat themselves add no bigrams, so the size bound is put on a run's words as well.
+        self.most_words = words.sizes().max(initial=0) / self.least_ratio
 
     def scan(self, texts: list[bytes]) -> list[list[Match]]:
         """The matches of each text, in the order of their lines."""
@@ -106,13 +108,17 @@ class _Matcher:
         run: set[int] = set()
         foreign = 0
         for last_line, (start, end) in enumerate(zip(bounds, bounds[1:]), first_line):
+            if start == end:
+                continue
+            if end - bounds[0] > self.most_words:
+                return
             added = set(bigrams[max(start - 1, bounds[0]) : end - 1].tolist()) - run
             run |= added
             foreign += len(added - self.known)
             # Bigrams of no template only ever lower the coefficient.
             if self.sizes[-1] < self.least_ratio * max(len(run), self.sizes[-1] + foreign):
                 return
-            if not added or len(run) - foreign < self.least_ratio * len(run):
+            if len(run) - foreign < self.least_ratio * len(run):
                 continue
             smallest = bisect.bisect_left(self.sizes, len(run) * self.least_ratio)
             for size, name, template in self.templates[smallest : bisect.bisect(self.sizes, len(run) / self.least_ratio)]:
@@ -126,8 +132,12 @@ def _bigrams(numbers: np.ndarray) -> np.ndarray:
 
 
 def _without_overlaps(candidates: list[tuple[int, Match]]) -> list[Match]:
+    def precedence(candidate: tuple[int, Match]) -> tuple:
+        explained, match = candidate
+        return -explained, match.first_line, match.license, -match.last_line
+
     kept, taken = [], set()
-    for _, match in sorted(candidates, key=lambda pair: (-pair[0], pair[1].first_line, pair[1].license)):
+    for _, match in sorted(candidates, key=precedence):
         lines = range(match.first_line, match.last_line + 1)
         if taken.isdisjoint(lines):
             kept.append(match)

@@ -56,7 +56,7 @@ def pack(
         )
     )
     # Hashing the narrow side spares the pieces, which may carry their tokens, a sort.
-    return pieces.join(places.hint("shuffle_hash"), row).select(*kept, "sequence_id", "offset")
+    return pieces.select(*kept, row).join(places.hint("shuffle_hash"), row).drop(row)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:

@@ -34,7 +34,7 @@ class SuffixAutomaton:
         the root. A lane runs on into the next for as long as it knows a longer match than was found there.
         """
         words = np.append(words, -1)
-        states, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        states, lengths = np.full(len(words), ROOT), np.full(len(words), -1)
         begins = np.roll(words, 1) < 0
         begins[::_LANE_WORDS] = True
         at = np.flatnonzero(begins & (words >= 0))
@@ -45,7 +45,7 @@ class SuffixAutomaton:
             states[at[longer]], lengths[at[longer]] = state[longer], length[longer]
             going = longer & (words[at + 1] >= 0)
             at, state, length = at[going] + 1, state[going], length[going]
-        return states[:-1], lengths[:-1]
+        return states[:-1], np.maximum(lengths[:-1], 0)
 
     def shorten(self, states: np.ndarray, length: int) -> np.ndarray:
         """The states of the last ``length`` words of matches that have at least so many."""
