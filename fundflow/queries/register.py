@@ -24,7 +24,7 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one alert per administrator with unregistered funds to an outbox; returns the outbox."""
     missing = products.funds_without_product(active_funds(spark, data_dir), _registry(spark, data_dir))
     outbox = StoredTable(spark, scratch_folder(spark, "outbox"))
-    return outbox.append(products.alert_messages(missing)).read().drop("part_no")
+    return outbox.append(products.alert_messages(missing)).read()
 
 
 def stale_products(spark: SparkSession, data_dir: str) -> DataFrame:

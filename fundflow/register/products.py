@@ -13,6 +13,7 @@ from fundflow.functions.keys import fund_key
 from fundflow.functions.text import alert_subject
 from fundflow.operators.dedup import rows_seen_once
 from fundflow.operators.joins import split_join
+from fundflow.operators.rows import union_by_name
 from fundflow.register.snapshots import is_active
 
 # Three digits of a fund key make a thousand chunks.
@@ -51,27 +52,36 @@ def funds_without_product(
     return split_join(keyed, product_keys(products), ["co_prd"], "left_anti", nulls_match=True)
 
 
-def alert_messages(unregistered: DataFrame, parts: int = 1) -> DataFrame:
-    """One alert per administrator: ``fund_count``, ``subject``, and a ``body`` with a sorted line per fund.
+def alert_rows(unregistered: DataFrame, run_id: str) -> DataFrame:
+    """One alert per register file and administrator, in a shape that holds at any size.
+
+    The row of ``kind`` ``alert`` has the ``fund_count`` and the ``subject``. Each ``fund`` row with the same
+    ``alert_id`` has one key and name.
+    """
+    alert_id = F.concat_ws("/", F.lit(run_id), "file_name", "admin").alias("alert_id")
+    funds = unregistered.select(alert_id, "admin", "co_prd", "denom_social")
+    alerts = funds.groupBy("alert_id", "admin").agg(
+        F.lit("alert").alias("kind"), F.count("*").alias("fund_count"), alert_subject(F.count("*")).alias("subject")
+    )
+    return union_by_name([alerts, funds.withColumn("kind", F.lit("fund"))])
+
+
+def alert_messages(unregistered: DataFrame) -> DataFrame:
+    """One digest per administrator: ``fund_count``, ``subject``, and a ``body`` with a sorted line per fund.
 
     Lines are sorted in chunks by their first characters, so a large administrator's work is spread and the
-    last step only joins the chunks. A body is still one text: for a list too long for that, ``parts`` deals
-    the lines into that many messages, told apart by ``part_no``.
+    last step only joins the chunks. A body is still one text; :func:`alert_rows` has no such limit.
     """
     line = F.concat_ws(" ", F.coalesce("co_prd", F.lit("")), F.coalesce("denom_social", F.lit("")))
-    part_no = (F.pmod(F.xxhash64("seq"), F.lit(parts)) + 1).cast("int")
-    chunks = unregistered.groupBy("admin", part_no.alias("part_no"), line.substr(1, _CHUNK_PREFIX).alias("prefix")).agg(
+    chunks = unregistered.groupBy("admin", line.substr(1, _CHUNK_PREFIX).alias("prefix")).agg(
         F.count("*").alias("lines"), F.array_join(F.sort_array(F.collect_list(line)), "\n").alias("text")
     )
     in_order = F.sort_array(F.collect_list(F.struct("prefix", "text")))
-    messages = chunks.groupBy("admin", "part_no").agg(
-        F.sum("lines").alias("fund_count"), F.array_join(in_order["text"], "\n").alias("body")
+    return chunks.groupBy("admin").agg(
+        F.sum("lines").alias("fund_count"),
+        alert_subject(F.sum("lines")).alias("subject"),
+        F.array_join(in_order["text"], "\n").alias("body"),
     )
-    if parts > 1:
-        totals = unregistered.groupBy("admin").agg(F.count("*").alias("fund_count"))
-        messages = split_join(messages.drop("fund_count"), totals, ["admin"], nulls_match=True)
-    subject = alert_subject(F.col("fund_count"))
-    return messages.select("admin", "part_no", "fund_count", subject.alias("subject"), "body")
 
 
 def product_coverage(funds: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.dedup import symmetric_difference
 from fundflow.plans.reconcile import run_reconciliation
-from fundflow.register.products import alert_messages, funds_without_product, pair_with_products
-from fundflow.register.snapshots import is_active, is_administered_by
+from fundflow.register.products import funds_without_product, pair_with_products
+from fundflow.register.snapshots import ACTIVE_STATUS, is_active, is_administered_by
 from fundflow.sources.downloads import DownloadFolder
 from fundflow.storage.table import StoredTable
 from tests import samples
@@ -47,8 +47,12 @@ def test_funds_without_product_are_what_tells_the_left_from_the_inner_join(spark
 def test_a_missing_fund_gives_one_alert(spark, snapshot, tmp_path):
     result = run_reconciliation(snapshot, samples.products(spark), "ADMIN A", str(tmp_path / "outbox"))
     assert (result.rows_read, result.rows_active, result.rows_administered, result.rows_reported) == (7, 6, 5, 1)
-    alert = ("ADMIN A", 1, 1, "1 fundo(s) não cadastrado(s) na rotina diária", f"{samples.TWO} FUNDO AÇÕES")
-    assert_rows(StoredTable(spark, str(tmp_path / "outbox")).read().drop("created_at"), [alert])
+    outbox = StoredTable(spark, str(tmp_path / "outbox")).read()
+    expected = [
+        ("alert", "ADMIN A", 1, "1 fundo(s) não cadastrado(s) na rotina diária", None, None),
+        ("fund", "ADMIN A", None, None, samples.TWO, "FUNDO AÇÕES"),
+    ]
+    assert_rows(outbox.select("kind", "admin", "fund_count", "subject", "co_prd", "denom_social"), expected)
 
 
 def test_nothing_missing_gives_no_alert(spark, snapshot, tmp_path):
@@ -56,9 +60,10 @@ def test_nothing_missing_gives_no_alert(spark, snapshot, tmp_path):
     assert result.funds.collect() == [] and not (tmp_path / "outbox").exists()
 
 
-def test_an_alert_in_parts_has_every_line_once_and_the_full_count(spark):
-    missing = spark.range(100).selectExpr("id AS seq", "'A' AS admin", "string(id) AS co_prd", "'F' AS denom_social")
-    messages = alert_messages(missing, parts=3).collect()
-    assert sorted((message.part_no, message.fund_count) for message in messages) == [(1, 100), (2, 100), (3, 100)]
-    lines = [line for message in messages for line in message.body.split("\n")]
-    assert sorted(lines) == sorted(f"{number} F" for number in range(100))
+def test_any_number_of_funds_gives_one_alert_with_every_key(spark, tmp_path):
+    register = spark.range(100_001).selectExpr("id AS seq", "string(id) AS cnpj_fundo", "'F' AS denom_social")
+    register = register.withColumns({"file_name": F.lit("r.csv"), "admin": F.lit("A"), "sit": F.lit(ACTIVE_STATUS)})
+    run_reconciliation(register, samples.products(spark), "A", str(tmp_path))
+    alerts = StoredTable(spark, str(tmp_path)).read().groupBy("alert_id")
+    figures = alerts.agg(F.count("subject"), F.max("fund_count"), F.count_distinct("co_prd")).drop("alert_id")
+    assert_rows(figures, [(1, 100_001, 100_001)])
