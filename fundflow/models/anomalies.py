@@ -1,8 +1,9 @@
 """Scores for how likely a report's amounts are in error, learnt without labels.
 
 Each amount gives a signal. Net assets, share price and holders are compared with the fund's neighbouring
-reports, and the day's flows with its net assets. What is normal for a signal is learnt from its quantiles
-over all reports, which the errors themselves hardly move. A report scores by its most unusual signal.
+reports. The day's flows are compared with its net assets, and with what is missing from its balance. What is
+normal for a signal is learnt from its quantiles over all reports, which the errors themselves hardly move. A
+report scores by its most unusual signal.
 """
 
 import logging
@@ -12,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.plans.panel import fund_timeline
+from fundflow.plans.panel import expected_assets, fund_timeline
 from fundflow.schemas import REPORT_KEY
 from fundflow.storage.scratch import materialize
 
@@ -21,12 +22,16 @@ log = logging.getLogger(__name__)
 # Each level, with what is added to it before comparing: a tiny fund's second holder is not a doubling.
 LEVELS = {"vl_patrim_liq": 0.0, "vl_quota": 0.0, "nr_cotst": 50.0}
 FLOWS = ["resg_dia", "captc_dia"]
+# Each signal, with the amount that it blames.
+SIGNALS = {name: name for name in (*LEVELS, *FLOWS)} | {f"{name}_unbooked": name for name in FLOWS}
 SUSPECT_SCORE = 0.9
 
 _NEIGHBOURS = (-2, -1, 1, 2)
 _HIGH_QUANTILE = 0.98
 # A signal that hardly ever moves is still allowed this much, so that rounding is not taken for an error.
 _LEAST_SPREAD = 0.01
+# The share of net assets by which rounded share prices can leave the balance open.
+_ROUNDING = 1e-4
 
 
 class Normal(NamedTuple):
@@ -49,10 +54,11 @@ def score_reports(reports: DataFrame, suspect_score: float = SUSPECT_SCORE) -> D
 
 
 def report_signals(reports: DataFrame) -> DataFrame:
-    """The signal of each amount, under the amount's name, and the name of the first ``impossible`` amount."""
+    """The signals of each report, and the name of its first ``impossible`` amount."""
     possible = {"vl_patrim_liq": F.col("vl_patrim_liq") > 0, "vl_quota": F.col("vl_quota") > 0}
     possible |= {name: F.col(name) >= 0 for name in (*FLOWS, "nr_cotst")}
     impossible = F.coalesce(*(F.when(~holds, name) for name, holds in possible.items()))
+    surplus = F.col("vl_patrim_liq") - expected_assets()
     logged = reports.select(
         *REPORT_KEY,
         "seq",
@@ -60,10 +66,18 @@ def report_signals(reports: DataFrame) -> DataFrame:
         sum(F.col(name).isNull().cast("int") for name in possible).alias("missing_amounts"),
         *(F.log(F.col(name) + cushion).alias(name) for name, cushion in LEVELS.items()),
         *(F.log1p(F.try_divide(name, "vl_patrim_liq")).alias(name) for name in FLOWS),
+        _unbooked("resg_dia", surplus).alias("resg_dia_unbooked"),
+        _unbooked("captc_dia", -surplus).alias("captc_dia_unbooked"),
     )
     return logged.withColumns({name: _distance_from_neighbours(name) for name in LEVELS})
 
 
+def _unbooked(flow: str, imbalance: Column) -> Column:
+    """Near 1 if the balance would close without the flow. An imbalance of another size or sign is not its fault."""
+    larger = F.greatest(imbalance, F.col(flow)) + _ROUNDING * F.abs("vl_patrim_liq")
+    return F.when((imbalance > 0) & (F.col(flow) > 0), F.least(imbalance, F.col(flow)) / larger).otherwise(0.0)
+
+
 def _distance_from_neighbours(level: str) -> Column:
     # The lower median of the distances: a wrong neighbour, or a lasting change, does not blame this report.
     distances = [F.abs(F.col(level) - F.lead(level, step).over(fund_timeline())) for step in _NEIGHBOURS]
@@ -73,11 +87,10 @@ def _distance_from_neighbours(level: str) -> Column:
 
 def learn_normals(signals: DataFrame) -> dict[str, Normal]:
     """What is normal for each signal that has values."""
-    names = [*LEVELS, *FLOWS]
-    quantiles = signals.agg(*(F.percentile_approx(name, [0.5, _HIGH_QUANTILE], 1000) for name in names)).first()
+    quantiles = signals.agg(*(F.percentile_approx(name, [0.5, _HIGH_QUANTILE], 1000) for name in SIGNALS)).first()
     return {
         name: Normal(found[0], max(found[1] - found[0], _LEAST_SPREAD))
-        for name, found in zip(names, quantiles)
+        for name, found in zip(SIGNALS, quantiles)
         if found
     }
 
@@ -88,9 +101,8 @@ def score_signals(signals: DataFrame, normals: Mapping[str, Normal], suspect_sco
         name: F.greatest((F.col(name) - normal.median) / normal.spread, F.lit(0.0)) for name, normal in normals.items()
     }
     worst = F.col("excess")
-    main_amount = F.coalesce(
-        "impossible", *(F.when((worst > 0) & (excess == worst), name) for name, excess in excesses.items())
-    )
+    blamed = [F.when((worst > 0) & (excess == worst), SIGNALS[name]) for name, excess in excesses.items()]
+    main_amount = F.coalesce("impossible", *blamed)
     score = F.when(F.col("impossible").isNotNull(), 1.0).otherwise(worst / (worst + 1))
     return signals.withColumn("excess", F.array_max(F.array(F.lit(0.0), *excesses.values()))).select(
         *REPORT_KEY,

@@ -24,8 +24,6 @@ from fundflow.storage.scratch import materialize_measuring
 log = logging.getLogger(__name__)
 
 FEATURES = ["level_to_date", "level_last_month", "typical_day", "redeeming_share"]
-# With fewer examples than this, a fund's own mean to date is a better guess than a fitted model.
-LEAST_EXAMPLES = 30
 # The ridge penalty, in standard deviations of the label. The features say much the same, and without a
 # firm penalty a few outliers give them large weights of opposite sign.
 _SHRINKAGE = 0.5
@@ -49,9 +47,11 @@ def forecast_month(reports: DataFrame, target_month: int) -> Forecast:
     )
     examples, latest = months.where(is_example), months.where(~is_example)
 
-    level = F.col("level_to_date")
-    if example_count >= LEAST_EXAMPLES and label_sd:
+    if label_sd:
         level = fit_linear_score(LinearRegression(regParam=_SHRINKAGE * label_sd), examples, FEATURES, label)
+    else:
+        log.warning("no model fits %d examples of one outcome; forecasting each fund's mean to date", example_count)
+        level = F.col("level_to_date")
     forecast = F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0)) ** 2
     funds = latest.select("co_prd", forecast.alias("forecast"), F.col("next_mean").alias("actual"))
 

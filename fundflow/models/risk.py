@@ -54,7 +54,7 @@ def score_heavy_redemptions(
         risk = F.lit((past_heavy + 1) / (past_heavy + past_light + 2))
     scored = examples.where(~is_past).withColumns({"risk": risk, "label": label})
 
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
     area = evaluator.evaluate(scored) if later_heavy and later_light else None
     log.info("heavy redemptions from %s on: area under the ROC curve %s", split_date, area)
     return RiskScores(scored.select(*REPORT_KEY, "heavy", "risk"), area)

@@ -82,9 +82,9 @@ def _settle(points: DataFrame, centres: list[Centre], segments: int) -> list[Cen
         if len(found) < segments and outliers:
             means.append(tuple(max(outliers).point))
         elif len(found) == len(centres) and _misplaced_share(assigned, means) <= _MOST_MISPLACED:
-            break
+            return centres
         centres = means
-    return centres
+    raise RuntimeError(f"{segments} segments did not settle in {_MOST_ITERATIONS} further passes")
 
 
 def _misplaced_share(assigned: DataFrame, means: Sequence[Centre]) -> float:

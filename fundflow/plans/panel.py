@@ -5,7 +5,7 @@ Deduplication comes before any window, so a fund's window holds at most one row
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundflow.functions.numbers import divide
@@ -38,6 +38,12 @@ def with_ratio(reports: DataFrame, *, infinite: bool = False) -> DataFrame:
     return reports.withColumn("previous_assets", previous).withColumn("pc_resg", ratio)
 
 
+def expected_assets() -> Column:
+    """The previous report's net assets at this report's share price, plus the day's net flow."""
+    assets, price = (F.lag(name).over(fund_timeline()) for name in ("vl_patrim_liq", "vl_quota"))
+    return F.try_divide(assets * F.col("vl_quota"), price) + F.col("captc_dia") - F.col("resg_dia")
+
+
 def weighable(reports: DataFrame) -> DataFrame:
     """The reports, with their ratio, that can enter an asset-weighted ratio: those with a positive base."""
     return with_ratio(reports).where(F.col("resg_dia").isNotNull() & (F.col("previous_assets") > 0))

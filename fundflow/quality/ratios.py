@@ -7,7 +7,7 @@ from fundflow.functions.numbers import divide, is_finite
 from fundflow.operators.dedup import drop_repeated, keep_last
 from fundflow.operators.joins import as_of_join
 from fundflow.operators.rows import drop_missing
-from fundflow.plans.panel import complete_lines, fund_timeline
+from fundflow.plans.panel import complete_lines, expected_assets, fund_timeline
 from fundflow.schemas import REPORT_KEY
 
 RATIO_TOLERANCE = 1e-9
@@ -60,9 +60,9 @@ def unexplained_assets(reports: DataFrame, tolerance: float = BREAK_TOLERANCE) -
     """
     previous = {"previous_date": "dt_ref", "previous_assets": "vl_patrim_liq", "previous_price": "vl_quota"}
     paired = reports.withColumns({name: F.lag(column).over(fund_timeline()) for name, column in previous.items()})
+    paired = paired.withColumn("expected_assets", expected_assets())
     assets, price = F.col("previous_assets"), F.col("previous_price")
-    expected = F.try_divide(assets * F.col("vl_quota"), price) + F.col("captc_dia") - F.col("resg_dia")
-    is_off = F.abs(F.col("vl_patrim_liq") - expected) > tolerance * assets
+    is_off = F.abs(F.col("vl_patrim_liq") - F.col("expected_assets")) > tolerance * assets
     return paired.where((assets > 0) & (price > 0) & is_off).select(
-        *REPORT_KEY, "previous_date", "vl_patrim_liq", expected.alias("expected_assets")
+        *REPORT_KEY, "previous_date", "vl_patrim_liq", "expected_assets"
     )

@@ -1,5 +1,7 @@
 """The models on data that they were not trained on, and on data too poor to train on."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -56,6 +58,17 @@ class TestForecast:
         altered = forecast_month(with_other_redemptions(reports, "2024-02-01"), 202402)
         assert_rows(altered.funds.drop("actual"), forecast_month(reports, 202402).funds.drop("actual").collect())
 
+    def test_it_fits_on_few_examples_and_says_when_it_cannot(self, spark, caplog):
+        def forecasts(months):
+            # Each fund redeems in February four times its share of January.
+            rows = [(str(n), date(2024, 1, 1), 1.0, 0.0) for n in range(1, 14)]
+            rows += [(str(n), date(2024, month, 2), 1.0, n * 4**month / 10**4) for n in range(1, 14) for month in months]
+            reports = spark.createDataFrame(rows, "co_prd string, dt_ref date, vl_patrim_liq double, resg_dia double")
+            return dict(forecast_month(reports, 202403).funds.drop("actual").collect())
+
+        assert forecasts([1, 2])["13"] > 13 * 16 / 10**4 and "no model" not in caplog.text
+        assert forecasts([2])["13"] == pytest.approx(13 * 16 / 10**4) and "no model" in caplog.text
+
     def test_it_copes_with_too_few_examples(self, spark, awkward_data):
         funds = forecast_month(report_panel(spark, awkward_data), 202403).funds
         assert_matches_sql(funds.where("forecast BETWEEN 0 AND 1").drop("forecast"), awkward_data, ACTUAL_MEANS)
@@ -68,7 +81,7 @@ class TestRisk:
         scored = to_pandas(result.reports)
         heavy = scored.heavy.sum()
         area = (scored.risk.rank()[scored.heavy].mean() - (heavy + 1) / 2) / (len(scored) - heavy)
-        assert result.area_under_curve == pytest.approx(area, abs=0.005)
+        assert result.area_under_curve == pytest.approx(area, abs=1e-9)
         assert area >= 0.7
 
     def test_a_report_does_not_inform_its_own_score(self, reports):
@@ -96,6 +109,12 @@ class TestSegments:
         funds = segment_funds(spark.createDataFrame(rows, "co_prd string, vl_patrim_liq double, pc_resg double"))
         self.assert_settled(to_pandas(funds), ["log_assets"])
 
+    def test_unsettled_segments_are_never_returned(self, spark, small_data, monkeypatch):
+        monkeypatch.setattr("fundflow.models.segments._MOST_ITERATIONS", 1)
+        monkeypatch.setattr("fundflow.models.segments._MOST_MISPLACED", -1)
+        with pytest.raises(RuntimeError, match="did not settle"):
+            fund_segments(spark, small_data)
+
     @staticmethod
     def assert_settled(funds, features):
         assert set(funds.segment) == {0, 1, 2, 3}
@@ -112,6 +131,14 @@ class TestSegments:
 
 
 class TestAnomalies:
+    @pytest.mark.parametrize("flow", ["resg_dia", "captc_dia"])
+    def test_a_flow_that_is_a_hundred_times_too_large_breaks_the_balance(self, reports, flow):
+        marked = reports.withColumn("planted", ((F.pmod(F.xxhash64("seq"), F.lit(100)) == 0) & (F.col(flow) > 0)))
+        altered = marked.withColumn(flow, F.col(flow) * F.when(F.col("planted"), 100).otherwise(1))
+        scores = to_pandas(score_reports(altered).join(marked.select("seq", "planted").fillna(False), "seq"))
+        assert (scores.suspect & (scores.main_amount == flow))[scores.planted].mean() > 0.9
+        assert scores.suspect[~scores.planted].mean() < 0.03
+
     @pytest.mark.parametrize(("amount", "factor"), [("vl_patrim_liq", 100), ("vl_quota", 0.1), ("nr_cotst", 1000)])
     def test_planted_errors_stand_out_in_a_later_batch(self, reports, amount, factor):
         planted = F.pmod(F.xxhash64("seq"), F.lit(100)) == 0
