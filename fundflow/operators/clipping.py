@@ -11,6 +11,9 @@ from fundflow.storage.scratch import materialize, materialize_measuring
 
 MOST_VALUES_IN_ONE_ROW = 200_000
 
+# Far more than the relative error of a sum of doubles, in whatever order it is taken.
+_ROUNDING = 1e-10
+
 
 def clip_high_outliers(
     rows: DataFrame, key: str, value: str, deviations: float, most_in_one_row: int = MOST_VALUES_IN_ONE_ROW
@@ -22,6 +25,7 @@ def clip_high_outliers(
 
     Groups are counted first. One of at most ``most_in_one_row`` values is gathered into an array and runs
     all its passes in place. A larger one is never gathered: each of its passes is a distributed aggregate.
+    Both ways decide by one rule, under which a value that lies on the limit stays however the limit was rounded.
     """
     if deviations < 0:
         raise ValueError("deviations must not be negative")
@@ -38,6 +42,10 @@ def clip_high_outliers(
     )
 
 
+def _exceeds(value: Column, limit: Column) -> Column:
+    return F.coalesce(value - limit > _ROUNDING * F.abs(value), F.lit(False))
+
+
 def _clip_in_place(values: DataFrame, key: str, deviations: float) -> DataFrame:
     # What remains of a group is always a prefix of its sorted values, so the state is that prefix's length.
     def describe(kept: Column, passes: Column) -> Column:
@@ -56,8 +64,8 @@ def _clip_in_place(values: DataFrame, key: str, deviations: float) -> DataFrame:
         )
 
     def one_pass(state: Column, _: Column) -> Column:
-        has_outlier = F.get("values", state["kept_count"] - 1) > state["upper_limit"]
-        below = F.array(F.size(F.filter("values", lambda x: x <= state["upper_limit"])))
+        has_outlier = _exceeds(F.get("values", state["kept_count"] - 1), state["upper_limit"])
+        below = F.array(F.size(F.filter("values", lambda x: ~_exceeds(x, state["upper_limit"]))))
         clipped = F.transform(below, lambda kept: describe(kept, state["passes"] + 1))[0]
         return F.when(has_outlier, clipped).otherwise(state)
 
@@ -73,7 +81,7 @@ def _clip_by_passes(values: DataFrame, groups: DataFrame, key: str, deviations:
     unsettled = groups.withColumn("upper_limit", F.lit(math.inf))
     settled: list[DataFrame] = []
     while True:
-        remaining = split_join(values, unsettled, [key]).where(F.col("value") <= F.col("upper_limit"))
+        remaining = split_join(values, unsettled, [key]).where(~_exceeds(F.col("value"), F.col("upper_limit")))
         mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
         limit = mean + deviations * F.stddev_samp("value")
         described = remaining.groupBy(key, "value_count").agg(
@@ -81,7 +89,7 @@ def _clip_by_passes(values: DataFrame, groups: DataFrame, key: str, deviations:
             F.lit(len(settled)).alias("passes"),
             mean.alias("kept_mean"),
             limit.alias("upper_limit"),
-            F.coalesce(F.max("value") > limit, F.lit(False)).alias("has_outlier"),
+            _exceeds(F.max("value"), limit).alias("has_outlier"),
         )
         described, (outliers_remain,) = materialize_measuring(described, "clipping", F.bool_or("has_outlier"))
         settled.append(described.where(~F.col("has_outlier")).drop("has_outlier"))

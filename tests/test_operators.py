@@ -211,3 +211,10 @@ def test_clipping_is_the_same_in_place_and_by_passes(spark, rng, most_in_one_row
     frame = spark.createDataFrame([(key, x) for key, xs in groups.items() for x in xs], "key string, x double")
     expected = [(key, len(values), *clipped(values)) for key, values in groups.items()]
     assert_rows(clip_high_outliers(frame, "key", "x", 3, most_in_one_row), expected)
+
+
+@pytest.mark.parametrize("most_in_one_row", [0, 1000])
+def test_a_value_exactly_on_the_limit_stays_whatever_the_size_of_its_group(spark, most_in_one_row):
+    rows = [(scale, value * scale / 1000) for scale in range(1, 41) for value in [1, 7] + [4] * 17]
+    clipped = clip_high_outliers(spark.createDataFrame(rows, "key int, x double"), "key", "x", 3, most_in_one_row)
+    assert_rows(clipped.select("kept_count", "passes").distinct(), [(19, 0)])
