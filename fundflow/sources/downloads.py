@@ -42,6 +42,10 @@ _LANDED_PREFIX = "file_name="
 _ORIGIN = StructType().add("seq", "long").add("file_name", "string")
 # A derived arrival number keeps this many bits for the position within a file: enough for 8 TB.
 _POSITION_BITS = 43
+# Spark puts a line here if it has more or fewer fields than the schema.
+_UNEVEN_LINE = "_uneven_line"
+_QUOTED_FIELD = rf'(?<![^{SEPARATOR}])"(?:[^"]++|"")*+"'
+TEXT_OPTIONS = {**CSV_OPTIONS, "columnNameOfCorruptRecord": _UNEVEN_LINE}
 
 
 def land_files(lines: DataFrame, folder: str, encoding: str = LATIN_1, under: Sequence[str] = ()) -> None:
@@ -80,12 +84,33 @@ def header_layout(header: str, declared: StructType = REPORT_FILE) -> StructType
     return scan_schema(names, declared)
 
 
-def published_fields(layout: StructType) -> list[Column]:
-    """The layout's columns from the text of a published file, in which several tokens mean "no value"."""
+def text_schema(layout: StructType) -> StructType:
+    """The schema by which to scan a file as text, under ``TEXT_OPTIONS``, for :func:`refuse_surplus_fields`."""
+    return scan_schema([*layout.names, _UNEVEN_LINE])
+
+
+def refuse_surplus_fields(texts: DataFrame, layout: StructType) -> DataFrame:
+    """Fail on a line with more fields than its header, whose values may have moved into the wrong columns.
+
+    A line with fewer fields is fine. Being a filter, the check stays whichever columns are read later.
+    """
+    unquoted = F.regexp_replace(_UNEVEN_LINE, _QUOTED_FIELD, "")
+    has_surplus = F.regexp_count(unquoted, F.lit(SEPARATOR)) >= len(layout)
+    # Spark counts a line's fields only if it is asked for all of them, as the complaint does.
+    complaint = F.concat(F.lit("a line has more fields than its header: "), F.concat_ws(SEPARATOR, *layout.names))
+    return texts.where(F.when(has_surplus, F.raise_error(complaint)).otherwise(True))
+
+
+def published_fields(layout: StructType, *, keep_text: bool = False) -> list[Column]:
+    """The layout's columns from the text of a published file. A number that cannot be read fails the job.
+
+    Several tokens mean "no value". With ``keep_text`` they do so only where a number is due.
+    """
 
     def value(field: StructField) -> Column:
-        is_number = isinstance(field.dataType, NumericType)
-        return parse_number_strict(field.name, field.dataType) if is_number else null_if_missing(field.name)
+        if isinstance(field.dataType, NumericType):
+            return parse_number_strict(field.name, field.dataType)
+        return F.col(field.name) if keep_text else null_if_missing(field.name)
 
     return [value(field).alias(field.name) for field in layout]
 
@@ -139,7 +164,7 @@ class DownloadFolder:
         scans = [empty_frame(self.spark, declared)]
         for (header, is_landed), paths in layouts.items():
             layout = header_layout(header, declared)
-            reader = self.spark.read.options(encoding=encoding, **CSV_OPTIONS)
+            reader = self.spark.read.options(encoding=encoding, **TEXT_OPTIONS)
             if is_landed:
                 reader = reader.schema(layout.add(_ORIGIN["file_name"])).option("basePath", self.path)
                 scans.append(reader.csv(paths, mode="FAILFAST"))
@@ -155,4 +180,4 @@ def _scan_published(reader: DataFrameReader, paths: list[str], layout: StructTyp
     if "seq" not in layout.names:
         file_rank = F.array_position(F.lit(all_names), file_name)
         columns.append(arrival_number(file_rank, F.col("_metadata.file_block_start")).alias("seq"))
-    return reader.schema(scan_schema(layout.names)).csv(paths).select(columns)
+    return refuse_surplus_fields(reader.schema(text_schema(layout)).csv(paths), layout).select(columns)

@@ -4,13 +4,19 @@ An arrival is a folder that appears in the landing area whole: it is written els
 A micro-batch takes all arrivals that are new, so an arrival is never split between two of them.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from fundflow.storage.table import StoredTable
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -46,3 +52,13 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def note_passed_over(table: StoredTable, rows: DataFrame, arrival: str, newest_applied: str) -> None:
+    """List the arrivals that came too late for a table in the stored table ``<table>/passed_over``."""
+    if rows.isEmpty():
+        return
+    arrivals = rows.groupBy(F.col(arrival).cast("string").alias("arrival")).agg(F.count("*").alias("row_count"))
+    noted = arrivals.withColumns({"newest_applied": F.lit(newest_applied), "noted_at": F.current_timestamp()})
+    passed_over = StoredTable(table.spark, f"{table.path}/passed_over").append(noted)
+    log.warning("arrivals up to %s are passed over; see %s", newest_applied, passed_over.path)

@@ -6,16 +6,24 @@ A capture is a folder ``capture=<name>`` of Latin-1 monthly files. Names must so
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundflow.functions.urls import file_month
 from fundflow.plans.rules import CountedBatch
 from fundflow.schemas import REPORT_FILE
-from fundflow.sources.downloads import CSV_OPTIONS, LATIN_1, arrival_number, published_fields, scan_schema
+from fundflow.sources.downloads import (
+    LATIN_1,
+    REPORT_FILES,
+    TEXT_OPTIONS,
+    arrival_number,
+    published_fields,
+    refuse_surplus_fields,
+    text_schema,
+)
 from fundflow.storage.facts import FactTable
-from fundflow.streaming.feed import Feed
+from fundflow.streaming.feed import Feed, note_passed_over
 
 log = logging.getLogger(__name__)
 
@@ -24,30 +32,31 @@ _CAPTURE_MARK = "/capture="
 
 
 def refresh_facts(feed: Feed, facts_path: str, layout: StructType = REPORT_FILE) -> None:
-    """Apply each new capture to the fact table, whole and oldest first.
+    """Apply the report files of each new capture to the fact table, whole and oldest first.
 
-    ``layout`` declares the files' columns, and a file with another header fails the job. Without a ``seq``
-    among them, lines count in the order of their file's month and their place in it.
+    ``layout`` declares the files' columns. A file with another header, a line with surplus fields or an
+    unreadable number fails the job. Without a ``seq`` among the columns, lines count in the order of their
+    file's month and their place in it.
 
     The table notes its last capture in the same step in which it changes. A capture that is not newer, be
-    it replayed or late, is passed over, because it would replace newer figures by older ones.
+    it replayed or late, would replace newer figures by older ones. It is only listed in ``<facts>/passed_over``.
     """
-    if "seq" in layout.names:
-        feed.for_each_batch(_read_captures(feed, layout), lambda lines: _load_captures(lines, facts_path))
-        return
-
-    # Lines can be numbered only within a micro-batch, which no longer has the file metadata.
-    month = F.coalesce(file_month("_metadata.file_name"), F.lit(0))
-    texts = _read_captures(feed, scan_schema(layout.names)).withColumns(
-        {"month": month, "split_start": F.col("_metadata.file_block_start")}
+    numbered = "seq" in layout.names
+    # Files that were landed from a table are folders of parts, and carry their lines' numbers.
+    file_names = f"{{{REPORT_FILES},part-*.csv}}" if numbered else REPORT_FILES
+    reader = feed.reader(text_schema(layout)).options(encoding=LATIN_1, enforceSchema=False, **TEXT_OPTIONS)
+    origin = {"capture": _capture_name(F.col("_metadata.file_path"))}
+    columns = ["capture", *published_fields(layout, keep_text=numbered)]
+    if not numbered:
+        # Lines can be numbered only within a micro-batch, which no longer has the file metadata.
+        origin["month"] = F.coalesce(file_month("_metadata.file_name"), F.lit(0))
+        origin["split_start"] = F.col("_metadata.file_block_start")
+        columns.append(arrival_number(F.col("month"), F.col("split_start")).alias("seq"))
+
+    texts = reader.csv(feed.landing_path, pathGlobFilter=file_names).withColumns(origin)
+    feed.for_each_batch(
+        texts, lambda batch: _load_captures(refuse_surplus_fields(batch, layout).select(columns), facts_path)
     )
-    columns = ["capture", arrival_number(F.col("month"), F.col("split_start")).alias("seq"), *published_fields(layout)]
-    feed.for_each_batch(texts, lambda batch: _load_captures(batch.select(columns), facts_path))
-
-
-def _read_captures(feed: Feed, schema: StructType) -> DataFrame:
-    reader = feed.reader(schema).options(encoding=LATIN_1, enforceSchema=False, **CSV_OPTIONS)
-    return reader.csv(feed.landing_path).withColumn("capture", _capture_name(F.col("_metadata.file_path")))
 
 
 def _capture_name(path: Column) -> Column:
@@ -57,11 +66,14 @@ def _capture_name(path: Column) -> Column:
 
 
 def _load_captures(lines: DataFrame, facts_path: str) -> None:
-    """Compute the facts of all captures in one pass over the lines, then change the table once for each."""
-    table, batch = FactTable(lines.sparkSession, facts_path), CountedBatch(lines, within=["capture"])
-    for name, facts in sorted(table.stage_each(batch.facts, "capture").items()):
-        if name > (applied := table.progress.get(_LAST_CAPTURE, "")):
-            table.replace_from_first_date(facts, progress={_LAST_CAPTURE: name})
-        else:
-            log.warning("capture %s is passed over: the table already holds %s", name, applied)
+    """Compute the facts of all new captures in one pass over the lines, then change the table once for each."""
+    table, seen = FactTable(lines.sparkSession, facts_path), Observation()
+    applied = table.progress.get(_LAST_CAPTURE, "")
+    is_new = F.col("capture") > applied
+    batch = CountedBatch(lines.observe(seen, F.count_if(~is_new).alias("late")).where(is_new), within=["capture"])
+    staged = table.stage_each(batch.facts, "capture")
+    if not staged or seen.get["late"]:
+        note_passed_over(table, lines.where(~is_new), "capture", applied)
+    for name, facts in sorted(staged.items()):
+        table.replace_from_first_date(facts, progress={_LAST_CAPTURE: name})
     log.info("refresh up to capture %s: %s", table.progress.get(_LAST_CAPTURE), batch.counts())

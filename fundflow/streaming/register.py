@@ -1,7 +1,5 @@
 """Reconciliation as a stream. Each arrival is a whole register snapshot, as Parquet."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,9 +11,7 @@ from fundflow.register.products import product_keys, with_product_key
 from fundflow.register.snapshots import is_active
 from fundflow.schemas import TABLES
 from fundflow.storage.table import StoredTable
-from fundflow.streaming.feed import Feed
-
-log = logging.getLogger(__name__)
+from fundflow.streaming.feed import Feed, note_passed_over
 
 EVENTS = StructType().add("co_prd", "string").add("snapshot_date", "date").add("event_type", "string")
 
@@ -26,7 +22,7 @@ def report_unregistered_changes(feed: Feed, products: DataFrame, outbox_path: st
     """Append an event whenever an active fund without a product is ``opened`` or ``closed`` as a case.
 
     The outbox notes its last snapshot in the same step in which it grows, and a snapshot that is not newer
-    is passed over. So a key's events alternate, whatever is replayed.
+    is only listed in ``<outbox>/passed_over``. So a key's events alternate, whatever is replayed.
     """
 
     def apply(register: DataFrame) -> None:
@@ -35,7 +31,8 @@ def report_unregistered_changes(feed: Feed, products: DataFrame, outbox_path: st
         arrived = sorted(str(day) for (day,) in register.select("snapshot_date").distinct().collect())
         days = [day for day in arrived if day > handled]
         if days != arrived:
-            log.warning("snapshots up to %s are passed over: the outbox already covers them", handled)
+            late = register.where(F.col("snapshot_date") <= date_literal(handled))
+            note_passed_over(outbox, late, "snapshot_date", handled)
         if days:
             outbox.append(_events(register, days, products, outbox.read()), progress={_LAST_SNAPSHOT: days[-1]})
 

@@ -47,6 +47,21 @@ def test_files_with_different_headers_make_one_table(spark, tmp_path):
     assert_rows(lines.select("file_name", "cnpj_fundo", "vl_patrim_liq", "resg_dia", "nr_cotst", "obs_1"), expected)
 
 
+@pytest.mark.parametrize("line", ["1;2020-01-03;1;50;100;x", "1;2020-01-03;1;50;100;", '1;2020-01-03;5;1;é"x;y"'])
+def test_a_surplus_field_fails_the_read_whichever_columns_are_needed(spark, tmp_path, line):
+    lines = DownloadFolder(spark, write_files(tmp_path, {"inf_diario_fi_1.csv": HEADER + line})).read_reports()
+    for action in (lines.count, lines.select("resg_dia").collect):
+        with pytest.raises(Exception, match="more fields than its header"):
+            action()
+
+
+def test_short_lines_and_quoted_separators_are_read(spark, tmp_path):
+    content = HEADER + '1;2020-01-02;5\n"2;"";;;;";2020-01-02\n3;;;;"a;b"\n'
+    lines = DownloadFolder(spark, write_files(tmp_path, {"inf_diario_fi_1.csv": content})).read_reports()
+    expected = [("1", 5.0, None), ('2;";;;;', None, None), ("3", None, "a;b")]
+    assert_rows(lines.select("cnpj_fundo", "vl_patrim_liq", "n"), expected)
+
+
 @pytest.mark.parametrize("encoding", [LATIN_1, UTF_8])
 def test_landed_text_comes_back_unchanged(spark, tmp_path, encoding):
     rows = [(text, seq, f"cadastro {seq % 2}:é.csv", text) for seq, text in enumerate(troublesome_texts())]

@@ -19,7 +19,7 @@ from fundflow.streaming.refresh import refresh_facts
 from fundflow.streaming.register import report_unregistered_changes
 from fundflow.streaming.replay import replay_rows
 from tests import samples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 LAYOUT = StructType([REPORT_FILE[name] for name in ("cnpj_fundo", "dt_comptc", *RATIO_AMOUNTS)]).add("n", "string")
 
@@ -103,14 +103,14 @@ class TestRefresh:
         """Lands published files, runs the job, and returns the labels of the stored rows."""
         facts = samples.stored_facts(spark, tmp_path / "facts")
 
-        def land_and_run(files, checkpoint="checkpoint"):
+        def land_and_run(files, checkpoint="checkpoint", layout=LAYOUT):
             feed = Feed(spark, samples.write_files(tmp_path / "landing", files), str(tmp_path / checkpoint))
-            refresh_facts(feed, facts, LAYOUT)
+            refresh_facts(feed, facts, layout)
             return samples.labels(spark, facts)
 
         return land_and_run
 
-    def test_captures_apply_once_and_only_forwards(self, refresh):
+    def test_captures_apply_once_and_only_forwards(self, spark, tmp_path, refresh):
         def capture(name, february):
             folder = f"capture={name}/inf_diario_fi"
             return {f"{folder}_202001.csv": samples.JANUARY, f"{folder}_202002.csv": february}
@@ -120,9 +120,25 @@ class TestRefresh:
         assert refresh(capture("2020-02-07", samples.FEBRUARY)) == ["10", "11", "3", "8", "9", *kept]
         assert refresh(capture("2020-02-09", correction)) == ["corrected", *kept]
         assert refresh(capture("2020-02-08", samples.FEBRUARY)) == ["corrected", *kept]
+        passed_over = StoredTable(spark, str(tmp_path / "facts" / "passed_over")).read()
+        assert_rows(passed_over.select("arrival", "row_count", "newest_applied"), [("2020-02-08", 15, "2020-02-09")])
         assert refresh({}, checkpoint="lost") == ["corrected", *kept]
 
     def test_reordered_columns_fail_the_job(self, refresh):
         swapped = samples.JANUARY.replace("VL_PATRIM_LIQ;RESG_DIA", "RESG_DIA;VL_PATRIM_LIQ")
         with pytest.raises(Exception, match="header does not conform"):
             refresh({"capture=1/inf_diario_fi_202001.csv": swapped})
+
+    def test_a_stray_file_changes_no_stored_row(self, refresh):
+        cut_off = f"{samples.HEADER}9;2019-12-02;100;0;x\n9;2019-12-03;100;1"
+        files = {"capture=1/inf_diario_fi_201912.csv.tmp": cut_off, "capture=1/notes.csv": "no report"}
+        assert refresh(files) == [f"old {number}" for number in range(6)]
+
+    # The damaged lines are made up for the test.
+    @pytest.mark.parametrize(("line", "complaint"), [("1,5;0;x", "not a number"), ("1;5;0;x", "more fields than")])
+    @pytest.mark.parametrize("numbered", [False, True])
+    def test_a_damaged_line_fails_the_job(self, refresh, line, complaint, numbered):
+        layout = StructType([*StructType().add("seq", "long"), *LAYOUT]) if numbered else LAYOUT
+        content = f"{'SEQ;' * numbered}{samples.HEADER}{'7;' * numbered}1;2020-01-02;{line}\n"
+        with pytest.raises(Exception, match=complaint):
+            refresh({"capture=1/inf_diario_fi_202001.csv": content}, layout=layout)
