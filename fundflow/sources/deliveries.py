@@ -7,6 +7,7 @@ a shuffle nor a look at the headers beforehand.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fundflow.functions.columns import matches
 from fundflow.functions.numbers import DECIMAL_PATTERN, null_if_missing
@@ -107,6 +108,21 @@ def readable_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason", "raw_line").withColumns(numbers)
 
 
+def with_typed_figures(lines: DataFrame) -> DataFrame:
+    """Give the other figures of readable lines their stored types. Text that is no number joins ``other_fields``."""
+    figures = [field for field in REPORT_FILE if isinstance(field.dataType, NumericType)]
+    numbers = {
+        field.name: F.when(matches(field.name, DECIMAL_PATTERN), F.col(field.name).try_cast(field.dataType))
+        for field in figures
+        if field.name not in RATIO_AMOUNTS
+    }
+    texts = F.array(*(F.when(number.isNull(), F.col(name)) for name, number in numbers.items()))
+    unread = F.map_filter(F.map_from_arrays(F.lit([name.upper() for name in numbers]), texts), lambda _, v: v.isNotNull())
+    others = F.when(F.array_max(texts).isNull(), F.col("other_fields"))
+    others = others.otherwise(F.coalesce(F.map_concat("other_fields", unread), unread))
+    return lines.withColumns({**numbers, "other_fields": others})
+
+
 def unreadable_lines(parsed: DataFrame) -> DataFrame:
     """The other parsed lines, with their place and what is wrong with them."""
     return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "raw_line")

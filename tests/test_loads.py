@@ -123,6 +123,26 @@ def test_deliveries_are_bound_by_their_own_header(spark, tmp_path, quarantine):
     assert_rows(StoredTable(spark, quarantine).read(), set_aside)
 
 
+def test_all_loads_work_in_turn_on_one_table(spark, downloads, tmp_path, quarantine):
+    # The price with a decimal comma is made up for the test.
+    header = "CNPJ_FUNDO;DT_COMPTC;VL_PATRIM_LIQ;RESG_DIA;VL_QUOTA;NR_COTST\n"
+    files = {"inf_diario_fi_201901.csv": f"{header}1;2019-01-02;100;0\n1;2019-01-03;100;5;1,5;12\n"}
+    path = str(tmp_path / "new")
+    run_delivery_load(read_deliveries(spark, write_files(tmp_path / "deliveries", files)), path, quarantine)
+    run_incremental(spark, downloads, path)
+    run_backfill(spark, downloads, path, f"{quarantine}-dates")
+    run_upsert(DownloadFolder(spark, downloads).read_reports(), path)
+    delivered = FactTable(spark, path).read_month(2019, 1).select("vl_quota", "nr_cotst", "other_fields")
+    assert_rows(delivered, [(None, 12, {"VL_QUOTA": "1,5"})])
+
+
+def test_a_backfill_keeps_the_quarantined_lines_of_other_months(spark, downloads, facts, quarantine, tmp_path):
+    march = write_files(tmp_path / "march", {"inf_diario_fi_202003.csv": f"{HEADER}1;never;1;1;16\n"})
+    for folder in (downloads, march, march):
+        run_backfill(spark, folder, facts, quarantine)
+    assert_rows(StoredTable(spark, quarantine).read().select("n"), [("15",), ("16",)])
+
+
 def test_lookup_answers_from_the_export(spark, downloads, tmp_path):
     export = str(tmp_path / "export")
     run_export(spark, downloads, export)
