@@ -3,20 +3,35 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import is_weekday
+from fundflow.functions.columns import ColumnOrName
+from fundflow.functions.dates import date_literal, is_weekday
 from fundflow.plans.panel import fund_timeline
 from fundflow.schemas import REPORT_KEY
 
+_A_MONDAY = "2001-01-01"
+
 
 def gaps(reports: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The reports that follow business days without one, whose ratio therefore rests on old net assets."""
-    paired = reports.select(*REPORT_KEY, F.lag("dt_ref").over(fund_timeline()).alias("previous_date"))
-    between = F.datediff("dt_ref", "previous_date") - 1
-    missed = _business_days(paired.where(between > 0), F.date_add("previous_date", 1), between, holidays)
-    return missed.groupBy(*paired.columns).agg(
-        F.count("*").cast("int").alias("missing_days"),
-        F.min("business_day").alias("first_missing"),
-        F.max("business_day").alias("last_missing"),
+    """The reports that follow business days without one, whose ratio therefore rests on old net assets.
+
+    Weekdays are numbered and subtracted, so a gap of centuries after a mistyped year costs no more than any other.
+    """
+    first, end, closed = F.col("first"), F.col("end"), F.col("closed")
+    spans = (
+        reports.select(*REPORT_KEY, F.lag("dt_ref").over(fund_timeline()).alias("previous_date"))
+        .withColumns({"first": _weekdays_before(F.date_add("previous_date", 1)), "end": _weekdays_before("dt_ref")})
+        .where(first < end)
+        .withColumn("closed", _closed_weekdays(holidays))
+        .withColumn("closed", F.filter(closed, lambda number: number.between(first, end - 1)))
+    )
+    closed_at_first = F.size(F.filter(closed, lambda number, index: number == first + index))
+    closed_at_end = F.size(F.filter(closed, lambda number, index: number == end - F.size(closed) + index))
+    return spans.where(end - first > F.size(closed)).select(
+        *REPORT_KEY,
+        "previous_date",
+        (end - first - F.size(closed)).alias("missing_days"),
+        _weekday(first + closed_at_first).alias("first_missing"),
+        _weekday(end - 1 - closed_at_end).alias("last_missing"),
     )
 
 
@@ -45,6 +60,20 @@ def filled_panel(reports: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def _weekdays_before(day: ColumnOrName) -> Column:
+    """The number of a weekday; a weekend has that of the Monday after it."""
+    return (F.floor(F.datediff(day, date_literal(_A_MONDAY)) / 7) * 5 + F.least(F.weekday(day), F.lit(5))).cast("int")
+
+
+def _weekday(number: Column) -> Column:
+    return F.date_add(date_literal(_A_MONDAY), (F.floor(number / 5) * 7 + F.pmod(number, F.lit(5))).cast("int"))
+
+
+def _closed_weekdays(holidays: DataFrame) -> Column:
+    """The sorted numbers of the weekdays that are holidays. The calendar bounds their count."""
+    return holidays.where(is_weekday("holiday")).agg(F.sort_array(F.collect_set(_weekdays_before("holiday")))).scalar()
+
+
 def _business_days(rows: DataFrame, start: Column, days: Column, holidays: DataFrame) -> DataFrame:
     """Repeat each row for every ``business_day`` among the ``days`` calendar days from ``start``."""
     spread = rows.withColumn("offset", F.explode(F.sequence(F.lit(0), days - 1)))

@@ -99,7 +99,7 @@ def peer_ranks(stored: DataFrame, register: DataFrame, products: DataFrame) -> D
 
 def sensitivities(reports: DataFrame, least_reports: int = LEAST_REPORTS_FOR_FIT) -> DataFrame:
     """Per fund, the least-squares line of its daily ratio on the market's."""
-    ratios = weighable(reports)
+    ratios = materialize(weighable(reports).select(*REPORT_KEY, "resg_dia", "previous_assets", "pc_resg"), "ratios")
     market = ratios.groupBy("dt_ref").agg(_weighted_ratio().alias("market_ratio"))
     # One row per day, so the calendar bounds the broadcast.
     fits = ratios.join(F.broadcast(market), "dt_ref").groupBy("co_prd").agg(

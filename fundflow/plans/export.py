@@ -10,6 +10,7 @@ from fundflow.operators.rows import union_by_name
 from fundflow.plans.rules import EXPORT, CountedBatch, LoadCounts, daily_facts
 from fundflow.sources.downloads import UTF_8, DownloadFolder
 from fundflow.sources.exports import read_export, restore_keys_and_dates, write_export
+from fundflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,9 @@ def export_lines(lines: DataFrame, export_path: str) -> LoadCounts:
 
 def look_up_fund(spark: SparkSession, export_path: str, key: str, reports: int = HISTORY_REPORTS) -> DataFrame:
     """One fund's last reports in the export, in the order of their date text and numbered from 1."""
-    exported = restore_keys_and_dates(read_export(spark, export_path))
+    # The scan can test the key only as it is written, which may be without some of its leading zeros.
+    spellings = [key[dropped:] for dropped in range(len(key) - len(key.lstrip("0")) + 1)]
+    exported = restore_keys_and_dates(read_export(spark, export_path).where(F.col("co_prd").isin(spellings)))
     return last_rows(exported.where(F.col("co_prd") == key), ["dt_comptc"], reports).select(
         "row_no", "co_prd", "dt_comptc", "dt_ref", "vl_patrim_liq", "resg_dia", "pc_resg"
     )
@@ -41,7 +44,7 @@ def look_up_fund(spark: SparkSession, export_path: str, key: str, reports: int =
 
 def preview_export(lines: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The ``head`` and the ``tail`` of what the export would hold, in arrival order."""
-    facts = daily_facts(lines, EXPORT).select("seq", "co_prd", "dt_ref", "pc_resg")
+    facts = materialize(daily_facts(lines, EXPORT).select("seq", "co_prd", "dt_ref", "pc_resg"), "preview")
     sides = {"head": first_rows, "tail": last_rows}
     return union_by_name(
         take(facts, ["seq"], rows).select(F.lit(side).alias("side"), "row_no", *facts.columns)

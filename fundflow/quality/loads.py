@@ -59,11 +59,12 @@ def compare_rules(lines: DataFrame) -> DataFrame:
         "backfill": daily_facts(lines.where(~is_malformed_date("dt_comptc")), BACKFILL),
         "export": daily_facts(lines, EXPORT),
     }
-    compared = lines.select("seq")
-    for job, facts in outcomes.items():
-        kept = facts.select("seq", F.lit(True).alias(f"{job}_kept"), F.col("pc_resg").alias(f"{job}_ratio"))
-        compared = compared.join(kept, "seq", "left")
-    return compared.fillna(False)
+    kept = [
+        facts.select("seq", F.lit(True).alias(f"{job}_kept"), F.col("pc_resg").alias(f"{job}_ratio"))
+        for job, facts in outcomes.items()
+    ]
+    stacked = union_by_name([lines.select("seq"), *kept])
+    return stacked.groupBy("seq").agg(*(F.max(name).alias(name) for name in stacked.columns[1:])).fillna(False)
 
 
 def check_backfill_dates(lines: DataFrame) -> DataFrame:

@@ -73,8 +73,10 @@ def filter_fund(spark: SparkSession, data_dir: str, key: str = DEFAULT_FUND) ->
 
 
 def filter_month(spark: SparkSession, data_dir: str, month: int = 202401) -> DataFrame:
-    """All lines dated in the month ``YYYYMM``, whichever file they came in."""
-    return report_lines(spark, data_dir).where(dates.month_number(dates.parse_date("dt_comptc")) == month)
+    """Load all lines into a new fact table; returns the month ``YYYYMM``, read from that month's files alone."""
+    path = scratch_folder(spark, "facts")
+    load_lines(report_lines(spark, data_dir), path)
+    return FactTable(spark, path).read_month(*divmod(month, 100))
 
 
 def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -181,7 +183,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund days that are only stored, or only in the files."""
-    stored = read_table(spark, data_dir, "stored_facts").select(REPORT_KEY)
+    stored = read_table(spark, data_dir, "stored_facts").select(REPORT_KEY).distinct()
     return dedup.symmetric_difference(stored, report_panel(spark, data_dir).select(REPORT_KEY))
 
 

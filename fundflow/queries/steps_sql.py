@@ -10,7 +10,6 @@ from fundflow.queries.dataset_sql import (
     LISTED_ONCE,
     LISTINGS,
     MONTHLY_NAME,
-    REPORT_DATE,
     REPORTS,
     NAME_IN_URL,
     is_due,
@@ -38,7 +37,7 @@ DROP_MISSING = "SELECT * FROM daily_reports WHERE cnpj_fundo IS NOT NULL AND dt_
 
 FILTER_FUND = f"SELECT * FROM daily_reports WHERE {FUND_KEY} = '00731942000160'"
 
-FILTER_MONTH = f"SELECT * FROM daily_reports WHERE {month_of(REPORT_DATE)} = 202401"
+FILTER_MONTH = f"WITH {REPORTS} SELECT {FACT_COLUMNS} FROM batch WHERE {month_of('dt_ref')} = 202401"
 
 FIRST_ROWS = """SELECT *, row_number() OVER (ORDER BY seq)::INTEGER AS row_no
 FROM (SELECT * FROM daily_reports ORDER BY seq LIMIT 5)"""
@@ -79,8 +78,8 @@ WRITE_CSV = "SELECT * REPLACE (dt_ref::VARCHAR AS dt_ref) FROM stored_facts"
 UNION_BY_NAME = "SELECT * FROM daily_reports UNION ALL BY NAME SELECT * FROM captured_reports"
 
 SYMMETRIC_DIFFERENCE = f"""WITH {REPORTS}
-SELECT * FROM (SELECT co_prd, dt_ref FROM stored_facts UNION ALL SELECT co_prd, dt_ref FROM reports)
-GROUP BY 1, 2 HAVING count(*) = 1"""
+(SELECT co_prd, dt_ref FROM stored_facts EXCEPT SELECT co_prd, dt_ref FROM reports)
+UNION ALL (SELECT co_prd, dt_ref FROM reports EXCEPT SELECT co_prd, dt_ref FROM stored_facts)"""
 
 FILTER_ACTIVE_FUNDS = f"SELECT * FROM fund_register WHERE {IS_ACTIVE}"
 

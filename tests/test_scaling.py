@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundflow.operators.joins import split_join
 from fundflow.operators.similarity import one_edit_pairs
 from fundflow.plans.rules import daily_facts
-from fundflow.queries import analytics, monitoring, sources, steps
+from fundflow.queries import analytics, jobs, monitoring, sources, steps
 from fundflow.sources.tables import read_table
 from fundflow.streaming.replay import replay_rows
 
@@ -59,6 +59,19 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, configure, small_dat
     assert "vl_quota" not in plan
 
 
+def test_a_lookup_pushes_its_key_into_the_scan(spark, configure, small_data):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    assert "PushedFilters: [In(co_prd" in plan_of(jobs.fund_history(spark, small_data))
+
+
+def test_a_gap_costs_one_row_however_long_it_is(spark, small_data):
+    assert "Generate" not in plan_of(analytics.reporting_gaps(spark, small_data))
+
+
+def test_a_month_is_read_from_its_own_files(spark, small_data):
+    assert {file.split("/")[-2] for file in steps.filter_month(spark, small_data).inputFiles()} == {"ref_month=202401"}
+
+
 def test_a_days_top_funds_are_cut_before_the_shuffle(spark, small_data):
     assert re.search("WindowGroupLimit .* Partial", plan_of(analytics.top_daily_redemptions(spark, small_data)))
 
