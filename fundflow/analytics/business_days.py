@@ -60,6 +60,18 @@ def filled_panel(reports: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
+def on_business_days(reports: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The reports dated on business days, with a ``business_day_no`` that rises by one from each to the next."""
+    number, closed = F.col("business_day_no"), F.col("closed")
+    return (
+        reports.where(is_weekday("dt_ref"))
+        .withColumns({"business_day_no": _weekdays_before("dt_ref"), "closed": _closed_weekdays(holidays)})
+        .where(~F.array_contains(closed, number))
+        .withColumn("business_day_no", number - F.size(F.filter(closed, lambda holiday: holiday < number)))
+        .drop("closed")
+    )
+
+
 def _weekdays_before(day: ColumnOrName) -> Column:
     """The number of a weekday; a weekend has that of the Monday after it."""
     return (F.floor(F.datediff(day, date_literal(_A_MONDAY)) / 7) * 5 + F.least(F.weekday(day), F.lit(5))).cast("int")

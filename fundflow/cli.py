@@ -13,6 +13,8 @@ from fundflow.plans import loads
 from fundflow.plans.capture import run_capture
 from fundflow.plans.export import HISTORY_REPORTS, look_up_fund, run_export
 from fundflow.plans.reconcile import run_reconciliation
+from fundflow.plans.repair import run_repair
+from fundflow.plans.run_log import RunLog
 from fundflow.plans.scheduled import RunPaths, run_scheduled
 from fundflow.queries.catalog import find_queries
 from fundflow.session import build_session
@@ -41,6 +43,7 @@ _OPTION_HELP = {
     "folder_url": "URL of the publisher's folder, ending in a slash",
     "fund": "the fund's 14-digit key",
     "header": "the header line that all files must have",
+    "in_database": "keep the manifest, the facts and the run log in the database of --connection",
     "infer_dates": "recognise dates in other formats than year-month-day",
     "landing": "folder into which each capture is moved as a folder capture=<time>",
     "manifest": "stored table of all files ever listed",
@@ -49,8 +52,11 @@ _OPTION_HELP = {
     "poll_every": "keep running and look for new captures this often, such as '10 minutes'",
     "products": "Parquet product registry, or the name of a SQL table where --connection is given",
     "quarantine": "stored table that receives the lines set aside",
+    "register_page": "saved HTML page of the register's folder, from which the newest register is chosen",
+    "register_url": "URL of the register's folder, ending in a slash",
     "root": "folder that holds the downloads and all stored tables",
     "run_id": "name of this run, such as the time at which it was due",
+    "run_log": "stored table that receives a row once the job has finished",
     "table": "path of the stored table",
 }
 
@@ -62,9 +68,9 @@ def capture(
     run_capture(read_saved_page(spark, page, folder_url, fetched_at), manifest, download_list)
 
 
-def incremental(spark: SparkSession, downloads: str, facts: str, connection: str = "") -> None:
+def incremental(spark: SparkSession, downloads: str, facts: str, connection: str = "", run_log: str = "") -> None:
     """Load the downloaded report files, replacing the stored facts from their first date on."""
-    loads.run_incremental(spark, downloads, _facts(spark, facts, connection))
+    loads.run_incremental(spark, downloads, _facts(spark, facts, connection), run_log=_run_log(spark, run_log))
 
 
 def backfill(
@@ -74,9 +80,11 @@ def backfill(
     connection: str = "",
     quarantine: str = "",
     infer_dates: bool = False,
+    run_log: str = "",
 ) -> None:
     """Reload the whole months that the downloaded files are named after."""
-    loads.run_backfill(spark, downloads, _facts(spark, facts, connection), quarantine, infer_dates=infer_dates)
+    table = _facts(spark, facts, connection)
+    loads.run_backfill(spark, downloads, table, quarantine, infer_dates=infer_dates, run_log=_run_log(spark, run_log))
 
 
 def upsert(spark: SparkSession, downloads: str, facts: str) -> None:
@@ -89,9 +97,14 @@ def deliveries(spark: SparkSession, files: str, facts: str, quarantine: str) ->
     loads.run_delivery_load(read_deliveries(spark, files), facts, quarantine)
 
 
-def export(spark: SparkSession, downloads: str, export: str) -> None:
+def repair(spark: SparkSession, facts: str, quarantine: str) -> None:
+    """Give the stored facts one form of key and one row per fund and date, and compute their ratios anew."""
+    run_repair(spark, facts, quarantine)
+
+
+def export(spark: SparkSession, downloads: str, export: str, run_log: str = "") -> None:
     """Write the facts of the downloaded report files as CSV."""
-    run_export(spark, downloads, export)
+    run_export(spark, downloads, export, run_log=_run_log(spark, run_log))
 
 
 def lookup(spark: SparkSession, export: str, fund: str, reports: int = HISTORY_REPORTS) -> DataFrame:
@@ -100,11 +113,17 @@ def lookup(spark: SparkSession, export: str, fund: str, reports: int = HISTORY_R
 
 
 def reconcile(
-    spark: SparkSession, downloads: str, products: str, administrator: str, outbox: str, connection: str = ""
+    spark: SparkSession,
+    downloads: str,
+    products: str,
+    administrator: str,
+    outbox: str,
+    connection: str = "",
+    run_log: str = "",
 ) -> DataFrame:
     """List an administrator's active funds in the newest register snapshot that have no product."""
-    snapshot = DownloadFolder(spark, downloads).read_newest_register()
-    return run_reconciliation(snapshot, _products(spark, products, connection), administrator, outbox).funds
+    snapshot, registry = DownloadFolder(spark, downloads).read_newest_register(), _products(spark, products, connection)
+    return run_reconciliation(snapshot, registry, administrator, outbox, run_log=_run_log(spark, run_log)).funds
 
 
 def scheduled(
@@ -116,18 +135,25 @@ def scheduled(
     products: str,
     administrator: str,
     connection: str = "",
+    in_database: bool = False,
+    register_page: str = "",
+    register_url: str = "",
     fetched_at: str = "",
 ) -> DataFrame:
     """Run capture, load and reconciliation over the tables under one folder; the same run id resumes."""
-    paths = RunPaths.under(root)
+    if bool(register_page) != bool(register_url):
+        raise ValueError("--register-page and --register-url go together")
+    if in_database and not connection:
+        raise ValueError("--in-database needs --connection")
+    paths, pages = RunPaths.under(root), read_saved_page(spark, page, folder_url, fetched_at)
     return run_scheduled(
         run_id,
-        pages=read_saved_page(spark, page, folder_url, fetched_at),
+        pages=pages.union(read_saved_page(spark, register_page, register_url, fetched_at)) if register_page else pages,
         folder_url=folder_url,
-        snapshot=DownloadFolder(spark, paths.downloads).read_newest_register(),
+        register_url=register_url,
         products=_products(spark, products, connection),
         administrator=administrator,
-        paths=paths,
+        paths=paths.in_database(spark, _database(connection)) if in_database else paths,
     ).orderBy("step_no")
 
 
@@ -143,7 +169,8 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return StoredTable(spark, table).read()
 
 
-COMMANDS = [capture, incremental, backfill, upsert, deliveries, export, lookup, reconcile, scheduled, refresh, show]
+COMMANDS = [capture, incremental, backfill, upsert, deliveries, repair, export, lookup, reconcile]
+COMMANDS += [scheduled, refresh, show]
 
 
 def _database(connection: str) -> Database:
@@ -155,6 +182,10 @@ def _facts(spark: SparkSession, facts: str, connection: str) -> loads.Facts:
     return SqlFactTable(spark, _database(connection), facts) if connection else facts
 
 
+def _run_log(spark: SparkSession, path: str) -> RunLog | None:
+    return RunLog(spark, path) if path else None
+
+
 def _products(spark: SparkSession, products: str, connection: str) -> DataFrame:
     return _database(connection).read(spark, products) if connection else spark.read.parquet(products)
 
@@ -184,6 +215,8 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], function: C
             parser.add_argument(option, required=True, help=meaning)
         elif default is False:
             parser.add_argument(option, action="store_true", help=meaning)
+        elif isinstance(default, tuple):
+            parser.add_argument(option, type=type(default[0]), nargs="+", default=default, help=meaning)
         elif default is not None:
             meaning += " (default: %(default)s)" if default else ""
             parser.add_argument(option, type=type(default), default=default, help=meaning)

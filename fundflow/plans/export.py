@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundflow.operators.ordering import first_rows, last_rows
 from fundflow.operators.rows import union_by_name
 from fundflow.plans.rules import EXPORT, CountedBatch, LoadCounts, daily_facts
+from fundflow.plans.run_log import Outcome, RunLog
 from fundflow.sources.downloads import UTF_8, DownloadFolder
 from fundflow.sources.exports import read_export, restore_keys_and_dates, write_export
 from fundflow.storage.scratch import materialize
@@ -18,9 +19,14 @@ HISTORY_REPORTS = 20
 PREVIEW_ROWS = 5
 
 
-def run_export(spark: SparkSession, downloads_path: str, export_path: str) -> LoadCounts:
+def run_export(
+    spark: SparkSession, downloads_path: str, export_path: str, *, run_log: RunLog | None = None
+) -> LoadCounts:
     """Export the facts of the UTF-8 report files in a download folder."""
-    return export_lines(DownloadFolder(spark, downloads_path).read_reports(encoding=UTF_8), export_path)
+    counts = export_lines(DownloadFolder(spark, downloads_path).read_reports(encoding=UTF_8), export_path)
+    if run_log:
+        run_log.record("export_facts", Outcome(counts.rows_read, counts.rows_written))
+    return counts
 
 
 def export_lines(lines: DataFrame, export_path: str) -> LoadCounts:

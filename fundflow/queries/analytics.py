@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.analytics import business_days, funds, market
+from fundflow.analytics import business_days, funds, liquidity, market
 from fundflow.plans.export import HISTORY_REPORTS
 from fundflow.queries.dataset import report_panel
 from fundflow.sources.tables import read_table
@@ -97,3 +97,9 @@ def market_sensitivity(
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the ratio's upper quantiles per month."""
     return market.monthly_thresholds(report_panel(spark, data_dir))
+
+
+def liquidity_horizons(spark: SparkSession, data_dir: str, horizons: tuple[int, ...] = liquidity.HORIZONS) -> DataFrame:
+    """Per fund class, the share of net assets redeemed within so many business days, on average and at worst."""
+    register, holidays = (read_table(spark, data_dir, name) for name in ("fund_register", "bank_holidays"))
+    return liquidity.redeemed_shares(report_panel(spark, data_dir), register, holidays, horizons)

@@ -122,3 +122,18 @@ SELECT co_prd, count(*) AS report_count, regr_slope(pc_resg, market_ratio) AS sl
        regr_intercept(pc_resg, market_ratio) AS intercept
 FROM weighable JOIN market USING (dt_ref)
 GROUP BY 1 HAVING count(*) >= 20 AND min(market_ratio) < max(market_ratio)"""
+
+LIQUIDITY_HORIZONS = f"""WITH {REPORTS}, {REGISTER},
+calendar AS (
+    SELECT business_day AS dt_ref, row_number() OVER (ORDER BY business_day) AS day_no
+    FROM (SELECT unnest(generate_series(min(dt_ref), max(dt_ref), INTERVAL 1 DAY))::DATE AS business_day FROM reports)
+    WHERE {_IS_BUSINESS_DAY}),
+numbered AS (SELECT * FROM reports JOIN calendar USING (dt_ref)),
+periods AS (
+    SELECT s.co_prd, horizon, sum(d.resg_dia) / s.vl_patrim_liq AS share
+    FROM (SELECT *, unnest([1, 5, 21, 63]) AS horizon FROM numbered WHERE vl_patrim_liq > 0) s
+    JOIN numbered d ON d.co_prd = s.co_prd AND d.day_no BETWEEN s.day_no + 1 AND s.day_no + horizon
+    GROUP BY s.co_prd, s.day_no, s.vl_patrim_liq, horizon HAVING count(d.resg_dia) = horizon)
+SELECT classe, horizon, count(*) AS period_count, avg(share) AS mean_share,
+       quantile_cont(share, 0.95) AS p95_share, quantile_cont(share, 0.99) AS p99_share
+FROM periods LEFT JOIN latest_entries USING (co_prd) GROUP BY 1, 2"""

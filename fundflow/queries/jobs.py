@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.columns import matches
-from fundflow.functions.dates import month_number
-from fundflow.functions.numbers import is_infinite
+from fundflow.functions.dates import day_of, month_number
+from fundflow.functions.numbers import is_finite, is_infinite
 from fundflow.operators.joins import split_join
+from fundflow.operators.ordering import with_row_number
+from fundflow.operators.rows import union_by_name
 from fundflow.plans.capture import append_to_manifest, run_capture
 from fundflow.plans.export import HISTORY_REPORTS, export_lines, look_up_fund, preview_export, run_export
 from fundflow.plans.loads import load_lines, run_backfill, run_delivery_load, run_incremental, run_upsert
-from fundflow.plans.reconcile import run_reconciliation
+from fundflow.plans.reconcile import choose_registers, reconcile_chosen, run_reconciliation
+from fundflow.plans.repair import run_repair
+from fundflow.plans.run_log import RunLog
 from fundflow.plans.scheduled import RunPaths, run_scheduled
 from fundflow.queries.dataset import copy_of_facts, copy_of_manifest, current_snapshot, report_lines
-from fundflow.schemas import REPORT_KEY
+from fundflow.schemas import REGISTER_FILE, REPORT_KEY
 from fundflow.session import concurrently
 from fundflow.sources.downloads import UTF_8, DownloadFolder, land_files
 from fundflow.sources.exports import read_export
@@ -23,6 +27,7 @@ from fundflow.storage.database import Database, given_or_embedded
 from fundflow.storage.facts import FactTable
 from fundflow.storage.scratch import materialize, scratch_folder
 from fundflow.storage.sql_facts import SqlFactTable
+from fundflow.storage.table import StoredTable
 
 DEFAULT_ADMINISTRATOR = "ZORVANTE DTVM S.A."
 DEFAULT_FUND = "00731942000160"
@@ -60,17 +65,11 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the download folder and backfill its months over the stored facts; returns the fact table."""
     root = scratch_folder(spark, "backfill")
     paths = RunPaths.under(root)
-    landed = read_table(spark, data_dir, "landed_files").select("file_name")
-    names = {name for (name,) in landed.where(matches("file_name", _PLAIN_FILE_NAME)).collect()}
-    lines = report_lines(spark, data_dir).where(F.col("file_name").isin(names))
     concurrently(
-        spark, lambda: land_files(lines, paths.downloads, UTF_8), lambda: copy_of_facts(spark, data_dir, paths.facts)
+        spark,
+        lambda: _rebuild_downloads(spark, data_dir, paths.downloads),
+        lambda: copy_of_facts(spark, data_dir, paths.facts),
     )
-    # The folder's other files have no report lines, but the backfill must meet their names.
-    downloads = DownloadFolder(spark, paths.downloads)
-    for name in names.difference(downloads.names()):
-        downloads.add_empty_report_file(name)
-
     run_backfill(spark, paths.downloads, paths.facts, quarantine_path=f"{root}/quarantine")
     return FactTable(spark, paths.facts).read()
 
@@ -89,6 +88,13 @@ def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_upsert(report_lines(spark, data_dir), facts.path)
 
 
+def repair_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored facts one form of key, one row per fund and date, and ratios across loads; returns the table."""
+    root = scratch_folder(spark, "repair")
+    run_repair(spark, copy_of_facts(spark, data_dir, f"{root}/facts").path, f"{root}/quarantine")
+    return FactTable(spark, f"{root}/facts").read()
+
+
 def publish_facts_database(
     spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "daily_facts"
 ) -> DataFrame:
@@ -131,12 +137,50 @@ def fund_history(
 def unregistered_funds(spark: SparkSession, data_dir: str, administrator: str = DEFAULT_ADMINISTRATOR) -> DataFrame:
     """Land the register snapshots and reconcile the newest; returns the administrator's funds without a product."""
     paths = RunPaths.under(scratch_folder(spark, "reconcile"))
-    land_files(read_table(spark, data_dir, "fund_register"), paths.downloads)
-    snapshot = DownloadFolder(spark, paths.downloads).read_newest_register("*")
+    snapshot = _landed_snapshot(spark, data_dir, paths.downloads)
     products = read_table(spark, data_dir, "product_registry")
     return run_reconciliation(snapshot, products, administrator, paths.outbox).funds
 
 
+def reconcile_published_register(
+    spark: SparkSession, data_dir: str, folder_ending: str = "/register/", administrator: str = DEFAULT_ADMINISTRATOR
+) -> DataFrame:
+    """Reconcile the newest register that each fetched page links to; returns each page's status and counts."""
+    paths = RunPaths.under(scratch_folder(spark, "published-register"))
+    pages = read_table(spark, data_dir, "listing_pages").where(F.col("page_url").endswith(folder_ending))
+    landed = read_table(spark, data_dir, "landed_files")
+    registers = split_join(read_table(spark, data_dir, "fund_register"), landed, ["file_name"], "left_semi")
+    _, (chosen, wanted) = concurrently(
+        spark, lambda: land_files(registers, paths.downloads), lambda: choose_registers(pages, landed)
+    )
+    StoredTable(spark, paths.download_list).overwrite(wanted)
+    products = read_table(spark, data_dir, "product_registry")
+    statuses = reconcile_chosen(chosen, paths.downloads, products, administrator, paths.outbox)
+    return StoredTable(spark, paths.run_log).append(statuses).read()
+
+
+def standalone_run_log(spark: SparkSession, data_dir: str, administrator: str = DEFAULT_ADMINISTRATOR) -> DataFrame:
+    """Run backfill, incremental load, export and reconciliation one by one; returns the run log that they share."""
+    root = scratch_folder(spark, "standalone")
+    paths, lines = RunPaths.under(root), report_lines(spark, data_dir)
+    snapshot, *_ = concurrently(
+        spark,
+        lambda: _landed_snapshot(spark, data_dir, f"{root}/register"),
+        lambda: _rebuild_downloads(spark, data_dir, paths.downloads),
+        lambda: land_files(lines, f"{root}/latin-1"),
+        lambda: land_files(lines, f"{root}/utf-8", UTF_8),
+        lambda: copy_of_facts(spark, data_dir, paths.facts),
+    )
+    run_log, products = RunLog(spark, paths.run_log), read_table(spark, data_dir, "product_registry")
+    run_backfill(spark, paths.downloads, paths.facts, f"{root}/quarantine", run_log=run_log)
+    run_incremental(spark, f"{root}/latin-1", paths.facts, run_log=run_log)
+    run_export(spark, f"{root}/utf-8", f"{root}/export", run_log=run_log)
+    run_reconciliation(snapshot, products, administrator, paths.outbox, run_log=run_log)
+    return with_row_number(run_log.read(), ["finished_at", "run_id"], "run_no").select(
+        F.col("run_no").cast("int"), F.col("step_name").alias("job_name"), "rows_in", "rows_out", "rows_stored"
+    )
+
+
 def scheduled_run(
     spark: SparkSession, data_dir: str, folder_url: str = DEFAULT_FOLDER_URL, administrator: str = DEFAULT_ADMINISTRATOR
 ) -> DataFrame:
@@ -147,7 +191,48 @@ def scheduled_run(
         lambda: copy_of_manifest(spark, data_dir, paths.manifest),
         lambda: copy_of_facts(spark, data_dir, paths.facts),
     )
+    products = read_table(spark, data_dir, "product_registry")
+    return _timed_run(spark, data_dir, paths, products, folder_url, administrator)
+
+
+def scheduled_run_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    folder_url: str = DEFAULT_FOLDER_URL,
+    administrator: str = DEFAULT_ADMINISTRATOR,
+) -> DataFrame:
+    """One timed run with its manifest, facts, products and log in a SQL database; returns their totals per day."""
+    with given_or_embedded(spark, database) as target:
+        paths = RunPaths.under(scratch_folder(spark, "scheduled")).in_database(spark, target)
+        target.fill(read_table(spark, data_dir, "product_registry"), "products")
+        target.fill(read_table(spark, data_dir, "file_manifest"), paths.manifest.name)
+        paths.facts.fill(read_table(spark, data_dir, "stored_facts"))
+        _timed_run(spark, data_dir, paths, target.read(spark, "products", "product_id"), folder_url, administrator)
+
+        manifest = paths.manifest.read().withColumns({"table_name": F.lit("manifest"), "ref_day": day_of("dt_captura")})
+        facts = paths.facts.read().withColumns({"table_name": F.lit("facts"), "ref_day": F.col("dt_ref")})
+        totals = [
+            manifest.groupBy("table_name", "ref_day").agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("url").alias("distinct_keys"),
+                F.max("dt_captura").alias("last_captured"),
+                F.max("dt_modificacao").alias("last_modified"),
+            ),
+            facts.groupBy("table_name", "ref_day").agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("co_prd").alias("distinct_keys"),
+                F.count_if(is_infinite("pc_resg")).alias("infinite_ratios"),
+                F.max(F.when(is_finite("pc_resg"), F.col("pc_resg"))).alias("max_ratio"),
+                F.sum("resg_dia").alias("total_resg"),
+            ),
+        ]
+        return materialize(union_by_name(totals), "database-totals")
 
+
+def _timed_run(
+    spark: SparkSession, data_dir: str, paths: RunPaths, products: DataFrame, folder_url: str, administrator: str
+) -> DataFrame:
     def download(wanted: DataFrame, folder: str) -> None:
         land_files(split_join(report_lines(spark, data_dir), wanted, ["file_name"], "left_semi"), folder)
 
@@ -156,8 +241,24 @@ def scheduled_run(
         pages=read_table(spark, data_dir, "listing_pages"),
         folder_url=folder_url,
         snapshot=current_snapshot(spark, data_dir),
-        products=read_table(spark, data_dir, "product_registry"),
+        products=products,
         administrator=administrator,
         paths=paths,
         download=download,
     )
+
+
+def _rebuild_downloads(spark: SparkSession, data_dir: str, folder: str) -> None:
+    landed = read_table(spark, data_dir, "landed_files").select("file_name")
+    names = {name for (name,) in landed.where(matches("file_name", _PLAIN_FILE_NAME)).collect()}
+    land_files(report_lines(spark, data_dir).where(F.col("file_name").isin(names)), folder, UTF_8)
+    # The folder's other files have no report lines, but the backfill must meet their names.
+    downloads = DownloadFolder(spark, folder)
+    for name in names.difference(downloads.names()):
+        downloads.add_empty_report_file(name)
+
+
+def _landed_snapshot(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    land_files(read_table(spark, data_dir, "fund_register"), folder)
+    downloads = DownloadFolder(spark, folder)
+    return downloads.read(downloads.names()[-1:], REGISTER_FILE)

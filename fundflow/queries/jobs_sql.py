@@ -1,6 +1,7 @@
 """The results of :mod:`fundflow.queries.jobs` in DuckDB SQL."""
 
 from fundflow.queries.dataset_sql import (
+    BY_DATE,
     EXPORTED,
     FACT_COLUMNS,
     LANDED_MONTHS,
@@ -12,6 +13,8 @@ from fundflow.queries.dataset_sql import (
     backfilled,
     is_due,
     month_of,
+    padded,
+    ratio,
 )
 from fundflow.queries.sources_sql import SCAN_DAILY_CSV
 
@@ -68,12 +71,14 @@ FROM (SELECT * FROM exported WHERE co_prd = '00731942000160' ORDER BY dt_comptc
 UNREGISTERED_FUNDS = f"""WITH {UNREGISTERED}
 SELECT seq, co_prd, denom_social FROM unregistered WHERE admin = 'ZORVANTE DTVM S.A.'"""
 
-SCHEDULED_RUN = f"""WITH captured AS (
+_DOWNLOADED = f"""captured AS (
     SELECT * FROM ({CAPTURE_PLAN}) WHERE page_id = (
         SELECT page_id FROM listing_pages WHERE page_url = 'http://data.example.com/daily/'
         ORDER BY fetched_at DESC, page_id DESC LIMIT 1)),
 downloaded AS (
-    SELECT * FROM daily_reports WHERE file_name IN (SELECT file_name FROM captured WHERE selected))
+    SELECT * FROM daily_reports WHERE file_name IN (SELECT file_name FROM captured WHERE selected))"""
+
+SCHEDULED_RUN = f"""WITH {_DOWNLOADED}
 SELECT 1 AS step_no, 'capture' AS step_name, count(*) AS rows_in, count(*) FILTER (selected) AS rows_out,
        count(*) + (SELECT count(*) FROM file_manifest) AS rows_stored
 FROM captured
@@ -84,3 +89,37 @@ UNION ALL (
     WITH {UNREGISTERED}
     SELECT 3, 'reconcile', (SELECT count(*) FROM snapshot), count(*), NULL
     FROM unregistered WHERE admin = 'ZORVANTE DTVM S.A.')"""
+
+SCHEDULED_RUN_DATABASE = f"""WITH {_DOWNLOADED}
+SELECT 'manifest' AS table_name, dt_captura::DATE AS ref_day, count(*) AS row_count,
+       count(DISTINCT url) AS distinct_keys, max(dt_captura) AS last_captured, max(dt_modificacao) AS last_modified
+FROM (SELECT * FROM file_manifest UNION ALL SELECT url, dt_modificacao, dt_captura FROM captured) GROUP BY 2
+UNION ALL BY NAME (
+    WITH daily_reports AS (SELECT * FROM downloaded), {_LOADED}
+    SELECT 'facts' AS table_name, dt_ref AS ref_day, count(*) AS row_count, count(DISTINCT co_prd) AS distinct_keys,
+           count(*) FILTER (isinf(pc_resg)) AS infinite_ratios, max(pc_resg) FILTER (isfinite(pc_resg)) AS max_ratio,
+           sum(resg_dia) AS total_resg
+    FROM loaded GROUP BY 2)"""
+
+STANDALONE_RUN_LOG = f"""WITH after_backfill AS ({BACKFILL_LOAD}), {LANDED_MONTHS}
+SELECT 1 AS run_no, 'backfill_load' AS job_name,
+       (SELECT count(*) FROM daily_reports SEMI JOIN landed_months USING (file_name)) AS rows_in,
+       count(*) - (SELECT count(*) FROM other_months) AS rows_out, count(*) AS rows_stored
+FROM after_backfill
+UNION ALL (
+    WITH stored_facts AS (SELECT * FROM after_backfill), {_LOADED}
+    SELECT 2, 'incremental_load', (SELECT count(*) FROM lines), (SELECT count(*) FROM batch), count(*) FROM loaded)
+UNION ALL SELECT 3, 'export_facts', (SELECT count(*) FROM daily_reports), count(*), NULL FROM ({EXPORT_FACTS})
+UNION ALL (
+    WITH {UNREGISTERED}
+    SELECT 4, 'unregistered_funds', (SELECT count(*) FROM snapshot), count(*), NULL
+    FROM unregistered WHERE admin = 'ZORVANTE DTVM S.A.')"""
+
+REPAIR_STORED_FACTS = f"""WITH versions AS (
+    SELECT * EXCLUDE (pc_resg), max(pc_resg) AS stored_ratio
+    FROM (SELECT * REPLACE ({padded("co_prd")} AS co_prd) FROM stored_facts)
+    WHERE co_prd IS NOT NULL AND dt_ref IS NOT NULL GROUP BY ALL),
+agreed AS (SELECT * FROM versions QUALIFY count(*) OVER (PARTITION BY co_prd, dt_ref) = 1)
+SELECT * EXCLUDE (stored_ratio, base, place),
+       CASE WHEN place = 1 THEN stored_ratio ELSE {ratio("resg_dia", "base")} END AS pc_resg
+FROM (SELECT *, lag(vl_patrim_liq) OVER ({BY_DATE}) AS base, row_number() OVER ({BY_DATE}) AS place FROM agreed)"""

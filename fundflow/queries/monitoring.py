@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.monitoring import captures, manifest
+from fundflow.monitoring import captures, manifest, mirrors
 from fundflow.sources.tables import read_table
 from fundflow.storage.facts import FactTable
 from fundflow.storage.scratch import scratch_folder
@@ -29,6 +29,16 @@ def missed_captures(spark: SparkSession, data_dir: str, period_seconds: int = ma
     return manifest.capture_outages(read_table(spark, data_dir, "file_manifest"), period_seconds)
 
 
+def mirror_lag(
+    spark: SparkSession,
+    data_dir: str,
+    daily_folder: str = "http://data.example.com/daily/",
+    register_folder: str = "http://data.example.com/register/",
+) -> DataFrame:
+    """How long after its main folder each mirror first shows each new version of a file."""
+    return mirrors.mirror_lags(read_table(spark, data_dir, "mirror_manifest"), [daily_folder, register_folder])
+
+
 def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that each capture added, changed or withdrew."""
     return captures.corrections(read_table(spark, data_dir, "captured_reports"))

@@ -75,3 +75,17 @@ known AS (
     QUALIFY captured_at = max(captured_at) OVER (PARTITION BY co_prd, dt_ref))
 SELECT co_prd, dt_ref, captured_at, vl_patrim_liq, resg_dia, {ratio("resg_dia", "base")} AS pc_resg
 FROM (SELECT *, lag(vl_patrim_liq) OVER ({BY_DATE}) AS base FROM known)"""
+
+MIRROR_LAG = f"""WITH listed AS (
+    SELECT *, regexp_extract(url, '(?s).*/') AS folder, {NAME_IN_URL} AS file_name,
+           'http://data.example.com' || nullif(regexp_extract(folder, '/(daily|register)/$'), '') AS main
+    FROM mirror_manifest WHERE ends_with(url, '.csv')),
+watched AS (SELECT folder, main, min(dt_captura) AS first_run, max(dt_captura) AS last_run FROM listed GROUP BY ALL),
+versions AS (
+    SELECT main, file_name, dt_modificacao, min(dt_captura) AS main_seen
+    FROM listed JOIN watched USING (folder, main) WHERE folder = main GROUP BY ALL HAVING main_seen > min(first_run))
+SELECT w.folder AS mirror_folder, v.file_name, v.dt_modificacao, main_seen, min(l.dt_captura) AS mirror_seen,
+       floor((epoch_us(mirror_seen) - epoch_us(main_seen)) / 1e6)::BIGINT AS lag_seconds
+FROM versions v JOIN watched w ON w.main = v.main AND w.folder <> v.main AND main_seen BETWEEN first_run AND last_run
+LEFT JOIN listed l ON l.folder = w.folder AND l.file_name = v.file_name AND l.dt_modificacao >= v.dt_modificacao
+GROUP BY 1, 2, 3, 4"""

@@ -32,7 +32,7 @@ SCAN_REGISTER_CSV = "SELECT * EXCLUDE (snapshot_date) FROM fund_register"
 
 SCAN_PRODUCT_DATABASE = "SELECT * FROM product_registry"
 
-SCAN_JDBC = "SELECT * FROM stored_facts"
+SCAN_JDBC = "SELECT DISTINCT co_prd FROM product_registry"
 
 FACTS_OF_MONTH = "SELECT * FROM stored_facts WHERE year(dt_ref) = 2023 AND month(dt_ref) = 8"
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 _TEXT = StringType()
@@ -49,6 +50,19 @@ EXPORT_FILE = _schema(co_prd=_TEXT, dt_ref=_TEXT, **_REPORT, pc_resg=_AMOUNT)
 
 FACTS = _schema(co_prd=_TEXT, dt_ref=_DATE, cnpj_fundo=_TEXT, **_FIGURES, pc_resg=_AMOUNT)
 MANIFEST = _schema(url=_TEXT, dt_modificacao=_TIME, dt_captura=_TIME)
+RUN_LOG = _schema(
+    run_id=_TEXT,
+    step_no=IntegerType(),
+    step_name=_TEXT,
+    rows_in=LongType(),
+    rows_out=LongType(),
+    rows_stored=LongType(),
+    status=_TEXT,
+    captured_at=_TIME,
+    first_date=_DATE,
+    run_by=_TEXT,
+    finished_at=TimestampType(),
+)
 
 REPORT_KEY = ["co_prd", "dt_ref"]
 # The two amounts that the redemption ratio is made of.
@@ -63,6 +77,7 @@ TABLES = {
     "product_registry": _schema(product_id=_ID, co_prd=_TEXT, product_name=_TEXT),
     "listing_pages": _schema(page_id=_ID, page_url=_TEXT, fetched_at=_TIME, html=_TEXT),
     "file_manifest": MANIFEST,
+    "mirror_manifest": MANIFEST,
     "landed_files": _schema(file_name=_TEXT, landed_at=_TIME),
     "bank_holidays": _schema(holiday=_DATE),
 }

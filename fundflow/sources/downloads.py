@@ -130,6 +130,10 @@ class DownloadFolder:
         """The sorted file names that match a glob pattern. Case matters."""
         return sorted(name for name in self._entries if fnmatch.fnmatchcase(name, pattern))
 
+    def listing(self) -> DataFrame:
+        """All names, as a table with the column ``file_name``."""
+        return self.spark.tvf.explode(F.lit(self.names()).cast("array<string>")).toDF("file_name")
+
     def months(self) -> dict[str, int]:
         """The files that are named exactly like a monthly report file, with their ``YYYYMM``."""
         return {name: int(match[1]) for name in self.names() if (match := re.fullmatch(MONTHLY_FILE_PATTERN, name))}
@@ -144,7 +148,9 @@ class DownloadFolder:
         return self.read(self.names(REPORT_FILES) if names is None else names, REPORT_FILE, encoding)
 
     def read_newest_register(self, pattern: str = REGISTER_FILES) -> DataFrame:
-        """The lines of the register snapshot with the greatest name; none if there is no snapshot."""
+        """The lines of the register snapshot with the greatest name. Having none is an error."""
+        if not self.names(pattern):
+            raise FileNotFoundError(f"no register {pattern} in {self.path}")
         return self.read(self.names(pattern)[-1:], REGISTER_FILE)
 
     def read(self, names: Collection[str], schema: StructType, encoding: str = LATIN_1) -> DataFrame:

@@ -31,8 +31,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return files_and_bytes(spark, path)[1]
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their size."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -40,8 +46,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not _is_hidden(name))
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Joined inside the JVM, the paths take one call to fetch instead of several each.
+    joined = java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0"))
+    return sorted(name for name in names if name and not _is_hidden(name))
 
 
 def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str | None:
@@ -89,7 +98,11 @@ def create_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a name that must still be free."""
+    """Rename a file or folder to a name that must still be free.
+
+    Only a file system whose rename refuses an existing target, such as HDFS, decides a race between two callers.
+    On a local disk or an object store both can succeed.
+    """
     system, source_location = _locate(spark, source)
     _, target_location = _locate(spark, target)
     if system.exists(target_location):

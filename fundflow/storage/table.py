@@ -27,10 +27,14 @@ from fundflow.storage import folders
 
 # A month as the integer YYYYMM. None stands for undated rows, and for all rows of an undivided table.
 Month = int | None
-Progress = Mapping[str, str] | None
+# Notes that a writer commits with its rows. None in place of a value removes a note.
+Progress = Mapping[str, str | None] | None
 
 _MONTH_COLUMN = "ref_month"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# A write may leave this many files before their mean size matters.
+_MOST_SMALL_FILES = 100
+_SMALL_FILE_BYTES = 4 * 2**20
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -107,6 +111,10 @@ class StoredTable:
             raise FileNotFoundError(f"no stored table at {self.path}")
         return self.read_segment(self._content if months is None else self._content.only(months))
 
+    def count(self) -> int:
+        """The number of rows."""
+        return self.read().count()
+
     def read_added_since(self, version: int) -> DataFrame:
         """The rows that were written after that version and are still there."""
         known = self._saved(version)["folders"] if version else {}
@@ -160,7 +168,7 @@ class StoredTable:
     def commit(self, segment: Segment, replacing: Collection[Month] = (), progress: Progress = None) -> Self:
         """In one step, drop the months in ``replacing``, add a staged segment and note the progress."""
         content = self._content.only(self.months - set(replacing)).plus(segment)
-        progress = {**self.progress, **(progress or {})}
+        progress = {note: value for note, value in {**self.progress, **(progress or {})}.items() if value is not None}
         saved = {
             "schema": content.schema.jsonValue(),
             "monthly_by": self.monthly_by,
@@ -181,11 +189,24 @@ class StoredTable:
         return [f"{self.path}/{folder}" for folder in written if folder not in self._content.folders]
 
     def _write(self, rows: DataFrame, *levels: str) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
+        """Write to a new folder. If that gives a swarm of small files, they are merged into another one.
+
+        Tasks that hold funds write into every month. Shuffling by month beforehand would prevent the swarm, but
+        would also be paid for by the large loads that have none.
+        """
         if self.monthly_by:
             rows, levels = rows.withColumn(_MONTH_COLUMN, month_number(self.monthly_by)), (*levels, _MONTH_COLUMN)
+        folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(levels))
-        return folder
+        if not levels or not self._is_scattered(folder):
+            return folder
+        scattered = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        scattered.hint("rebalance", *levels).write.parquet(f"{self.path}/{folder}-merged", partitionBy=list(levels))
+        return f"{folder}-merged"
+
+    def _is_scattered(self, folder: str) -> bool:
+        files, size = folders.files_and_bytes(self.spark, f"{self.path}/{folder}")
+        return files > _MOST_SMALL_FILES and size < files * _SMALL_FILE_BYTES
 
     def _folders_in(self, folder: str) -> dict[str, Month]:
         """The folders of rows at or below a written folder, each with its month."""

@@ -76,7 +76,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     tables["stored_facts"] += [*tables["stored_facts"][:10], (None,) * 9]
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"mirror_manifest": [_mirror_row(rng) for _ in range(160)]}
 
 
 def _numbered(rows: Iterator[tuple]) -> list[tuple]:
@@ -153,3 +153,10 @@ def _manifest_row(rng: random.Random) -> tuple:
     runs = [_time(10, seconds) for seconds in (0, 35_999.9, 71_999.9, 131_999.9, 191_999.8)] + [_time(74), _time(140)]
     url = rng.choice([*FOLDERS, ""]) + rng.choice(FILE_NAMES)
     return rng.choice([url] * 20 + [None]), _time(rng.choice([0, 0, 0, 3, 9])), rng.choice(runs)
+
+
+def _mirror_row(rng: random.Random) -> tuple:
+    host = rng.choice(["http://data.example.com"] * 3 + [f"http://m{number}.example.org/pub" for number in range(4)])
+    url = host + rng.choice(["/daily/", "/daily/", "/register/", "/Daily/"]) + rng.choice(FILE_NAMES[3:7])
+    seen = _time(rng.randrange(0, 24, 3), rng.choice([0, 0, 0.5]))
+    return rng.choice([url] * 20 + [None, "a.csv"]), _time(rng.randrange(5)), seen

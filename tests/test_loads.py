@@ -2,6 +2,7 @@
 
 import logging
 import math
+import socket
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from fundflow.plans.export import look_up_fund, run_export
 from fundflow.plans.loads import run_backfill, run_delivery_load, run_incremental, run_upsert
+from fundflow.plans.repair import run_repair
 from fundflow.plans.rules import CountedBatch, LoadCounts
+from fundflow.plans.run_log import RunLog
+from fundflow.schemas import FACTS
 from fundflow.sources.deliveries import read_deliveries
 from fundflow.sources.downloads import DownloadFolder
 from fundflow.sources.exports import current_edition, read_export
@@ -164,3 +168,33 @@ def test_only_a_finished_export_replaces_the_earlier_one(spark, downloads, tmp_p
     write_files(Path(downloads), {"inf_diario_fi_202002.csv": HEADER})
     run_export(spark, downloads, export)
     assert_rows(read_export(spark, export).select("n"), [("1",), ("3",), ("4",), ("5",)])
+
+
+def test_only_finished_jobs_reach_the_run_log(spark, downloads, facts, quarantine, tmp_path):
+    run_log = RunLog(spark, str(tmp_path / "log"))
+    with pytest.raises(Exception, match="malformed report date"):
+        run_backfill(spark, downloads, facts, run_log=run_log)
+    run_backfill(spark, downloads, facts, quarantine, run_log=run_log)
+    for _ in range(2):
+        run_export(spark, downloads, str(tmp_path / "export"), run_log=run_log)
+    logged = run_log.read().where(F.col("run_by") == socket.gethostname()).select("step_name", "rows_in", "rows_out")
+    assert_rows(logged, [("backfill_load", 15, 12), ("export_facts", 15, 11), ("export_facts", 15, 11)])
+
+
+def test_a_repair_survives_a_stop_and_a_repeat(spark, tmp_path, quarantine, stop_before_commit):
+    def fact(key, date, assets, ratio):
+        return key, date and day(f"2020-01-0{date}"), "x", 1.0, assets, None, 10.0, 1, ratio
+
+    rows = [fact("7", 1, 50.0, 0.3), fact("007", 1, 50.0, 0.4), fact("7", 2, 1.0, 0.1), fact("7", 2, 2.0, 0.1)]
+    rows += [fact("7", 3, 0.0, None), fact("7", 4, 5.0, 9.0), fact(None, 1, 1.0, 1.0), fact("7", None, 1.0, 1.0)]
+    path = FactTable(spark, str(tmp_path / "mixed")).append(spark.createDataFrame(rows, FACTS)).path
+    with stop_before_commit(path):
+        run_repair(spark, path, quarantine)
+
+    key = "7".zfill(14)
+    reasons = [(None, "missing_fund"), ("7", "missing_date"), ("7", "conflicting_rows"), ("7", "conflicting_rows")]
+    for counts in [(8, 4, 1, 3), (3, 0, 0, 3)]:
+        assert run_repair(spark, path, quarantine) == counts
+        repaired = [fact(key, 1, 50.0, 0.4), fact(key, 3, 0.0, 0.2), fact(key, 4, 5.0, math.inf)]
+        assert_rows(FactTable(spark, path).read(), repaired)
+        assert_rows(StoredTable(spark, quarantine).read().select("co_prd", "reason"), reasons)

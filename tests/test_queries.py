@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "infer_date_formats",
     "latest_snapshot",
     "latest_snapshot_link",
+    "reconcile_published_register",
     "redemption_forecast",
     "report_anomaly_scores",
 }
@@ -30,12 +31,17 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "clipped_ratio_limits",
     "export_facts",
     "fund_identity_groups",
+    "liquidity_horizons",
     "market_daily_redemptions",
+    "mirror_lag",
     "product_peer_rank",
     "publish_facts_database",
+    "repair_stored_facts",
     "scheduled_run",
+    "scheduled_run_database",
     "sorted_reports",
     "stage_counts",
+    "standalone_run_log",
     "unregistered_funds",
     "upsert_facts",
     *(name for name in QUERIES if name.startswith("stream_")),
@@ -68,7 +74,9 @@ def test_query_without_sql_is_empty_without_input(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
 
 
-@pytest.mark.parametrize("name", ["capture_plan", "missed_captures", "report_corrections", "load_rule_comparison"])
+@pytest.mark.parametrize(
+    "name", ["capture_plan", "missed_captures", "mirror_lag", "report_corrections", "load_rule_comparison"]
+)
 def test_results_do_not_depend_on_session_settings(spark, configure, awkward_data, name):
     configure(
         {

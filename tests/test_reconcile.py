@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundflow.operators.dedup import symmetric_difference
-from fundflow.plans.reconcile import run_reconciliation
+from fundflow.plans.reconcile import choose_registers, reconcile_chosen, run_reconciliation
 from fundflow.register.products import funds_without_product, pair_with_products
 from fundflow.register.snapshots import ACTIVE_STATUS, is_active, is_administered_by
 from fundflow.sources.downloads import DownloadFolder
@@ -67,3 +67,29 @@ def test_any_number_of_funds_gives_one_alert_with_every_key(spark, tmp_path):
     alerts = StoredTable(spark, str(tmp_path)).read().groupBy("alert_id")
     figures = alerts.agg(F.count("subject"), F.max("fund_count"), F.count_distinct("co_prd")).drop("alert_id")
     assert_rows(figures, [(1, 100_001, 100_001)])
+
+
+def test_each_page_is_reconciled_against_the_register_that_it_names(spark, tmp_path):
+    header, registered, *_ = samples.REGISTER.splitlines(keepends=True)
+    files = {"1.csv": samples.REGISTER, "2.csv": header, "3.csv": header + registered, "9.csv": samples.REGISTER}
+    downloads, outbox = samples.write_files(tmp_path / "downloads", files), str(tmp_path / "outbox")
+    pages = samples.pages(spark, None, *(f'<a href="0.csv"><a href="{number}.csv">' for number in (1, 1, 2, 3, 4, 4)))
+    chosen, wanted = choose_registers(pages, DownloadFolder(spark, downloads).listing())
+    statuses = reconcile_chosen(chosen, downloads, samples.products(spark), "ADMIN A", outbox)
+    expected = [
+        (0, None, "no_link", None, None, None, None),
+        (1, "1.csv", "reconciled", 7, 6, 5, 1),
+        (2, "1.csv", "reconciled", 7, 6, 5, 1),
+        (3, "2.csv", "empty", None, None, None, None),
+        (4, "3.csv", "reconciled", 1, 1, 1, 0),
+        (5, "4.csv", "to_download", None, None, None, None),
+        (6, "4.csv", "to_download", None, None, None, None),
+    ]
+    assert_rows(statuses.drop("url"), expected)
+    assert_rows(wanted, [(f"{samples.FOLDER_URL}4.csv", "4.csv")])
+    assert_rows(StoredTable(spark, outbox).read().select("kind", "co_prd"), [("alert", None), ("fund", samples.TWO)])
+
+
+def test_a_folder_without_a_register_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no register"):
+        DownloadFolder(spark, str(tmp_path)).read_newest_register()

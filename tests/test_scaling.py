@@ -12,6 +12,7 @@ from fundflow.operators.similarity import one_edit_pairs
 from fundflow.plans.rules import daily_facts
 from fundflow.queries import analytics, jobs, monitoring, sources, steps
 from fundflow.sources.tables import read_table
+from fundflow.storage.facts import FactTable
 from fundflow.streaming.replay import replay_rows
 
 TINY_TASKS = {
@@ -72,6 +73,12 @@ def test_a_month_is_read_from_its_own_files(spark, small_data):
     assert {file.split("/")[-2] for file in steps.filter_month(spark, small_data).inputFiles()} == {"ref_month=202401"}
 
 
+def test_a_write_by_many_tasks_leaves_a_file_per_month(spark, small_data, tmp_path):
+    facts = daily_facts(read_table(spark, small_data, "daily_reports"))
+    table = FactTable(spark, str(tmp_path)).append(facts.repartition(32))
+    assert len(table.read().inputFiles()) == len(table.months) and table.count() == facts.count()
+
+
 def test_a_days_top_funds_are_cut_before_the_shuffle(spark, small_data):
     assert re.search("WindowGroupLimit .* Partial", plan_of(analytics.top_daily_redemptions(spark, small_data)))
 
