@@ -4,17 +4,20 @@ The turns that both begin with are the prompt, which is rendered and tokenized o
 completion, with a mask that selects the assistant's tokens for the loss.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundflow.llm.batches import column, other_columns, share, unused_name, with_computed
+from fundflow.llm.batches import column, offsets_of, other_columns, share, unused_name, with_computed
+from fundflow.llm.tokens import Encoder
 
 _PARTS = ("prompt", "chosen", "rejected")
-_SLICE_BYTES = 2**18
+_RUNS_PER_TURN = 5
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,9 @@ def gather_turns(
     number are ordered by role and text, and those without a number come first. Other columns are ignored.
     """
     named = turns.select(*map(column, (key, order, role, text))).toDF("key", "turn", "role", "content")
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "content")))
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "content")))
     messages = F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("messages")
-    return named.where(F.col("key").isNotNull()).distinct().groupBy(F.col("key").alias(key)).agg(messages)
+    return named.where(F.col("key").isNotNull()).groupBy(F.col("key").alias(key)).agg(messages)
 
 
 def format_preferences(
@@ -81,7 +84,7 @@ def format_preferences(
     encoder = share(pairs.sparkSession, _TurnEncoder(tokenizer, template))
     fields = [f"{part}_ids array<int>" for part in _PARTS] + [f"{part}_mask array<tinyint>" for part in _PARTS[1:]]
     inputs = [F.concat(*_PARTS).cast("binary"), F.col(parts)]
-    encoded = with_computed(pairs, lambda _, rows: encoder.value.encode(rows), inputs, ", ".join(fields), _SLICE_BYTES)
+    encoded = with_computed(pairs, lambda _, rows: encoder.value.encode(rows), inputs, ", ".join(fields))
     usable = F.array_contains("chosen_mask", 1) & F.array_contains("rejected_mask", 1)
     return encoded.drop(first, second, parts).withColumn("usable", usable)
 
@@ -97,27 +100,35 @@ class _TurnEncoder:
     """Tokenizes each turn's header and content apart, so that no token straddles the edge of a mask."""
 
     def __init__(self, tokenizer: Tokenizer, template: ChatTemplate):
-        self.tokenizer, self.trained_role = Tokenizer.from_str(tokenizer.to_str()), template.trained_role
-        self.tokenizer.add_special_tokens([template.start, template.end])
-        self.start, self.end = map(self.tokenizer.token_to_id, (template.start, template.end))
-        self.line_break = self._ids("\n")
+        tokenizer = Tokenizer.from_str(tokenizer.to_str())
+        tokenizer.add_special_tokens([template.start, template.end])
+        tokenizer.encode_special_tokens = True
+        self.start, self.end = ([tokenizer.token_to_id(mark)] for mark in (template.start, template.end))
+        self.encoder, self.trained_role = Encoder(tokenizer), template.trained_role
+        self.line_break = self.encoder.encode([b"\n"])[0]
 
     def encode(self, rows: list[list[list[dict]]]) -> dict:
         """The ids and masks of each row's prompt, chosen and rejected turns."""
-        # This switch is not part of a tokenizer's saved state, so it is set where the tokenizer is used.
-        self.tokenizer.encode_special_tokens = True
         result = {}
         for part, conversations in zip(_PARTS, zip(*rows)):
-            result[f"{part}_ids"], result[f"{part}_mask"] = zip(*map(self._turns, conversations))
+            result[f"{part}_ids"], result[f"{part}_mask"] = self._conversations(conversations)
         return result
 
-    def _turns(self, messages: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        ids, mask = [], []
-        for message in messages:
-            header, body = [self.start, *self._ids(message["role"] + "\n")], [*self._ids(message["content"]), self.end]
-            ids += header + body + self.line_break
-            mask += [0] * len(header) + [message["role"] == self.trained_role] * len(body) + [0] * len(self.line_break)
-        return np.array(ids, np.int32), np.array(mask, np.int8)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _conversations(self, conversations: tuple[list[dict], ...]) -> tuple[pa.ListArray, pa.ListArray]:
+        turns = [turn for conversation in conversations for turn in conversation]
+        headers = self._each([turn["role"] + "\n" for turn in turns])
+        bodies = self._each([turn["content"] for turn in turns])
+        runs, trained = [], []
+        for turn, header, body in zip(turns, headers, bodies):
+            runs.append([self.start, header, body, self.end, self.line_break])
+            trained.append([False, False, *[turn["role"] == self.trained_role] * 2, False])
+
+        sizes = np.array([list(map(len, own)) for own in runs], np.int64).reshape(-1, _RUNS_PER_TURN)
+        ids = np.concatenate([np.empty(0, np.int32), *itertools.chain.from_iterable(runs)])
+        mask = np.repeat(np.array(trained, np.int8), sizes.ravel())
+        offsets = offsets_of(sizes.sum(axis=1))[offsets_of([len(conversation) for conversation in conversations])]
+        return pa.ListArray.from_arrays(offsets, ids.astype(np.int32)), pa.ListArray.from_arrays(offsets, mask)
+
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        ids, offsets = self.encoder.encode([text.encode() for text in texts])
+        return [ids[start:end] for start, end in itertools.pairwise(offsets)]

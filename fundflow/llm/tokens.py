@@ -1,6 +1,7 @@
 """Turning texts into token ids with a published tokenizer."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundflow.llm.batches import column, offsets_of, positions_in, share, utf8, with_computed
-from fundflow.llm.words import WHITE_SPACE, split_words
+from fundflow.llm.words import WHITE_SPACE, Keys, split_before_spaces, split_words
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
 _SLICE_BYTES = 4 * 2**20
-# Shows whether a tokenizer's ids depend on the white space between words.
+# Shows whether a tokenizer gives the same ids when it is asked word by word.
 _PROBE = b" It's  one\ttest,\n\nof 12 (caf\xc3\xa9)\x0bwords \r\n"
 
 
@@ -42,7 +43,7 @@ def token_pieces(
     as little-endian unsigned 32-bit numbers. A null or empty text is its end id alone. Repeated rows and null ids
     get their pieces like any other, further columns are ignored, and an empty table gives no rows.
     """
-    encoder = share(documents.sparkSession, _Encoder(tokenizer))
+    encoder = share(documents.sparkSession, Encoder(tokenizer))
 
     def cut(texts: list[bytes]) -> dict:
         ids, offsets = encoder.value.encode(texts)
@@ -56,37 +57,42 @@ def token_pieces(
 
     texts = documents.select(column(id_column).alias("id"), utf8(text).alias("text"))
     fields = "doc_tokens long, pieces array<struct<start: long, ids: binary>>"
-    pieces = with_computed(texts, cut, [F.col("text")], fields, _SLICE_BYTES).select("id", "doc_tokens", F.inline("pieces"))
+    tokenized = with_computed(texts, cut, [F.col("text")], fields, _SLICE_BYTES)
+    pieces = tokenized.select("id", "doc_tokens", F.inline("pieces"))
     length = (F.length("ids") / 4).cast("long")
     return pieces.select(F.col("id").alias(id_column), "doc_tokens", "start", length.alias("length"), "ids")
 
 
-class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, it is asked about each word only once."""
+class Encoder:
+    """Encodes texts. If the tokenizer treats each word by itself, as most do, it is asked about a word only once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.plain_specials = tokenizer, tokenizer.encode_special_tokens
         self.words, self.word_ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-        self.drops_white_space = np.array_equal(self._by_word([_PROBE])[0], self._by_text([_PROBE])[0])
+        probe = [_PROBE + b"".join(f"a {token} b".encode() for token in tokenizer.get_added_tokens_decoder().values())]
+        expected, _ = self._by_text(probe)
+        splits = (partial(split_words, separators=WHITE_SPACE, lower=False), split_before_spaces)
+        self.split = next((split for split in splits if np.array_equal(self._by_word(split(probe))[0], expected)), None)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text start and end."""
-        return self._by_word(texts) if self.drops_white_space else self._by_text(texts)
+        # This switch is not part of a tokenizer's saved state, so it is set again where the tokenizer is used.
+        self.tokenizer.encode_special_tokens = self.plain_specials
+        return self._by_word(self.split(texts)) if self.split else self._by_text(texts)
 
     def _by_text(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+        ids = pa.array([encoding.ids for encoding in encodings], self.word_ids.type)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
-    def _by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.words) > _REMEMBERED_WORDS:
+    def _by_word(self, words: Keys) -> tuple[np.ndarray, np.ndarray]:
+        while self.words.nbytes + self.word_ids.nbytes > _REMEMBERED_BYTES:
             # The frequent words are among the first that were met.
-            self.words, self.word_ids = self.words[: _REMEMBERED_WORDS // 2], self.word_ids[: _REMEMBERED_WORDS // 2]
-        words = split_words(texts, WHITE_SPACE, lower=False)
+            self.words, self.word_ids = self.words[: len(self.words) // 2], self.word_ids[: len(self.words) // 2]
         places = positions_in(words.distinct, self.words)
         unknown = words.distinct.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(unknown))
-        asked = [self._ask(unknown[start : start + _WORDS_PER_CALL]) for start in range(0, len(unknown), _WORDS_PER_CALL)]
+        asked = [self._ask(unknown.slice(start, _WORDS_PER_CALL)) for start in range(0, len(unknown), _WORDS_PER_CALL)]
         self.words, self.word_ids = pa.concat_arrays([self.words, unknown]), pa.concat_arrays([self.word_ids, *asked])
         ids = self.word_ids.take(places).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]

@@ -50,10 +50,30 @@ def split_words(texts: list[bytes], separators: bytes, *, lower: bool = True) ->
     in_word = np.frombuffer(joined, np.uint8) != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
-    buffers = [None, pa.py_buffer(offsets_of(ends - starts).astype(np.int32)), pa.py_buffer(joined.translate(None, b" "))]
-    encoded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
+    distinct, codes = _numbered(joined.translate(None, b" "), offsets_of(ends - starts))
     origins = offsets_of([len(text) + 1 for text in texts]) + 1
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, origins), starts, ends, origins)
+    return Words(distinct, codes, np.searchsorted(starts, origins), starts, ends, origins)
+
+
+def split_before_spaces(texts: list[bytes]) -> Keys:
+    """Pieces that add up to the texts: words with the spaces before them. No run of white space is divided."""
+    joined, origins = b"".join(texts), offsets_of([len(text) for text in texts])
+    content = np.frombuffer(b"   " + joined, np.uint8)
+    spaces = np.flatnonzero(content[3:] == ord(" "))
+    # The white space outside ASCII has two bytes beginning with C2, or three beginning with E1 to E3.
+    third_last, second_last, last = (content[spaces + shift] for shift in range(3))
+    after_word = (last > ord(" ")) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    is_bound = np.zeros(len(joined) + 1, bool)
+    is_bound[origins] = is_bound[spaces[after_word]] = True
+    bounds = np.flatnonzero(is_bound)
+    return Keys(*_numbered(joined, bounds), np.searchsorted(bounds, origins))
+
+
+def _numbered(content: bytes, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct pieces between the bounds, and each piece's place among them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    encoded = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()
 
 
 def byte_grams(content: bytes, size: int) -> np.ndarray:
