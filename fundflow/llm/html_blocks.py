@@ -13,6 +13,7 @@ _INLINE = frozenset(
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _NOT_PROSE = frozenset("audio button canvas datalist object select svg template video".split())
+_PARTS_OF_PROSE = frozenset("blockquote dl figure li ol table tbody tr ul".split())
 # The open element that each of these start tags ends, unless one of the second set lies in between.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -34,6 +35,7 @@ _SURROUNDING_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 _TITLE_WORDS = frozenset(["header"])
+_NEAR_LEVELS = 4
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -64,6 +66,8 @@ class Element:
     in_surroundings: bool = False
     in_link: bool = False
     hidden: bool = False
+    #: The words by which the element's tag, class, id and role describe it.
+    kind: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True)
@@ -94,6 +98,50 @@ def read_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
+def in_core(blocks: list[Block]) -> list[bool]:
+    """Which blocks lie in the element that holds the bulk of the page's prose.
+
+    That is the container with the most text of its own. It is widened to an ``article`` around it, to its parent if
+    the text goes on in containers of the same kind, and to a nearby ancestor that also holds the title.
+    """
+    lines, masses = Counter(block.box for block in blocks), Counter()
+    for block in blocks:
+        container = block.box.parent if lines[block.box] == 1 or block.box.name == "p" else block.box
+        while container and container.name in _PARTS_OF_PROSE and container.depth > block.box.depth - _NEAR_LEVELS:
+            container = container.parent
+        masses[container or block.box] += len(block.text) * (1 - block.link_share) * (1 - block.surroundings_share)
+    densest = max(masses, key=masses.get)
+
+    around = _ancestors(densest)
+    alike = [other for other in +masses if other.parent is densest.parent and other.kind == densest.kind]
+    titles = [block.box for block in blocks if block.box.name == "h1" and not block.surroundings_share]
+    titled = {element for title in titles for element in _ancestors(title)}
+    if densest.in_article:
+        # A heading that has only the whole page in common with a marked article is the site's, not the article's.
+        titled = {element for element in titled if element.name not in ("", "html", "body")}
+    widenings = [
+        densest.parent if densest.kind and len(alike) > 1 else densest,
+        next((element for element in around if element.name == "article"), densest),
+        next((element for element in around if element in titled), densest),
+    ]
+    inside = {None: False, min(widenings, key=lambda element: element.depth): True}
+    for element in lines:
+        path = []
+        while element not in inside:
+            path.append(element)
+            element = element.parent
+        inside.update(dict.fromkeys(path, inside[element]))
+    return [inside[block.box] for block in blocks]
+
+
+def _ancestors(element: Element) -> list[Element]:
+    """The element and its nearest few ancestors."""
+    found = [element]
+    while found[-1].parent and len(found) <= _NEAR_LEVELS:
+        found.append(found[-1].parent)
+    return found
+
+
 def tree_distance(first: Element, second: Element, farthest: int) -> int:
     """The number of steps through the tree from one element to the other, counted up to ``farthest``."""
     for steps in range(farthest):
@@ -162,7 +210,7 @@ class _Page:
 
 def _child(parent: Element, name: str, attributes: str, inline: bool) -> Element:
     article, surroundings, hidden = parent.in_article, parent.in_surroundings, parent.hidden or name in _NOT_PROSE
-    words = {name} if name in _SURROUNDING_TAGS or name in _ARTICLE_WORDS else set()
+    words = {name} if name in _SURROUNDING_TAGS or name in _ARTICLE_WORDS or name == "section" else set()
     if attributes and name not in ("html", "body"):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         hidden = hidden or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -179,7 +227,8 @@ def _child(parent: Element, name: str, attributes: str, inline: bool) -> Element
         elif name == "main" or words & _ARTICLE_WORDS and (not surroundings or _only_in_form(parent)):
             article, surroundings = True, False
     box = (parent.box or parent) if inline else None
-    return Element(name, parent, box, parent.depth + 1, article, surroundings, parent.in_link or name == "a", hidden)
+    in_link = parent.in_link or name == "a"
+    return Element(name, parent, box, parent.depth + 1, article, surroundings, in_link, hidden, frozenset(words))
 
 
 def _only_in_form(element: Element) -> bool:

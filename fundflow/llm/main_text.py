@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.batches import utf8, with_computed
-from fundflow.llm.html_blocks import Block, read_blocks, tree_distance
+from fundflow.llm.html_blocks import Block, in_core, read_blocks, tree_distance
 from fundflow.llm.min_cut import source_side
 from fundflow.llm.recurrent import sigmoid
 
@@ -35,24 +35,23 @@ class BlockModel:
 
     #: For a constant, the logarithm of the length, the share of links, a sentence end, prose, a title and a heading.
     shape_weights: tuple[float, ...] = (-4.5, 1.0, -4.0, 1.0, 1.0, 3.0, 1.5)
-    #: For and against a block that the markup places in the article, or in what surrounds it.
-    in_article: float = 7.0
+    #: For a block inside the element that holds the bulk of the page's prose, and against one outside it.
+    in_core: float = 1.0
+    outside_core: float = 5.0
+    #: For a block of that element that the markup calls the article, and against any that it calls something else.
+    in_article: float = 6.0
     in_surroundings: float = 12.0
-    #: Against an unmarked block on a page whose text lies mostly in a marked article.
-    outside_article: float = 4.0
     #: The price of giving different labels to two blocks next to each other in one element.
     smoothness: float = 2.0
 
     def preferences(self, blocks: list[Block]) -> np.ndarray:
         """Each block's log odds of being content, by itself."""
-        size, article, surroundings, title = np.array(
-            [(len(block.text), block.article_share, block.surroundings_share, block.box.name == "h1") for block in blocks]
+        links, article, surroundings = np.array(
+            [(block.link_share, block.article_share, block.surroundings_share) for block in blocks]
         ).T
-        unmarked = (1 - article - surroundings) * (1 - title)
-        markup = self.in_article * article - self.in_surroundings * surroundings
-        if size @ article > size @ unmarked / 2:
-            markup -= self.outside_article * unmarked
-        return _shapes(blocks) @ self.shape_weights + markup
+        within = (self.in_core + self.in_article * article) * (1 - links)
+        place = np.where(in_core(blocks), within, -self.outside_core) - self.in_surroundings * surroundings
+        return _shapes(blocks) @ self.shape_weights + place
 
     def ties(self, blocks: list[Block]) -> list[tuple[int, int, float]]:
         """An edge from each block to the one before it, and a weaker one to its last sibling further back."""
@@ -77,16 +76,16 @@ class BlockModel:
 
 
 def fit_block_model(
-    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_page_bytes: int = SAMPLE_PAGE_BYTES, *, html: str = "html"
+    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, page_bytes: int = SAMPLE_PAGE_BYTES, *, html: str = "html"
 ) -> BlockModel:
     """Learn what content looks like from the blocks whose markup gives their label away.
 
-    The sample is the ``sample_pages`` pages with the least hashes among those of at most ``sample_page_bytes``.
+    The sample is the ``sample_pages`` pages with the least hashes among those of at most ``page_bytes``.
     Repeated pages count once. Without any marked block, as in an empty table, the prior is returned.
     """
-    candidates = pages.select(utf8(html).alias("html")).where(F.length("html").between(1, sample_page_bytes))
+    candidates = pages.select(utf8(html).alias("html")).where(F.length("html").between(1, page_bytes))
     # Choosing by hash first keeps every task from sending its own best pages.
-    hashes = candidates.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(sample_pages).collect()
+    hashes = candidates.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").take(sample_pages)
     sample = candidates.where(F.xxhash64("html") <= hashes[-1].hash).distinct().collect() if hashes else []
     blocks = [block for (page,) in sorted(sample) for block in read_blocks(_decoded(page))]
     marked = [block for block in blocks if 1 in (block.article_share, block.surroundings_share)]

@@ -18,13 +18,18 @@ ARTICLE = f"A title\n{FIRST}\nYes\n{SECOND}"
 BODY = f"<h1>A title</h1><p>{FIRST}</p><p>Yes</p><p>{SECOND}</p>"
 LINKS = "<ul>" + '<li><a href="/x?a>b">Section</a>' * 5 + "</ul>"
 LAYOUTS = [
-    f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside><p>{OTHER}</aside><footer>{OTHER}",
-    f'<body class="sidebar"><div id="topMenu">{LINKS}</div><div class="post has-comments">{BODY}</div><p class=ad>{OTHER}',
+    f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{OTHER}</aside><footer>{OTHER}",
+    f'<body class=sidebar><div id=topMenu>{LINKS}</div><div class="post has-comments">{BODY}</div><p class=ad>{OTHER}',
     f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}<div>&copy; 2020 Site</div></div>",
+    f"<div><p>{OTHER}</div><div><div>{BODY}</div><div><h3>Replies</h3>{f'<div><b>Someone</b><p>{OTHER}</div>' * 9}",
+    f"<body><h1>Site</h1><div class=post>{BODY.replace('h1', 'h2')}</div><p>{OTHER}",
     f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table>",
-    f'<main><article>{BODY}<section id="comments"><h2>3 comments</h2><article><p class="content">{OTHER}</article></main>',
-    f'<article><h1>A title</h1><p>{FIRST}<div class="advert">{OTHER}</div><p>Yes<form><p>{OTHER}</form><p>{SECOND}</article>',
-    f"<article><header><h1>A title</h1><nav>{LINKS}</nav></header>{FIRST}<br>Yes<br/>{SECOND}</article><div>{OTHER}</div>",
+    f"<main><article>{BODY}<section id=comments><h2>3 comments</h2><article><p class=content>{OTHER}</article></main>",
+    f"<main><article>{BODY}{LINKS}</article><div><article><h2>Read on</h2><p>{OTHER}</article></div></main>",
+    f"<article><h1>A title</h1><p>{FIRST}<div class=advert>{OTHER}</div><p>Yes<form><p>{OTHER}</form><p>{SECOND}",
+    f"<article><header><h1>A title</h1><nav>{LINKS}</nav></header>{FIRST}<br>Yes<br/>{SECOND}</article><p>{OTHER}",
+    f"<div><section><h2>A title</h2><p>{FIRST}</section><section><h2>Yes</h2><p>{SECOND}</section></div><div>{LINKS}",
+    f"<main><h2>A title</h2><div>{FIRST}</div><ul><li>Yes<li>{SECOND}</ul></main><div>{LINKS}",
     f'<body><form><div class="cookie-notice">{OTHER}<button>OK</button></div><div id="content">{BODY}</div></form>',
     f'<ARTICLE>{BODY}<p hidden>{OTHER}<p style="display: none">{OTHER}</ARTICLE><script>"</p><p>{OTHER}"</script>',
 ]
@@ -68,7 +73,7 @@ def test_blocks(html, blocks):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p>", "</p>", "<li>", "<a>", "<form>", "<td>", "<svg>", "<article>", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' xx&", *"<p> </p> <li> <a> <form> <h1> <svg> <article> <!--".split()])))
 def test_no_markup_is_too_broken(parts):
     assert all(line == " ".join(line.split()) for line in BlockModel().main_text("".join(parts)).split("\n"))
 
