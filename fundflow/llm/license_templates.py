@@ -105,7 +105,8 @@ def standard_templates() -> dict[str, list[str]]:
     for key, (name, version) in _GNU_LICENSES.items():
         templates[key] = [_GNU_HEADER.format(name=name, version=version), *_notices(f"the {name}, version {version}")]
     for terms, name in _CREATIVE_COMMONS.items():
-        templates[f"CC-{terms}-4.0"] = _notices(f"CC {terms} 4.0", f"a Creative Commons {name} 4.0 International License")
+        in_full = f"a Creative Commons {name} 4.0 International License"
+        templates[f"CC-{terms}-4.0"] = _notices(f"CC {terms} 4.0", in_full)
     for key, wordings in templates.items():
         wordings.append(f"SPDX-License-Identifier: {key}")
     return templates | {"LicenseRef-All-Rights-Reserved": ["All rights reserved."]}

@@ -49,7 +49,8 @@ def scan_licenses(
     without a match, as a null or empty one, gets no matches and nulls. Repeated rows are judged alike, columns of
     the three names are replaced, and an empty table gives no rows.
     """
-    matcher = share(documents.sparkSession, _Matcher(standard_templates() if templates is None else templates, threshold))
+    templates = standard_templates() if templates is None else templates
+    matcher = share(documents.sparkSession, _Matcher(templates, threshold))
 
     def scan(texts: list[bytes]) -> dict:
         matches = matcher.value.scan(texts)
@@ -80,7 +81,7 @@ class _Matcher:
         self.numbers = np.array([numbers[_VARIANTS.get(word, word)] for word in spellings])
 
         sets = [set(_bigrams(own).tolist()) for own in np.split(self._numbered(words), words.offsets[1:-1])]
-        self.templates = sorted(((len(own), name, own) for (name, _), own in zip(named, sets) if own), key=lambda t: t[0])
+        self.templates = sorted((len(own), name, own) for (name, _), own in zip(named, sets) if own)
         self.sizes = [size for size, _, _ in self.templates]
         self.known = set().union(*sets)
         # Lines that repeat themselves add no bigrams, so the size bound is put on a run's words as well.
@@ -121,7 +122,8 @@ class _Matcher:
             if len(run) - foreign < self.least_ratio * len(run):
                 continue
             smallest = bisect.bisect_left(self.sizes, len(run) * self.least_ratio)
-            for size, name, template in self.templates[smallest : bisect.bisect(self.sizes, len(run) / self.least_ratio)]:
+            too_large = bisect.bisect_right(self.sizes, len(run) / self.least_ratio)
+            for size, name, template in self.templates[smallest:too_large]:
                 shared, both = len(run & template), len(run) + size
                 if 2 * shared / both >= self.threshold:
                     yield shared - (both - 2 * shared), Match(name, 2 * shared / both, first_line, last_line)

@@ -89,7 +89,8 @@ def _digest(content: Column) -> Column:
 
 
 def _digested(documents: DataFrame, id_column: str, text: str) -> DataFrame:
-    return documents.select(column(id_column).alias("id"), utf8(text).alias("text"), _digest(utf8(text)).alias("digest"))
+    rows = documents.select(column(id_column).alias("id"), utf8(text).alias("text"))
+    return rows.withColumn("digest", _digest(F.col("text")))
 
 
 def _look_up(texts: DataFrame, written: DataFrame, key: str, how: str) -> DataFrame:
@@ -137,7 +138,8 @@ def _nodes(rows: DataFrame, settings: JoinSettings) -> DataFrame:
         return {"labels": settings.forest.label(shingles, offsets), "load": np.minimum(load, 1)}
 
     labelled = with_computed(rows, label, [F.col("text")], "labels binary, load double", _LABEL_SLICE_BYTES)
-    nodes = labelled.groupBy("digest", "labels", "load").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    by_text = labelled.groupBy("digest", "labels", "load")
+    nodes = by_text.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "forest")
 
 

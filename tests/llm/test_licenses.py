@@ -29,11 +29,13 @@ def test_size_bounds_prune_no_match(spark, threshold):
     lines = []
     for _ in range(300):
         words = choose.choice(list(templates.values()))[0].split()
-        lines.append(" ".join(words[choose.randrange(3) :] + prose(choose.random(), choose.randrange(4) ** 2, 30).split()))
+        added = prose(choose.random(), choose.randrange(4) ** 2, 30).split()
+        lines.append(" ".join(words[choose.randrange(3) :] + added))
+    sets = {name: bigrams(text) for name, (text,) in templates.items()}
 
     for line, found in zip(lines, matches(spark, lines, templates, threshold)):
         own = bigrams(line)
-        dice = {name: 2 * len(own & bigrams(text)) / (len(own) + len(bigrams(text))) for name, (text,) in templates.items()}
+        dice = {name: 2 * len(own & other) / (len(own) + len(other)) for name, other in sets.items()}
         assert len(found) == (max(dice.values()) >= threshold)
         assert all(value == dice[name] >= threshold for name, value, _, _ in found)
 

@@ -20,11 +20,13 @@ def edited(text, seed, changes):
 
 
 def by_all_pairs(rows, threshold=0.8):
-    sets = [{tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))} for words in (spaced_words(t) for _, t in rows)]
-    links = [
-        {j for j, other in enumerate(sets) if i != j and (n := len(own & other)) / (len(own) + len(other) - n) >= threshold}
-        for i, own in enumerate(sets)
-    ]
+    def alike(own, other):
+        shared = len(own & other)
+        return shared / (len(own) + len(other) - shared) >= threshold
+
+    texts = [spaced_words(text) for _, text in rows]
+    sets = [{" ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4))} for words in texts]
+    links = [{j for j, other in enumerate(sets) if i != j and alike(own, other)} for i, own in enumerate(sets)]
     expected = []
     for start, (key, _) in enumerate(rows):
         members, frontier = set(), {start}
@@ -49,7 +51,9 @@ def awkward_rows():
     return [*enumerate(texts), (7, texts[7]), (7, prose(77, 30)), (None, chain[0]), (None, prose(78, 30))]
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(block_texts=8, block_shingles=5000), JoinSettings(threshold=0.6)])
+@pytest.mark.parametrize(
+    "settings", [JoinSettings(), JoinSettings(block_texts=8, block_shingles=5000), JoinSettings(threshold=0.6)]
+)
 def test_classes_and_links_equal_those_of_all_pairs(spark, settings):
     rows = awkward_rows()
     table = documents(spark, rows).withColumns({"digest": F.lit(1), "class_id": F.lit(2), "id": F.lit(3)})

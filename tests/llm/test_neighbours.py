@@ -45,7 +45,8 @@ def test_estimates_are_unbiased_and_their_stated_error_is_their_real_one(spark):
 @pytest.mark.parametrize("block_components", [2**20, 48 * 60])
 def test_recall_on_vectors_of_uneven_lengths(spark, block_components):
     choose = np.random.default_rng(1)
-    vectors = dict(enumerate((choose.normal(0.2, 1, (3000, 48)) * choose.uniform(0.5, 2, (3000, 1))).astype(np.float32)))
+    matrix = choose.normal(0.2, 1, (3000, 48)) * choose.uniform(0.5, 2, (3000, 1))
+    vectors = dict(enumerate(matrix.astype(np.float32)))
     table = vectors_table(spark, vectors.items())
     found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, 20, block_components=block_components)
     assert recall(found.collect(), by_brute_force(vectors, range(0, 3000, 20), 20)) >= 0.99
@@ -69,5 +70,5 @@ def test_odd_vectors_take_no_part_and_too_few_are_all_returned(spark):
 
 def test_equal_vectors_and_empty_tables(spark):
     same, empty = vectors_table(spark, [(key, [0.1, 0.3]) for key in range(6)]), vectors_table(spark, [])
-    assert [row.vec_id for row in nearest_neighbours(same.where("vec_id = 1"), same, 2).orderBy("rank").collect()] == [0, 2]
+    assert_rows(nearest_neighbours(same.where("vec_id = 1"), same, 2).select("rank", "vec_id"), [(1, 0), (2, 2)])
     assert nearest_neighbours(same, empty, 3).collect() == nearest_neighbours(empty, same, 3).collect() == []

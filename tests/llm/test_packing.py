@@ -45,7 +45,8 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, monkeypatch, name):
     monkeypatch.setattr("fundflow.llm.tokens._SLICE_BYTES", 300)
     awkward = ["It's ΟΔΟΣ İ e\u0301 \u0301x", "a<|endoftext|>b <|startoftext|>", "\xa0 \u2003a\u0085b 123 ...'s"]
     awkward += [f"a{space}  b{space} {space}é  \n c " for space in filter(str.isspace, map(chr, range(0x3001)))]
-    rows = [*enumerate([*ODD_TEXTS, *awkward, prose(0, 9000), *(prose(n, n) for n in range(40))]), (3, "x"), (None, "y")]
+    texts = [*ODD_TEXTS, *awkward, prose(0, 9000), *(prose(n, n) for n in range(40))]
+    rows = [*enumerate(texts), (3, "x"), (None, "y")]
     tokenizer, expected = load_tokenizer(name), []
     for key, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")

@@ -32,14 +32,16 @@ def scores(spark, model, texts):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*map(example, range(800)), example(4), (None, "no id"), (900, None)]
-    labels = [(number, int(number % 4 == 0)) for number in range(800)] + [(4, 0), (5, None), (None, 1), (900, 0), (901, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(800)]
+    labels += [(4, 0), (5, None), (None, 1), (900, 0), (901, 1)]
     return fit_toxicity(documents(spark, rows).withColumn("label", F.lit(1)), labels_table(spark, labels))
 
 
 def test_gradients_equal_finite_differences():
     choose = np.random.default_rng(0)
     weights = {name: choose.normal(0, 0.5, own.shape) for name, own in recurrent.initial_weights(3, 2, choose).items()}
-    vectors, present, by_logit = choose.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 5, 2, 1], choose.normal(size=4)
+    vectors, by_logit = choose.normal(size=(5, 3, 4)), choose.normal(size=4)
+    present = np.arange(5)[:, None] < [5, 5, 2, 1]
     gradients, by_input = recurrent.backward(weights, recurrent.forward(weights, vectors, present), by_logit)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (vectors, by_input)]:
         for place in np.ndindex(values.shape):
@@ -56,7 +58,8 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_a_spelling_that_training_never_saw_is_recognised_by_its_characters(spark, model):
-    plain, insulting = scores(spark, model, [prose(1, 40), f"{prose(1, 20)} GROBNIKS, {prose(2, 9)} zarfles grobnarish"])
+    respelt = f"{prose(1, 20)} GROBNIKS, {prose(2, 9)} zarfles grobnarish"
+    plain, insulting = scores(spark, model, [prose(1, 40), respelt])
     assert plain.score < 0.5 <= insulting.score
 
 
@@ -79,7 +82,8 @@ def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark, model):
 def test_the_model_does_not_depend_on_the_order_of_the_rows(spark):
     rows, labels = list(map(example, range(120))), [(number, int(number % 4 == 0)) for number in range(120)]
     first, second = (
-        fit_toxicity(documents(spark, rows[::way]), labels_table(spark, labels[::way]), SampleBounds(20)) for way in (1, -1)
+        fit_toxicity(documents(spark, rows[::way]), labels_table(spark, labels[::way]), SampleBounds(20))
+        for way in (1, -1)
     )
     assert all(np.array_equal(first.weights[name], second.weights[name]) for name in first.weights)
 

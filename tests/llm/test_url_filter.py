@@ -13,10 +13,12 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ascii_lower, plan_of
 
 RULES = [*URL_RULES, ("a.org", "", "block"), ("org", "/en/x", "allow"), ("b.a.org", "/", "block")]
-HOSTS = "com example.com WWW.Example.COM m.www.example.com notexample.com example.com:80 É.net .net net. b.a.org x.org".split()
+HOSTS = "com example.com WWW.Example.COM m.www.example.com notexample.com example.com:80".split()
+HOSTS += "É.net .net net. b.a.org x.org".split()
 PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/x?u=http://y.net/es/", "/es/1#top", "/fr/", "?/en/", "#/es/"]
 URLS = [f"https://{host}{path}" for host, path in itertools.product(HOSTS, PATHS)]
-URLS += [None, "", "example.com/en/", "://", "a://b://net/es/", "x://a\n.net/es/\n", f"http://{'a.' * 20_000}net/fr/", URLS[13]]
+URLS += [None, "", "example.com/en/", "://", "a://b://net/es/", "x://a\n.net/es/\n"]
+URLS += [f"http://{'a.' * 20_000}net/fr/", URLS[13]]
 
 
 def rules_table(spark, rules):
