@@ -117,7 +117,8 @@ def with_typed_figures(lines: DataFrame) -> DataFrame:
         if field.name not in RATIO_AMOUNTS
     }
     texts = F.array(*(F.when(number.isNull(), F.col(name)) for name, number in numbers.items()))
-    unread = F.map_filter(F.map_from_arrays(F.lit([name.upper() for name in numbers]), texts), lambda _, v: v.isNotNull())
+    headings = F.lit([name.upper() for name in numbers])
+    unread = F.map_filter(F.map_from_arrays(headings, texts), lambda _, text: text.isNotNull())
     others = F.when(F.array_max(texts).isNull(), F.col("other_fields"))
     others = others.otherwise(F.coalesce(F.map_concat("other_fields", unread), unread))
     return lines.withColumns({**numbers, "other_fields": others})

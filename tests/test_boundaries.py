@@ -60,7 +60,8 @@ def check(spark, tmp_path):
 
 class TestFunds:
     def test_a_null_closing_value_and_exactly_thirty_days(self, check):
-        expect = check(daily_reports=[line(A, 1, 100, 8), line(A, 30, 200, 10), line(A, 31, None, 60), line(A, 32, 5, None)])
+        lines = [line(A, 1, 100, 8), line(A, 30, 200, 10), line(A, 31, None, 60), line(A, 32, 5, None)]
+        expect = check(daily_reports=lines)
         expect("monthly_fund_summary", (A, 202401, 3, 78, None, 0.2, 0.3), (A, 202402, 1, None, 5, None, None))
         expect(
             "rolling_redemptions",
@@ -72,7 +73,8 @@ class TestFunds:
 
     def test_a_spike_must_exceed_the_limit_of_a_history_that_varies(self, check):
         ratios = {A: [0, 0, 1, 2, 4], B: [0, 0, 1, 2, 4.5], C: [0, 1, 1, 1, 9], D: [0, 0, 1, 99]}
-        expect = check(daily_reports=[line(fund, n, 1, out) for fund in ratios for n, out in enumerate(ratios[fund], 1)])
+        lines = [line(fund, n, 1, out) for fund in ratios for n, out in enumerate(ratios[fund], 1)]
+        expect = check(daily_reports=lines)
         expect("redemption_spikes", (B, day(5), 4.5, 1.0, 1.0), history=3, least_history=3)
 
     def test_a_tie_or_a_null_ends_a_streak_but_a_gap_does_not(self, check):
@@ -109,7 +111,8 @@ class TestCalendar:
         )
 
     def test_assets_are_carried_from_a_weekend_but_redemptions_never(self, check):
-        expect = check(daily_reports=[line(A, 5, None, 1), line(A, 6, 0, 2), line(A, 10, None, 3)], bank_holidays=[(day(8),)])
+        lines = [line(A, 5, None, 1), line(A, 6, 0, 2), line(A, 10, None, 3)]
+        expect = check(daily_reports=lines, bank_holidays=[(day(8),)])
         expect(
             "business_day_panel",
             (A, day(5), True, 1, None, None),
@@ -182,7 +185,8 @@ class TestMonitoring:
 
     def test_a_mirror_may_skip_a_version_be_early_or_never_follow(self, check):
         manifest = [(f"{MAIN}a.csv", at(version), at(10 + version)) for version in range(5)]
-        manifest += [(f"{MIRROR}a.csv", at(version), run) for version, run in ((0, at(11)), (2, at(12, -0.5)), (0, at(13)))]
+        copies = [(0, at(11)), (2, at(12, -0.5)), (0, at(13))]
+        manifest += [(f"{MIRROR}a.csv", at(version), run) for version, run in copies]
         check(mirror_manifest=manifest)(
             "mirror_lag",
             (MIRROR, "a.csv", at(1), at(11), at(12, -0.5), 86_399),
@@ -221,7 +225,8 @@ class TestRegister:
         register += [entry("3", status="x"), entry("4", 1), entry("5"), entry("5")]
         products = [("1", "p"), ("1", "q"), (None, "r"), ("2", "s"), ("3", "t"), ("4", "u")]
         expect = check(fund_register=register, product_registry=products)
-        expect("register_product_matches", (1, 1, "1", "a", "X", "p"), (1, 2, "1", "a", "X", "q"), (2, 3, None, "b", "X", "r"))
+        pairs = [(1, 1, "1", "a", "X", "p"), (1, 2, "1", "a", "X", "q"), (2, 3, None, "b", "X", "r")]
+        expect("register_product_matches", *pairs)
         expect("register_product_coverage", ("X", 6, 4, 1, 7, 1 / 3))
         expect("alert_digest", ("X", 2, "2 fundo(s) não cadastrado(s) na rotina diária", "02 Z\n02 z"))
         expect(
@@ -234,7 +239,8 @@ class TestRegister:
 
     def test_exactly_one_edit_and_exactly_four_fifths_of_the_words(self, check):
         register = [entry("1234", name="Ação b c d"), entry("1239", status="x")]
-        products = [("234", "D, C, B, ACAO, e"), ("12344", "acao b c"), ("1x34", None), ("2134", "*"), ("1239", "acao b c d")]
+        products = [("234", "D, C, B, ACAO, e"), ("12344", "acao b c"), ("1x34", None)]
+        products += [("2134", "*"), ("1239", "acao b c d")]
         expect = check(fund_register=register, product_registry=products)
         expect("product_key_suggestions", ("1234", 1, "234"), ("1234", 2, "12344"), ("1234", 3, "1x34"))
         expect("product_name_matches", (1, 1, "1234", 0.8))
@@ -243,7 +249,8 @@ class TestRegister:
         reports = [line(A, 1, 5, 2), line(A, 32, None, 3), line(B, 2), line(C, 31), line(D, 2)]
         register = [entry(A), entry(A, admin="Y"), entry(B), entry(C, status="x")]
         expect = check(daily_reports=reports, fund_register=register, product_registry=[("1", "p"), (B, "q")])
-        expect("register_report_mismatches", (A, "silent", day(1)), (C, "not_active", day(31)), (D, "not_listed", day(2)))
+        findings = [(A, "silent", day(1)), (C, "not_active", day(31)), (D, "not_listed", day(2))]
+        expect("register_report_mismatches", *findings)
         expect("unregistered_fund_assets", (A, "Y", 2, day(32), None, 5))
 
     def test_absence_ends_a_run_and_names_link_funds(self, check):
@@ -251,7 +258,8 @@ class TestRegister:
         register += [entry(C, 3, "m"), entry(C, 3, "m"), entry(D, 1, "N")]
         expect = check(fund_register=register)
         runs = [(A, 1, 2, "n"), (A, 3, None, "n"), (B, 1, 2, "m"), (B, 2, None, "n"), (C, 3, None, "m"), (D, 1, 2, "N")]
-        expect("register_history", *((fund, day(start), day(end), name, ACTIVE_STATUS, "X") for fund, start, end, name in runs))
+        history = [(fund, day(start), day(end), name, ACTIVE_STATUS, "X") for fund, start, end, name in runs]
+        expect("register_history", *history)
         expect("register_snapshot_difference", (4, "register_03.csv", A, "n", ACTIVE_STATUS, "X", None, None))
         expect("fund_identity_groups", (A, A, 3), (B, A, 3), (C, A, 3), (D, D, 1))
 
@@ -281,7 +289,8 @@ class TestQuality:
         lines += [line("1", 1, None), line(A, 2, 0), line(A, 3, 0), line(A, 4, 1, -5)]
         expect = check(daily_reports=lines)
         reasons = "missing_date bad_date missing_fund superseded first_report missing_amount zero_over_zero".split()
-        expect("rejected_reports", *((n, row[0], row[1] and A, row[2], why) for n, (row, why) in enumerate(zip(lines, reasons), 1)))
+        rejected = [(n, row[0], row[1] and A, row[2], why) for n, (row, why) in enumerate(zip(lines, reasons), 1)]
+        expect("rejected_reports", *rejected)
         expect(
             "stage_counts",
             ("read", 8, day(0), day(4)),
@@ -289,7 +298,8 @@ class TestQuality:
             ("deduplicated", 5, day(0), day(4)),
             ("with_ratio", 1, day(4), day(4)),
         )
-        expect("backfill_date_check", (FILE, 7, 1, 1, 1, 2, "2024-02-30", False), ("other.csv", 1, 0, 0, 1, None, None, True))
+        files = [(FILE, 7, 1, 1, 1, 2, "2024-02-30", False), ("other.csv", 1, 0, 0, 1, None, None, True)]
+        expect("backfill_date_check", *files)
         expect("repeated_reports", (A, day(1), 2, 2, 2, 4, 5, 7, None))
         order = [(4, A, 1), (5, A, 1), (6, A, 2), (7, A, 3), (8, A, 4), (2, A, None), (3, None, 0), (1, None, None)]
         expect("sorted_reports", *((seq, place, fund, day(date)) for place, (seq, fund, date) in enumerate(order, 1)))

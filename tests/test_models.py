@@ -62,7 +62,7 @@ class TestForecast:
         def forecasts(months):
             # Each fund redeems in February four times its share of January.
             rows = [(str(n), date(2024, 1, 1), 1.0, 0.0) for n in range(1, 14)]
-            rows += [(str(n), date(2024, month, 2), 1.0, n * 4**month / 10**4) for n in range(1, 14) for month in months]
+            rows += [(str(n), date(2024, m, 2), 1.0, n * 4**m / 10**4) for n in range(1, 14) for m in months]
             reports = spark.createDataFrame(rows, "co_prd string, dt_ref date, vl_patrim_liq double, resg_dia double")
             return dict(forecast_month(reports, 202403).funds.drop("actual").collect())
 
