@@ -20,7 +20,10 @@ def split_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The key columns are the left side's.
     """
-    others = [f"_right_{key}" for key in keys]
+    prefix = "_right_"
+    while any(name.lower().startswith(prefix) for name in (*left.columns, *right.columns)):
+        prefix += "_"
+    others = [prefix + key for key in keys]
     right = right.withColumnsRenamed(dict(zip(keys, others)))
     # Equal numbers of different types hash differently, so both sides are hashed as their common type.
     types = [field.dataType for field in left.select(*keys).union(right.select(*others)).schema]
