@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.batches import column, positions_in, share, utf8, with_computed
+from fundflow.llm.batches import column, positions_in, share, unused_name, utf8, with_computed
 from fundflow.llm.suffix_automaton import SuffixAutomaton
 from fundflow.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from fundflow.storage.scratch import materialize
@@ -64,15 +64,16 @@ def decontaminate(
     items = items.select(column(item_id).cast("string").alias("id"), utf8(item_text).alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + F.coalesce(F.length("id"), F.lit(0)))).first()[0] or 1
     passes = math.ceil(size / automaton_bytes)
-    inputs = [utf8(text)]
+    source = unused_name(documents, "source_text")
+    documents, inputs = documents.withColumn(source, column(text)), [utf8(source)]
     for number in range(passes):
         if number:
             documents = materialize(documents, "decontamination")
         dealt = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).collect()
         index = share(documents.sparkSession, _ItemIndex(dealt, limits))
         documents = with_computed(documents, lambda *lists, index=index: index.value.scan(*lists), inputs, _FIELDS)
-        inputs = [utf8(text), F.struct("longest_match", "items", "spans")]
-    return documents.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), column(text)))
+        inputs = [utf8(source), F.struct("longest_match", "items", "spans")]
+    return documents.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), source)).drop(source)
 
 
 class _ItemIndex:

@@ -88,4 +88,6 @@ def test_empty_tables_and_clashing_columns(spark):
     table = documents(spark, [(1, "a b")]).withColumns({"N_HIT": F.lit("old"), "a.b": F.lit(7), "item_id": F.lit(8)})
     result = decontaminate(table, items_table(spark, []))
     assert_rows(result.select("`a.b`", "item_id", "n_words", "n_hit", "clean_text"), [(7, 8, 2, 0, "a b")])
+    again = decontaminate(result, items_table(spark, [(1, "c")]), text="clean_text")
+    assert again.columns == result.columns and again.first().clean_text == "a b"
     assert decontaminate(documents(spark, []), items_table(spark, [(1, "a")])).collect() == []

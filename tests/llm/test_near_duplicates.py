@@ -64,7 +64,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     base, other = prose(1, 200), prose(2, 200)
     rows = [(5, base), (3, edited(base, 1, 1)), (3, edited(base, 1, 1)), (None, base), (3, other), (8, None), (9, "")]
     rows += [(None, prose(3, 50))] * 2
-    table = documents(spark, rows).withColumns({"digest": F.lit(1), "Place": F.lit(2), "a.b": F.lit(3)})
+    table = documents(spark, rows).withColumns({"_right_digest": F.lit(1), "Place": F.lit(2), "a.b": F.lit(3)})
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert_rows(kept, [(*row, 1, 2, 3) for row in (rows[1], rows[4], rows[5], rows[7])])

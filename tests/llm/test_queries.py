@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from fundflow.llm import queries, queries_sql
+from fundflow.llm.__main__ import main
 from fundflow.llm.tokens import load_tokenizer
 from tests.compare import SPARK_TYPES, assert_rows
 from tests.llm.test_near_duplicates import by_all_pairs
@@ -39,9 +40,10 @@ def test_a_query_matches_its_sql(spark, medium_data, sql, query, statement):
     assert_rows(result.select(expected.columns), expected.fetchall())
 
 
-def test_exactly_the_documents_with_a_notice_have_a_licence(spark, medium_data, sql):
+def test_exactly_the_documents_with_a_notice_have_a_licence(spark, medium_data, sql, tmp_path):
     noticed = sql("SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)license|rights reserved')").fetchall()
-    assert_rows(queries.license_matches(spark, medium_data).where("dice = 1").select("doc_id"), noticed)
+    main(["license_matches", f"--data-dir={medium_data}", f"--output={tmp_path}/found"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/found").where("n_matches > 0").select("doc_id"), noticed)
 
 
 def test_held_out_toxicity_labels_are_predicted(spark, medium_data, sql):
