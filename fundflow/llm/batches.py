@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code over the texts of a table, a few megabytes at a time."""
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -51,14 +51,21 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of texts of at most ``limit`` bytes. A longer text is a run of its own."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
-        yield slice(start, end)
-        start = end
+def in_slices(batches: Iterable[Sequence[pa.Array]], limit: int = SLICE_BYTES) -> Iterator[list[list]]:
+    """The columns of the batches as lists, so many rows at a time that the first has at most ``limit`` bytes.
+
+    A longer text is a slice of its own.
+    """
+    for columns in batches:
+        offsets = offsets_of(pc.binary_length(columns[0]).to_numpy())
+        start = 0
+        while start < len(columns[0]):
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+            yield [values[start:end].to_pylist() for values in columns]
+            start = end
+            # A worker outlives its task, and both allocators would otherwise keep the most that they ever held.
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def positions_in(keys: pa.Array, known: pa.Array) -> np.ndarray:
@@ -85,16 +92,15 @@ def with_computed(
     schema = StructType.fromDDL(fields)
     wanted = list(to_arrow_type(schema))
 
-    def computed(*arrays: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct(wanted))]
-        for part in slices(arrays[0], slice_bytes):
-            values = compute(*(array[part].to_pylist() for array in arrays))
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in in_slices((batch.flatten() for batch in batches), slice_bytes):
+            values = compute(*lists)
             columns = [pa.array(values[field.name], field.type) for field in wanted]
-            parts.append(pa.StructArray.from_arrays(columns, fields=wanted))
-        return pa.concat_arrays(parts)
+            yield pa.StructArray.from_arrays(columns, fields=wanted)
 
+    result = F.arrow_udf(computed, schema)(F.struct(*(value.alias(f"_{at}") for at, value in enumerate(inputs))))
     # Behind a generator the function runs once, even if a later filter uses its result.
-    return rows.select(*other_columns(rows, schema.names), F.inline(F.array(F.arrow_udf(computed, schema)(*inputs))))
+    return rows.select(*other_columns(rows, schema.names), F.inline(F.array(result)))
 
 
 class _Parcel:

@@ -2,7 +2,7 @@
 
 A key is whatever a model splits a text into, such as a word or a byte in its context. A fixed number of the most
 frequent keys is broadcast and looked up in place. Only the other occurrences are joined to the table, so the sums
-are exact and the join never sees the hottest keys.
+are exact and the join is spared the hottest keys.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.batches import column, positions_in, share, slices, utf8, with_computed
+from fundflow.llm.batches import column, in_slices, positions_in, share, utf8, with_computed
 from fundflow.llm.words import Keys
 from fundflow.operators.joins import split_join
 from fundflow.operators.rows import union_by_name
@@ -22,6 +22,7 @@ from fundflow.storage.scratch import materialize
 Split = Callable[[list[bytes]], Keys]
 
 BROADCAST_KEYS = 400_000
+_BROADCAST_KEY_BYTES = 64
 _MOST_PENDING_COUNTS = 1_200_000
 
 
@@ -41,43 +42,44 @@ class Lexicon:
         return [name for name in self.table.columns if name not in ("key", "seen")]
 
     def most_frequent(self, count: int) -> pa.Table:
-        """At most so many keys with their values: all those above the least frequency that allows it."""
+        """At most so many short keys with their values: all those above the least frequency that allows it."""
         # Frequencies are classed by their logarithm, which bounds the histogram at a few hundred rows.
         level = F.floor(8 * F.log2("seen"))
         histogram = sorted(self.table.groupBy(level).count().collect(), reverse=True)
         fitting = int(np.searchsorted(np.cumsum([keys for _, keys in histogram]), count, "right"))
         chosen = level >= histogram[fitting - 1][0] if fitting else F.lit(False)
-        return self.table.where(chosen).drop("seen").toArrow()
+        is_short = F.octet_length(F.col("key").cast("string")) <= _BROADCAST_KEY_BYTES
+        return self.table.where(chosen & is_short).drop("seen").toArrow()
 
 
 def count_keys(documents: DataFrame, text: str, training: Column, split: Split, key_type: str) -> DataFrame:
     """One row per ``key``: its occurrences in all texts, ``seen``, and in the training texts, ``trained``."""
 
     def merged(parts: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("seen", "sum"), ("trained", "sum")])
+        by_key = pa.concat_tables(parts).group_by("key", use_threads=False)
+        sums = by_key.aggregate([("seen", "sum"), ("trained", "sum")])
         return pa.table({"key": sums["key"], "seen": sums["seen_sum"], "trained": sums["trained_sum"]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.Table] = []
-        for texts, trains in (batch.columns for batch in batches):
-            for part in slices(texts):
-                keys = split(texts[part].to_pylist())
-                held_out = np.repeat(~trains[part].to_numpy(zero_copy_only=False), keys.sizes())
-                seen = np.bincount(keys.codes, minlength=len(keys.distinct))
-                trained = seen - np.bincount(keys.codes[held_out], minlength=len(seen))
-                pending.append(pa.table({"key": keys.distinct, "seen": seen, "trained": trained}))
-                if sum(map(len, pending)) > _MOST_PENDING_COUNTS:
-                    pending = [merged(pending)]
-                    if len(pending[0]) > _MOST_PENDING_COUNTS // 2:
-                        yield from pending.pop().to_batches(2**16)
+        for texts, trains in in_slices(batch.columns for batch in batches):
+            keys = split(texts)
+            held_out = np.repeat(np.logical_not(trains), keys.sizes())
+            seen = np.bincount(keys.codes, minlength=len(keys.distinct))
+            trained = seen - np.bincount(keys.codes[held_out], minlength=len(seen))
+            pending.append(pa.table({"key": keys.distinct, "seen": seen, "trained": trained}))
+            if sum(map(len, pending)) > _MOST_PENDING_COUNTS:
+                pending = [merged(pending)]
+                if len(pending[0]) > _MOST_PENDING_COUNTS // 2:
+                    yield from pending.pop().to_batches(2**16)
         if pending:
             yield from merged(pending).to_batches(2**16)
 
     flagged = documents.select(utf8(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counted = flagged.mapInArrow(count, f"key {key_type}, seen long, trained long")
     # Each task has combined its own counts, so Spark need not try again before the shuffle.
-    totals = counted.repartition("key").groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
-    return materialize(totals, "counts")
+    by_key = counted.repartition("key").groupBy("key")
+    return materialize(by_key.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")), "counts")
 
 
 def sum_per_text(

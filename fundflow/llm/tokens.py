@@ -6,15 +6,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundflow.llm.batches import column, offsets_of, positions_in, share, utf8, with_computed
+from fundflow.llm.batches import column, share, utf8, with_computed
 from fundflow.llm.words import WHITE_SPACE, Keys, split_before_spaces, split_words
 
 _REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
+_IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 4 * 2**20
 # Shows whether a tokenizer gives the same ids when it is asked word by word.
 _PROBE = b" It's  one\ttest,\n\nof 12 (caf\xc3\xa9)\x0bwords \r\n"
@@ -68,7 +70,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.plain_specials = tokenizer, tokenizer.encode_special_tokens
-        self.words, self.word_ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
+        self.memory = pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
         probe = [_PROBE + b"".join(f"a {token} b".encode() for token in tokenizer.get_added_tokens_decoder().values())]
         expected, _ = self._by_text(probe)
         splits = (partial(split_words, separators=WHITE_SPACE, lower=False), split_before_spaces)
@@ -82,23 +84,25 @@ class Encoder:
 
     def _by_text(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encodings = (self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        ids = pa.array([encoding.ids for encoding in encodings], self.word_ids.type)
+        ids = pa.array([encoding.ids for encoding in encodings], _IDS)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _by_word(self, words: Keys) -> tuple[np.ndarray, np.ndarray]:
-        while self.words.nbytes + self.word_ids.nbytes > _REMEMBERED_BYTES:
-            # The frequent words are among the first that were met.
-            self.words, self.word_ids = self.words[: len(self.words) // 2], self.word_ids[: len(self.words) // 2]
-        places = positions_in(words.distinct, self.words)
-        unknown = words.distinct.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(unknown))
-        asked = [self._ask(unknown.slice(start, _WORDS_PER_CALL)) for start in range(0, len(unknown), _WORDS_PER_CALL)]
-        self.words, self.word_ids = pa.concat_arrays([self.words, unknown]), pa.concat_arrays([self.word_ids, *asked])
-        ids = self.word_ids.take(places).take(words.codes)
+        places = pc.index_in(self.memory["word"], words.distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words.distinct)), known)
+        new_words = words.distinct.take(unknown)
+        asked = [self._ask(new_words.slice(at, _WORDS_PER_CALL)) for at in range(0, len(unknown), _WORDS_PER_CALL)]
+        ids = pa.chunked_array([*self.memory["ids"].filter(places.is_valid()).chunks, *asked], _IDS).combine_chunks()
+        # The frequent words are among the first that are met, so a full memory can stay as it is.
+        if asked and self.memory.nbytes < _REMEMBERED_BYTES:
+            learnt = pa.table({"word": new_words, "ids": pa.concat_arrays(asked)})
+            self.memory = pa.concat_tables([self.memory, learnt])
+        ids = ids.take(np.argsort(np.concatenate([known, unknown]))[words.codes])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
 
-    def _ask(self, words: pa.Array) -> pa.LargeListArray:
+    def _ask(self, words: pa.Array) -> pa.ListArray:
         spelt = [word.decode(errors="replace") for word in words.to_pylist()]
         encoding = self.tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(spelt) + 1))
-        return pa.LargeListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
+        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.uint32))
