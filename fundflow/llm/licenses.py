@@ -84,7 +84,7 @@ class _Matcher:
         self.templates = sorted((len(own), name, own) for (name, _), own in zip(named, sets) if own)
         self.sizes = [size for size, _, _ in self.templates]
         self.known = set().union(*sets)
-        # Lines that repeat themselves add no bigrams, so the size bound is put on a run's words as well.
+        # Lines that repeat themselves add no bigrams, so the size bound is also put on the words of several lines.
         self.most_words = words.sizes().max(initial=0) / self.least_ratio
 
     def scan(self, texts: list[bytes]) -> list[list[Match]]:
@@ -111,7 +111,7 @@ class _Matcher:
         for last_line, (start, end) in enumerate(zip(bounds, bounds[1:]), first_line):
             if start == end:
                 continue
-            if end - bounds[0] > self.most_words:
+            if last_line > first_line and end - bounds[0] > self.most_words:
                 return
             added = set(bigrams[max(start - 1, bounds[0]) : end - 1].tolist()) - run
             run |= added

@@ -61,6 +61,12 @@ def test_changed_wording_spelling_and_several_licences(spark):
     assert mention == []
 
 
+def test_a_text_that_repeats_itself_is_scanned_to_its_end(spark):
+    notice = "Licensed under the Apache License, Version 2.0. "
+    found = matches(spark, [notice * 5000, "of the\n" * 500 + notice])
+    assert [[(name, line) for name, _, line, _ in own] for own in found] == [[("Apache-2.0", 1)], [("Apache-2.0", 501)]]
+
+
 def test_ties_go_to_the_first_name_and_runs_end_with_their_text(spark):
     templates = {"B": ["one two three"], "A": ["one two three"], "C": [""]}
     assert matches(spark, ["one two", "three", "One, two, three!"], templates) == [[], [], [("A", 1.0, 1, 1)]]
