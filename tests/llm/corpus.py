@@ -3,7 +3,9 @@
 import random
 import re
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ODD_TEXTS = [None, "", " \t\n", "x", "ÉCOLE École école", "a\x00b\x0bc\x1cd\xa0e", "...", "🙂 🙂"]
 
@@ -19,6 +21,18 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     return spark.createDataFrame(rows, "doc_id long, text string").coalesce(partitions)
 
 
+def with_failing_tasks(table: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads their texts fails at its first attempt."""
+
+    @F.udf("string")
+    def fails_at_first(text):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stands for a lost executor")
+        return text
+
+    return table.withColumn("text", fails_at_first("text"))
+
+
 def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 

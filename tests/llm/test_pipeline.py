@@ -9,7 +9,7 @@ from fundflow.llm.queries import PACKING_TOKENIZER
 from fundflow.llm.tokens import load_tokenizer
 from fundflow.storage.scratch import materialize
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_failing_tasks
 from tests.llm.test_toxicity import example
 
 ITEM, LONG = prose(5000, 20), prose(5001, 20_000)
@@ -39,7 +39,7 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
+def test_each_stage_removes_its_own_cases_and_nothing_else_although_tasks_fail(spark, data_dir):
     kept = [
         [*(CLEAN | CONTAMINATED | QUOTING).items(), *COPIES],
         [*(CLEAN | CONTAMINATED | QUOTING).items()],
@@ -47,7 +47,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     ]
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for (name, stage), rows in zip(corpus_pipeline.STAGES, kept):
-        docs, expected = materialize(stage(spark, docs, data_dir), name), with_columns(documents(spark, rows))
+        docs = materialize(stage(spark, with_failing_tasks(docs), data_dir), name)
+        expected = with_columns(documents(spark, rows))
         assert docs.dtypes == expected.dtypes
         assert_rows(docs, expected.collect())
 
