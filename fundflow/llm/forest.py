@@ -33,7 +33,7 @@ def shingle(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
 class Forest:
     """A text has a label of ``depth`` MinHash digits in each tree. Alike texts have long prefixes in common."""
 
-    trees: int = 32
+    trees: int = 48
     depth: int = 8
     seed: int = 0
 

@@ -37,7 +37,7 @@ class JoinSettings:
     shingle_words: int = 5
     threshold: float = 0.8
     #: The least chance of finding a pair that lies exactly on the threshold. Closer pairs are surer still.
-    recall: float = 0.9999
+    recall: float = 0.999999
     forest: Forest = Forest()
     #: A block holds about this many texts and shingles at most. Neither affects the result.
     block_texts: int = 1024
