@@ -23,7 +23,7 @@ MOST_TEMPLATE_BYTES = 16 * 2**20
 
 # Spellings that count as the same word, and typographic marks that count as punctuation.
 _VARIANTS = {b"licence": b"license", b"licenced": b"licensed", b"sublicence": b"sublicense", b"https": b"http"}
-_TYPOGRAPHY = r"[ ©‐-‧]"
+_TYPOGRAPHY = r"[\x{A0}\x{A9}\x{2010}-\x{2027}]"
 
 
 class Match(NamedTuple):
