@@ -14,10 +14,9 @@ from tokenizers import Tokenizer
 from fundflow.llm.batches import column, share, utf8, with_computed
 from fundflow.llm.words import WHITE_SPACE, Keys, split_before_spaces, split_words
 
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
-_SLICE_BYTES = 4 * 2**20
 # Shows whether a tokenizer gives the same ids when it is asked word by word.
 _PROBE = b" It's  one\ttest,\n\nof 12 (caf\xc3\xa9)\x0bwords \r\n"
 
@@ -59,7 +58,7 @@ def token_pieces(
 
     texts = documents.select(column(id_column).alias("id"), utf8(text).alias("text"))
     fields = "doc_tokens long, pieces array<struct<start: long, ids: binary>>"
-    tokenized = with_computed(texts, cut, [F.col("text")], fields, _SLICE_BYTES)
+    tokenized = with_computed(texts, cut, [F.col("text")], fields)
     pieces = tokenized.select("id", "doc_tokens", F.inline("pieces"))
     length = (F.length("ids") / 4).cast("long")
     return pieces.select(F.col("id").alias(id_column), "doc_tokens", "start", length.alias("length"), "ids")

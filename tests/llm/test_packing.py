@@ -40,9 +40,9 @@ def test_the_plan_equals_placing_each_piece_in_the_emptiest_pack(histogram):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_hold_exactly_the_tokenizers_ids(spark, monkeypatch, name):
+def test_pieces_hold_exactly_the_tokenizers_ids(spark, configure, monkeypatch, name):
     monkeypatch.setattr("fundflow.llm.tokens._REMEMBERED_BYTES", 500)
-    monkeypatch.setattr("fundflow.llm.tokens._SLICE_BYTES", 300)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     awkward = ["It's ΟΔΟΣ İ e\u0301 \u0301x", "a<|endoftext|>b <|startoftext|>", "\xa0 \u2003a\u0085b 123 ...'s"]
     awkward += [f"a{space}  b{space} {space}é  \n c " for space in filter(str.isspace, map(chr, range(0x3001)))]
     texts = [*ODD_TEXTS, *awkward, prose(0, 9000), *(prose(n, n) for n in range(40))]
