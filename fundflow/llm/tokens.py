@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundflow.llm.batches import column, share, utf8, with_computed
-from fundflow.llm.words import WHITE_SPACE, Keys, split_before_spaces, split_words
+from fundflow.llm.words import WHITE_SPACE, Keys, split_before_spaces, split_uncased, split_words
 
 _REMEMBERED_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
 # Shows whether a tokenizer gives the same ids when it is asked word by word.
-_PROBE = b" It's  one\ttest,\n\nof 12 (caf\xc3\xa9)\x0bwords \r\n"
+_PROBE = b" It's  one\ttest,\n\nof 12 (caf\xc3\xa9)\x0bWords. \r\n"
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -72,7 +72,7 @@ class Encoder:
         self.memory = pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
         probe = [_PROBE + b"".join(f"a {token} b".encode() for token in tokenizer.get_added_tokens_decoder().values())]
         expected, _ = self._by_text(probe)
-        splits = (partial(split_words, separators=WHITE_SPACE, lower=False), split_before_spaces)
+        splits = (split_uncased, partial(split_words, separators=WHITE_SPACE, lower=False), split_before_spaces)
         self.split = next((split for split in splits if np.array_equal(self._by_word(split(probe))[0], expected)), None)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

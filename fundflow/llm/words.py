@@ -5,13 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from fundflow.llm.batches import offsets_of
+from fundflow.llm.batches import offsets_of, ranges
 
 # The two sets of bytes that can separate words. Bytes outside ASCII always belong to a word.
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+_CASE_BIT = 0x20
+
 
 @dataclass
 class Keys:
@@ -55,6 +58,27 @@ def split_words(texts: list[bytes], separators: bytes, *, lower: bool = True) ->
     return Words(distinct, codes, np.searchsorted(starts, origins), starts, ends, origins)
 
 
+def split_uncased(texts: list[bytes]) -> Keys:
+    """Words between white space, in fewer spellings: no capital first letter, and a final stop or comma apart.
+
+    Either change is made only next to another ASCII letter, where Unicode normalisation cannot be affected by it.
+    """
+    words = split_words(texts, WHITE_SPACE, lower=False)
+    bounds = offsets_of(pc.binary_length(words.distinct).to_numpy())
+    content = np.frombuffer(words.distinct.buffers()[2] or b"", np.uint8)[: bounds[-1]].copy()
+    is_letter = ((content | _CASE_BIT) >= ord("a")) & ((content | _CASE_BIT) <= ord("z"))
+    longer = np.flatnonzero(np.diff(bounds) > 1)
+    first, last = bounds[longer], bounds[longer + 1] - 1
+    content[first[is_letter[first] & is_letter[first + 1]]] |= _CASE_BIT
+    has_stop = np.isin(content[last], list(b".,")) & is_letter[last - 1]
+
+    distinct, codes = _numbered(content.tobytes(), np.sort(np.concatenate([bounds, last[has_stop]])))
+    parts = np.ones(len(words.distinct), np.int64)
+    parts[longer[has_stop]] = 2
+    sizes = parts[words.codes]
+    return Keys(distinct, codes[ranges(offsets_of(parts)[words.codes], sizes)], offsets_of(sizes)[words.offsets])
+
+
 def split_before_spaces(texts: list[bytes]) -> Keys:
     """Pieces that add up to the texts: words with the spaces before them. No run of white space is divided."""
     joined, origins = b"".join(texts), offsets_of([len(text) for text in texts])

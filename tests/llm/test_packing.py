@@ -44,6 +44,7 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, configure, monkeypatch, n
     monkeypatch.setattr("fundflow.llm.tokens._REMEMBERED_BYTES", 500)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     awkward = ["It's ΟΔΟΣ İ e\u0301 \u0301x", "a<|endoftext|>b <|startoftext|>", "\xa0 \u2003a\u0085b 123 ...'s"]
+    awkward += ["J\u030c Ja\u030c. A. AB, a.. a,. 1. é. we'll. 'S. <|ENDOFTEXT|>. Ab<|endoftext|>c. [a @a {."]
     awkward += [f"a{space}  b{space} {space}é  \n c " for space in filter(str.isspace, map(chr, range(0x3001)))]
     texts = [*ODD_TEXTS, *awkward, prose(0, 9000), *(prose(n, n) for n in range(40))]
     rows = [*enumerate(texts), (3, "x"), (None, "y")]
