@@ -2,6 +2,9 @@
 
 The turns that both begin with are the prompt, which is rendered and tokenized once. What follows in each is its
 completion, with a mask that selects the assistant's tokens for the loss.
+
+No row has to hold a whole conversation. Its turns are gathered into *segments* of bounded length, of which an
+ordinary conversation has one, and the common prefix is followed from one segment into the next.
 """
 
 import itertools
@@ -15,6 +18,11 @@ from tokenizers import Tokenizer
 
 from fundflow.llm.batches import column, offsets_of, other_columns, share, unused_name, with_computed
 from fundflow.llm.tokens import Encoder
+from fundflow.operators.joins import split_join
+from fundflow.operators.ordering import with_row_number
+from fundflow.storage.scratch import materialize
+
+SEGMENT_TURNS = 512
 
 _PARTS = ("prompt", "chosen", "rejected")
 _RUNS_PER_TURN = 5
@@ -38,17 +46,45 @@ class ChatTemplate:
 
 
 def gather_turns(
-    turns: DataFrame, *, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text"
+    turns: DataFrame,
+    *,
+    key: str = "conv_id",
+    order: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """One row per conversation, which is one training example: its key and its ``messages`` in order.
+    """A row for every ``segment_turns`` turns of a conversation: its key, ``segment`` from 0, and its ``messages``.
+
+    ``divided`` marks the conversations with more rows than a segment takes. Only those are numbered, by a range
+    sort, so a key that floods the table spreads over many tasks.
 
     Turns without a key belong to no conversation and are left out. Repeated rows count once. Turns of the same
     number are ordered by role and text, and those without a number come first. Other columns are ignored.
     """
-    named = turns.select(*map(column, (key, order, role, text))).toDF("key", "turn", "role", "content")
-    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "content")))
-    messages = F.transform(ordered, lambda turn: turn.dropFields("turn")).alias("messages")
-    return named.where(F.col("key").isNotNull()).groupBy(F.col("key").alias(key)).agg(messages)
+    fields = [column(order).alias("number"), column(role).alias("role"), column(text).alias("content")]
+    named = turns.select(column(key).alias("key"), F.struct(*fields).alias("turn")).where(F.col("key").isNotNull())
+    long_keys = materialize(named.groupBy("key").count().where(F.col("count") > segment_turns).drop("count"), "keys")
+    short = split_join(named, long_keys, ["key"], "left_anti")
+    long = with_row_number(split_join(named, long_keys, ["key"], "left_semi").distinct(), ["key", "turn"])
+    long = split_join(long, long.groupBy("key").agg(F.min("row_no").alias("first_row")), ["key"])
+
+    segment = F.call_function("div", F.col("row_no") - F.col("first_row"), F.lit(segment_turns))
+    placed = long.select("key", "turn", segment.alias("segment"), F.lit(True).alias("divided"))
+    placed = placed.union(short.select("key", "turn", F.lit(0), F.lit(False)))
+    messages = F.transform(F.sort_array(F.collect_set("turn")), lambda turn: turn.dropFields("number"))
+    return placed.groupBy(F.col("key").alias(key), "segment", "divided").agg(messages.alias("messages"))
+
+
+def pair_segments(chosen: DataFrame, rejected: DataFrame, *, key: str = "conv_id") -> DataFrame:
+    """Two results of :func:`gather_turns` side by side, as ``chosen`` and ``rejected``; null where one has ended."""
+    first, second = (
+        rows.select(column(key), "segment", "divided", "messages").toDF("key", "segment", f"{side}_divided", side)
+        for side, rows in zip(_PARTS[1:], (chosen, rejected))
+    )
+    divided = F.greatest("chosen_divided", "rejected_divided").alias("divided")
+    both = first.join(second, ["key", "segment"], "full")
+    return both.select(F.col("key").alias(key), "segment", divided, "chosen", "rejected")
 
 
 def format_preferences(
@@ -58,6 +94,7 @@ def format_preferences(
     *,
     chosen: str = "chosen",
     rejected: str = "rejected",
+    segments_of: str | None = None,
 ) -> DataFrame:
     """Format two columns of messages, arrays of ``role`` and ``content``. These columns are added or replaced:
 
@@ -70,11 +107,21 @@ def format_preferences(
 
     A null conversation has no turns, and a null message, role or content is empty. Nothing is truncated. Each row
     gives one row, also if it is repeated, and an empty table gives none.
+
+    ``segments_of`` names the key if the rows are segments, as from :func:`pair_segments`. A conversation's texts, ids
+    and masks are then those of its rows in the order of ``segment``, and ``usable`` speaks of all of them together.
     """
-    first, second, parts = (unused_name(pairs, name) for name in ("first", "second", "parts"))
+    first, second, parts, whole = (unused_name(pairs, name) for name in ("first", "second", "parts", "whole"))
     pairs = pairs.withColumns({first: _without_nulls(column(chosen)), second: _without_nulls(column(rejected))})
     agreeing = F.array_append(F.zip_with(first, second, lambda one, other: one.eqNullSafe(other)), False)
     common = (F.array_position(agreeing, False) - 1).cast("int")
+    usable = F.array_contains("chosen_mask", 1) & F.array_contains("rejected_mask", 1)
+    if segments_of:
+        segments = pairs.where("divided").select(column(segments_of), "segment", common, first, second)
+        forks = _forks(segments.toDF("key", "segment", "common", *_PARTS[1:]), template.trained_role)
+        pairs = split_join(pairs, forks.toDF(segments_of, whole), [segments_of], "left")
+        common = F.when(F.col("segment") > F.col(whole)["fork_segment"], 0).otherwise(common)
+        usable = F.coalesce(F.col(whole)["usable"], usable)
     pairs = pairs.select(*other_columns(pairs, ["prompt_turns", *_PARTS]), common.alias("prompt_turns"))
 
     turns = F.col("prompt_turns")
@@ -85,8 +132,23 @@ def format_preferences(
     fields = [f"{part}_ids array<int>" for part in _PARTS] + [f"{part}_mask array<tinyint>" for part in _PARTS[1:]]
     inputs = [F.concat(*_PARTS).cast("binary"), F.col(parts)]
     encoded = with_computed(pairs, lambda _, rows: encoder.value.encode(rows), inputs, ", ".join(fields))
-    usable = F.array_contains("chosen_mask", 1) & F.array_contains("rejected_mask", 1)
-    return encoded.drop(first, second, parts).withColumn("usable", usable)
+    return encoded.withColumn("usable", usable).drop(first, second, parts, whole)
+
+
+def _forks(segments: DataFrame, trained_role: str) -> DataFrame:
+    """Per key, the segment in which the two sides part, and whether both have a trained turn from there on."""
+
+    def position(index: Column) -> Column:
+        return F.when(index.isNotNull(), F.array("segment", index))
+
+    def last_trained(side: str) -> Column:
+        indexes = F.transform(side, lambda message, index: F.when(message["role"] == trained_role, index))
+        return F.max(position(F.array_max(indexes)))
+
+    fork = F.min(F.when(F.col("chosen") != F.col("rejected"), position(F.col("common"))))
+    usable = F.coalesce((last_trained("chosen") >= fork) & (last_trained("rejected") >= fork), F.lit(False))
+    summary = F.struct(fork[0].alias("fork_segment"), usable.alias("usable"))
+    return materialize(segments.groupBy("key").agg(summary.alias("whole")), "forks")
 
 
 def _without_nulls(messages: Column) -> Column:

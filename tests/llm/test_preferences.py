@@ -1,9 +1,12 @@
 """Preference formatting. All chat turns are made up for the tests."""
 
+import functools
+import operator
+
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.llm.preferences import ChatTemplate, format_preferences, gather_turns
+from fundflow.llm.preferences import ChatTemplate, format_preferences, gather_turns, pair_segments
 from fundflow.llm.tokens import load_tokenizer
 from tests.llm.corpus import prose
 
@@ -55,10 +58,35 @@ def test_prompt_and_completion_decode_to_the_conversation_and_masks_to_the_answe
 def test_turns_are_gathered_in_order_and_once(spark):
     rows = [(1, 1, *GOOD), (1, 0, *ASK), (1, 0, *ASK), (1, 1, *BAD), (1, None, "system", None), (None, 0, *ASK)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("key", F.lit(0))
-    ((key, messages),) = gather_turns(turns).collect()
-    assert (key, list(map(tuple, messages))) == (1, [("system", None), ASK, BAD, GOOD])
+    ((key, segment, divided, messages),) = gather_turns(turns).collect()
+    assert (key, segment, divided, list(map(tuple, messages))) == (1, 0, False, [("system", None), ASK, BAD, GOOD])
+    in_segments = sorted(gather_turns(turns, segment_turns=3).collect())
+    assert in_segments == [(1, 0, True, messages[:3]), (1, 1, True, messages[3:])]
+
+
+def test_the_segments_of_a_conversation_add_up_to_its_whole_example(spark, tokenizer):
+    talk = [("user" if number % 2 == 0 else "assistant", f"turn {number}") for number in range(12)]
+    cases = [(talk, [*talk[:fork], BAD, *talk[fork + 1 :]]) for fork in range(12)]
+    cases += [(talk, talk), (talk, talk[:4]), (talk[:3], talk), (talk, []), ([ASK, GOOD], [ASK, BAD])]
+    cases += [([*talk[:4], *[ASK] * 5, GOOD], [*talk[:4], BAD]), ([*talk, ASK], [*talk, BAD]), (talk * 50, talk * 49)]
+
+    def gathered(side):
+        rows = [(key, number, *turn) for key, case in enumerate(cases) for number, turn in enumerate(case[side])]
+        turns = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
+        return gather_turns(turns.coalesce(2), segment_turns=4)
+
+    segments = pair_segments(gathered(0), gathered(1)).withColumn("whole", F.lit(7))
+    found = format_preferences(segments, tokenizer, segments_of="conv_id").collect()
+    pairs = spark.createDataFrame(cases, f"chosen {MESSAGES}, rejected {MESSAGES}").coalesce(1)
+    assert max((row.prompt + row.chosen).count(START) for row in found) == 4
+    for key, expected in enumerate(format_preferences(pairs, tokenizer).collect()):
+        first, *later = sorted((row for row in found if row.conv_id == key), key=lambda row: row.segment)
+        assert {(row.usable, row.whole) for row in (first, *later)} == {(expected.usable, 7)}
+        for name in expected.asDict().keys() - {"usable"}:
+            assert functools.reduce(operator.add, (row[name] for row in later), first[name]) == expected[name]
 
 
 def test_an_empty_table_gives_no_examples(spark, tokenizer):
     conversations = gather_turns(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))
     assert format_preferences(conversations, tokenizer, chosen="messages", rejected="messages").collect() == []
+    assert format_preferences(pair_segments(conversations, conversations), tokenizer, segments_of="conv_id").isEmpty()
