@@ -88,7 +88,8 @@ def facts_at_risk(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored facts that an incremental load of the lines would drop without a replacement."""
     batch = materialize(daily_facts(lines).select(REPORT_KEY), "batch-keys")
     replaced = stored.select(*REPORT_KEY, *RATIO_AMOUNTS, batch.agg(F.min("dt_ref")).scalar().alias("cutoff"))
-    return split_join(replaced.where(F.col("dt_ref") >= F.col("cutoff")), batch, REPORT_KEY, "left_anti")
+    # Sorted keys take less than a byte each on disk, so Spark would take tens of millions for few enough to broadcast.
+    return split_join(replaced.where(F.col("dt_ref") >= F.col("cutoff")), batch.hint("merge"), REPORT_KEY, "left_anti")
 
 
 def early_strays(lines: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import split_join
 from fundflow.operators.similarity import one_edit_pairs
-from fundflow.plans.rules import daily_facts
+from fundflow.plans.rules import daily_facts, keyed_lines
+from fundflow.quality.loads import facts_at_risk
 from fundflow.queries import analytics, jobs, monitoring, sources, steps
 from fundflow.sources.tables import read_table
 from fundflow.storage.facts import FactTable
@@ -33,6 +34,18 @@ def shuffles(rows):
     return len(re.findall(r"\bExchange ", plan_of(rows)))
 
 
+def made_up_lines(spark, funds, days):
+    """One report per fund and day, from the first of January on."""
+    return spark.range(funds * days, numPartitions=4).select(
+        F.col("id").alias("seq"),
+        F.lit("inf_diario_fi_202401.csv").alias("file_name"),
+        F.format_string("%014d", F.col("id") % funds).alias("cnpj_fundo"),
+        F.date_add(F.lit("2024-01-01"), (F.col("id") / funds).cast("int")).cast("string").alias("dt_comptc"),
+        (F.col("id") + 100.0).alias("vl_patrim_liq"),
+        F.lit(1.0).alias("resg_dia"),
+    )
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -107,6 +120,12 @@ def test_signatures_are_never_broadcast(spark, small_data):
     assert "Broadcast" not in plan_of(one_edit_pairs(products, products, "co_prd", "product_name"))
 
 
+def test_the_keys_of_a_dry_run_are_never_broadcast(spark):
+    lost = facts_at_risk(made_up_lines(spark, 50, 20), keyed_lines(made_up_lines(spark, 51, 20)))
+    assert sorted((int(row.co_prd), row.dt_ref.day) for row in lost.collect()) == [(50, day) for day in range(2, 21)]
+    assert "Broadcast" not in plan_of(lost)
+
+
 def test_micro_batches_get_adaptive_execution(spark, small_data):
     holidays, plans = read_table(spark, small_data, "bank_holidays"), []
 
