@@ -43,7 +43,7 @@ def refresh_facts(feed: Feed, facts_path: str, layout: StructType = REPORT_FILE)
     """
     numbered = "seq" in layout.names
     # Files that were landed from a table are folders of parts, and carry their lines' numbers.
-    file_names = f"{{{REPORT_FILES},part-*.csv}}" if numbered else REPORT_FILES
+    file_names = f"{{{REPORT_FILES},part-*.csv,part-*.csv.gz}}" if numbered else REPORT_FILES
     reader = feed.reader(text_schema(layout)).options(encoding=LATIN_1, enforceSchema=False, **TEXT_OPTIONS)
     origin = {"capture": _capture_name(F.col("_metadata.file_path"))}
     columns = ["capture", *published_fields(layout, keep_text=numbered)]
@@ -70,7 +70,8 @@ def _load_captures(lines: DataFrame, facts_path: str) -> None:
     table, seen = FactTable(lines.sparkSession, facts_path), Observation()
     applied = table.progress.get(_LAST_CAPTURE, "")
     is_new = F.col("capture") > applied
-    batch = CountedBatch(lines.observe(seen, F.count_if(~is_new).alias("late")).where(is_new), within=["capture"])
+    new_lines = lines.observe(seen, F.count_if(~is_new).alias("late")).where(is_new)
+    batch = CountedBatch(new_lines, within=["capture"], read_once=True)
     staged = table.stage_each(batch.facts, "capture")
     if not staged or seen.get["late"]:
         note_passed_over(table, lines.where(~is_new), "capture", applied)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.joins import split_join
 from fundflow.operators.similarity import one_edit_pairs
-from fundflow.plans.rules import daily_facts, keyed_lines
+from fundflow.plans.rules import BACKFILL, EXPORT, INCREMENTAL, CountedBatch, daily_facts, keyed_lines
 from fundflow.quality.loads import facts_at_risk
 from fundflow.queries import analytics, jobs, monitoring, sources, steps
+from fundflow.sources.downloads import DownloadFolder, land_files
 from fundflow.sources.tables import read_table
 from fundflow.storage.facts import FactTable
 from fundflow.streaming.replay import replay_rows
+from tests.compare import assert_rows
 
 TINY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -66,6 +68,33 @@ def test_a_flooding_fund_is_reduced_before_the_first_shuffle(spark, small_data):
     assert "partial_max_by" in plan[plan.rindex("Exchange ") :]
 
 
+@pytest.mark.parametrize("rules", [INCREMENTAL, BACKFILL, EXPORT])
+def test_a_load_shuffles_the_lines_of_ordinary_funds_once(spark, rules):
+    assert shuffles(CountedBatch(made_up_lines(spark, 50, 20), rules).facts) == 1
+
+
+@pytest.mark.parametrize("rules", [INCREMENTAL, BACKFILL, EXPORT])
+def test_a_load_reduces_floods_before_it_gathers_a_fund(spark, rules):
+    number = F.col("seq") % 300
+    tax_id = F.when(number < 70, "00.000.000/0002-99").when(number < 140, "299").when(number < 210, None)
+    lines = made_up_lines(spark, 300, 20).withColumn("cnpj_fundo", tax_id.otherwise(F.col("cnpj_fundo")))
+    batch, in_one_pass = CountedBatch(lines, rules), CountedBatch(lines, rules, read_once=True)
+    plan = plan_of(batch.facts)
+    assert "Union" in plan and "partial_max_by" in plan[plan.rindex("Exchange ") :]
+    assert batch.facts.schema == in_one_pass.facts.schema
+    assert_rows(batch.facts, [tuple(row) for row in in_one_pass.facts.collect()])
+    assert batch.counts() == in_one_pass.counts() and batch.counts().rows_read == 6000
+
+
+def test_landed_files_take_less_than_half_the_room_of_their_text(spark, tmp_path):
+    lines = made_up_lines(spark, 300, 20)
+    land_files(lines, str(tmp_path / "landed"))
+    (text_bytes,) = lines.agg(F.sum(F.length(F.concat_ws(";", *lines.drop("file_name").columns)))).first()
+    assert 0 < sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < text_bytes / 2
+    read_back = DownloadFolder(spark, str(tmp_path / "landed")).read_reports().select(lines.columns)
+    assert_rows(read_back, [tuple(row) for row in lines.collect()])
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, configure, small_data):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = plan_of(monitoring.reports_as_known_at(spark, small_data))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fundflow.queries import streams_sql
 from fundflow.schemas import RATIO_AMOUNTS, REPORT_FILE
+from fundflow.sources.downloads import land_files
 from fundflow.sources.tables import read_table
 from fundflow.storage.table import StoredTable
 from fundflow.streaming import reports
@@ -142,3 +143,12 @@ class TestRefresh:
         content = f"{'SEQ;' * numbered}{samples.HEADER}{'7;' * numbered}1;2020-01-02;{line}\n"
         with pytest.raises(Exception, match=complaint):
             refresh({"capture=1/inf_diario_fi_202001.csv": content}, layout=layout)
+
+
+def test_a_refresh_reads_landed_parts(spark, tmp_path, output):
+    layout = StructType([*StructType().add("seq", "long"), *LAYOUT])
+    rows = [(1, "1", "2020-01-02", 100.0, 0.0, "a"), (2, "1", "2020-01-03", 75.0, 25.0, "b")]
+    lines = spark.createDataFrame(rows, layout).withColumn("file_name", F.lit("inf_diario_fi_202001.csv"))
+    land_files(lines, str(tmp_path / "landing" / "capture=1"))
+    refresh_facts(Feed(spark, str(tmp_path / "landing"), str(tmp_path / "progress")), output, layout)
+    assert_rows(StoredTable(spark, output).read().select("n", "pc_resg"), [("b", 0.25)])
