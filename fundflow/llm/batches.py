@@ -68,6 +68,12 @@ def in_slices(batches: Iterable[Sequence[pa.Array]], limit: int = SLICE_BYTES) -
         pa.system_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Hand back what this process has freed. Arrow's allocator and NumPy's both keep the most that they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def positions_in(keys: pa.Array, known: pa.Array) -> np.ndarray:
     """Where each key stands in ``known``, or -1. Neither array may repeat a value."""
     # Arrow hashes the second argument anew in each call, so that is the slice's keys and not the long list.

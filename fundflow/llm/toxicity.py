@@ -7,9 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.batches import column, share, utf8, with_computed
+from fundflow.llm.batches import column, release_memory, share, utf8, with_computed
 from fundflow.llm.forest import shingle
 from fundflow.llm.text_classifier import NetworkSettings, TextClassifier
+from fundflow.storage.scratch import materialize
 
 _COPY_SHINGLE_WORDS = 5
 
@@ -41,8 +42,14 @@ def fit_toxicity(
     given = labels.select(column(id_column).alias("id"), column(label).try_cast("int").alias("label"))
     known = given.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     texts = documents.select(column(id_column).alias("id"), utf8(text).alias("text"))
-    known = known.join(texts.select("id").distinct(), "id", "left_semi")
+    known = materialize(known.join(texts.select("id").distinct(), "id", "left_semi"), "labels")
+    model = _fit_sample(texts, known, bounds, settings)
+    # Training takes several times the sample's size, which the rest of the job should not have to carry.
+    release_memory()
+    return model
 
+
+def _fit_sample(texts: DataFrame, known: DataFrame, bounds: SampleBounds, settings: NetworkSettings) -> TextClassifier:
     clean, toxic = (
         known.where(F.col("label") == value).orderBy(F.xxhash64("id")).limit(bounds.texts_per_label) for value in (0, 1)
     )
@@ -58,8 +65,8 @@ def fit_toxicity(
     # Otherwise the rare words of a much-copied text would pass for evidence.
     examples = {shingle([bytes(row.text)], _COPY_SHINGLE_WORDS)[0].min(): row for row in sample}.values()
 
-    available = dict(known.groupBy("label").count().collect())
-    clean_thinning, toxic_thinning = (max(1, available.get(value, 0) / bounds.texts_per_label) for value in (0, 1))
+    available = known.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
+    clean_thinning, toxic_thinning = (max(1, count / bounds.texts_per_label) for count in available)
     return TextClassifier(
         [bytes(row.text) for row in examples],
         np.array([row.label for row in examples], np.int64),

@@ -1,8 +1,10 @@
 """The recurrent network: its gradients, and what it learns from insults that are made up for the test."""
 
 import random
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,21 @@ def test_gradients_equal_finite_differences():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
+def test_training_reads_the_labels_once_and_hands_its_memory_back(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    labels = labels_table(spark, [(number, int(number % 4 == 0)) for number in range(8)])
+    with mock.patch.object(pa, "system_memory_pool") as pool:
+        fit_toxicity(documents(spark, [*map(example, range(8))]), labels.mapInArrow(counted, labels.schema))
+    assert reads.value == 8
+    pool.return_value.release_unused.assert_called()
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     found = scores(spark, model, [example(number)[1] for number in range(1000, 1400)])
     assert sum((row.score >= 0.5) != (row.doc_id % 4 == 0) for row in found) <= 4
