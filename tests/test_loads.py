@@ -14,7 +14,7 @@ from fundflow.plans.loads import run_backfill, run_delivery_load, run_incrementa
 from fundflow.plans.repair import run_repair
 from fundflow.plans.rules import CountedBatch, LoadCounts
 from fundflow.plans.run_log import RunLog
-from fundflow.schemas import FACTS
+from fundflow.schemas import FACTS, REPORT_FILE
 from fundflow.sources.deliveries import read_deliveries
 from fundflow.sources.downloads import DownloadFolder
 from fundflow.sources.exports import current_edition, read_export
@@ -43,6 +43,23 @@ def quarantine(tmp_path):
     return str(tmp_path / "quarantine")
 
 
+@pytest.fixture
+def lines_parsed(spark, monkeypatch):
+    """Counts a line each time that it is read from a report file."""
+    counter, read_reports = spark.sparkContext.accumulator(0), DownloadFolder.read_reports
+
+    @F.udf("boolean")
+    def counted(_):
+        counter.add(1)
+        return True
+
+    def read_and_count(*args, **kwargs):
+        return read_reports(*args, **kwargs).where(counted.asNondeterministic()("seq"))
+
+    monkeypatch.setattr(DownloadFolder, "read_reports", read_and_count)
+    return counter
+
+
 def test_incremental_load_creates_the_table_and_logs_its_counts(spark, downloads, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "fundflow"):
         counts = run_incremental(spark, downloads, str(tmp_path / "new"))
@@ -181,6 +198,54 @@ def test_only_finished_jobs_reach_the_run_log(spark, downloads, facts, quarantin
     assert_rows(logged, [("backfill_load", 15, 12), ("export_facts", 15, 11), ("export_facts", 15, 11)])
 
 
+def test_each_load_parses_its_files_once(spark, downloads, facts, quarantine, tmp_path, lines_parsed):
+    run_log = RunLog(spark, str(tmp_path / "log"))
+    run_backfill(spark, downloads, facts, quarantine, run_log=run_log)
+    assert lines_parsed.value == 15
+    run_incremental(spark, downloads, facts, run_log=run_log)
+    assert lines_parsed.value == 30
+
+
+def test_a_flood_is_parsed_once_too(spark, tmp_path, quarantine, lines_parsed):
+    # The flood and the malformed date are made up for the test.
+    text = HEADER + "1;2020-03-02;50;1;a\n" * 1500 + "01;2020-03-02;20;1;b\n1;2020-03-03;9;5;c\n1;never;1;1;d\n"
+    folder, path = write_files(tmp_path / "march", {"inf_diario_fi_202003.csv": text}), str(tmp_path / "new")
+    assert run_backfill(spark, folder, path, quarantine).rows_written == 2
+    assert run_incremental(spark, folder, path) == LoadCounts(1503, 1502, 2, 1, day("2020-03-03"), day("2020-03-03"))
+    assert lines_parsed.value == 2 * 1503
+    stored = FactTable(spark, path).read()
+    assert_rows(stored.select("n", "pc_resg"), [("b", None), ("c", 0.25)])
+    assert set(stored.columns) == {*FACTS.names, "n"}
+    assert StoredTable(spark, quarantine).read().columns == ["seq", "file_name", *REPORT_FILE.names, "n"]
+
+
+def test_a_load_keeps_no_copy_of_its_lines_even_if_it_fails(spark, downloads, facts):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
+    run_incremental(spark, downloads, facts)
+    with pytest.raises(Exception, match="malformed report date"):
+        run_backfill(spark, downloads, facts)
+    assert set(kept()) <= before
+
+
+# These damaged and repeated lines are made up for the test.
+@pytest.mark.parametrize(
+    ("lines", "rows_in", "rows_out"),
+    [
+        ("", 0, 0),
+        ("1;2020-03-02;1;1;a\n", 1, 1),
+        ("1;never;1;1;a\n" * 2, 2, 0),
+        ("1;2020-03-02;1;1;a\n" * 2 + ";;;;\n;never;1;1;b\n", 4, 1),
+    ],
+)
+def test_a_backfill_logs_all_its_own_lines(spark, downloads, facts, quarantine, tmp_path, lines, rows_in, rows_out):
+    march = write_files(tmp_path / "march", {"inf_diario_fi_202003.csv": HEADER + lines})
+    run_log = RunLog(spark, str(tmp_path / "log"))
+    for folder in (downloads, march):
+        run_backfill(spark, folder, facts, quarantine, run_log=run_log)
+    assert_rows(run_log.read().select("rows_in", "rows_out"), [(15, 12), (rows_in, rows_out)])
+
+
 def test_a_repair_survives_a_stop_and_a_repeat(spark, tmp_path, quarantine, stop_before_commit):
     def fact(key, date, assets, ratio):
         return key, date and day(f"2020-01-0{date}"), "x", 1.0, assets, None, 10.0, 1, ratio
