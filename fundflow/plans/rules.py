load_rule_comparison: share the shuffles by fund

Symptom: Comparing the three sets of rules shuffled 460 MB for 62 MB of input.
Evidence: Each set of rules shuffled nearly all lines twice, by fund and date (76 to 78 MB) and then by fund (48 to 56 MB). Only flooding funds gained much from the first of these.
Fix: Floods are thinned once to the lines that can matter. One shuffle by fund then serves both deduplication and ratios, and the incremental and export rules share it. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 758 -> 635 s, shuffle 4.96 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.05 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 604 -> 772 MB; at 6 GB of input CPU 3336 -> 2620 s, shuffle 31.89 -> 10.74 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 705 MB; with hot keys, at 1 GB of input CPU 669 -> 585 s, shuffle 4.16 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.09 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 604 -> 772 MB.

@@ -26,7 +26,8 @@ from fundflow.functions.dates import parse_date, parse_date_strict
 from fundflow.functions.keys import fund_key
 from fundflow.functions.numbers import divide
 from fundflow.operators.dedup import keep_last
-from fundflow.schemas import REPORT_KEY
+from fundflow.operators.ordering import top_per_group
+from fundflow.schemas import RATIO_AMOUNTS, REPORT_KEY
 from fundflow.storage.scratch import kept_on_disk
 
 _DATE_READERS = {"lenient": parse_date, "strict": parse_date_strict, "text": F.col}
@@ -82,7 +83,23 @@ def keyed_lines(lines: DataFrame, rules: LoadRules = INCREMENTAL) -> DataFrame:
     return lines.withColumns({"co_prd": fund_key(pad=rules.pad_key), "dt_ref": _DATE_READERS[rules.dates]("dt_comptc")})
 
 
-def assess_lines(lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Sequence[str] = ()) -> DataFrame:
+def thin_floods(lines: DataFrame) -> DataFrame:
+    """The lines, but of a tax id that floods only the last two per date text. Finding floods takes a pass at once.
+
+    All rules make the same facts of these as of all lines: only the last can win, and the other shows the repeat.
+    """
+    bucket = _bucket_of(F.col("cnpj_fundo"))
+    if not (flooded := _flooded_buckets(lines, bucket)):
+        return lines
+    floods = bucket.isin(flooded)
+    keyed = keyed_lines(lines.where(floods), LoadRules(pad_key=False, dates="text"))
+    last_two = top_per_group(keyed, REPORT_KEY, [F.desc("seq")], 2, "_place")
+    return lines.where(~floods).unionByName(last_two.select(lines.columns))
+
+
+def assess_lines(
+    lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Sequence[str] = (), *, ratios_only: bool = False
+) -> DataFrame:
     """The last line of every fund and date, with its ratio and how far it gets under the rules.
 
     Nothing is filtered, so loads and audits read their rows and counts from the same plan:
@@ -93,9 +110,14 @@ def assess_lines(lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Seque
     - ``is_first`` and ``previous_assets``: what precedes a report;
     - ``is_fact``: it is loaded.
 
-    ``within`` names columns that divide the lines into batches to be assessed apart.
+    ``within`` names columns that divide the lines into batches to be assessed apart. ``ratios_only`` keeps just
+    the columns that a ratio needs and picks them as one row, which takes less memory if the lines are already
+    partitioned by fund.
     """
-    return _assess(_last_lines(keyed_lines(lines, rules), within, whole_rows=False), rules, within)
+    keyed = keyed_lines(lines, rules)
+    if ratios_only:
+        keyed = keyed.select(*within, *REPORT_KEY, "seq", *RATIO_AMOUNTS)
+    return _assess(_last_lines(keyed, within, whole_rows=ratios_only), rules, within)
 
 
 def _last_lines(keyed: DataFrame, within: Sequence[str], *, whole_rows: bool = True) -> DataFrame:
@@ -146,9 +168,14 @@ def _assess(groups: DataFrame, rules: LoadRules, within: Sequence[str]) -> DataF
     )
 
 
-def daily_facts(lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Sequence[str] = ()) -> DataFrame:
-    """The lines that the rules keep, with ``co_prd``, ``dt_ref`` and ``pc_resg``. Other columns pass through."""
-    return assess_lines(lines, rules, within).where("is_fact").drop(*_BOOKKEEPING)
+def daily_facts(
+    lines: DataFrame, rules: LoadRules = INCREMENTAL, within: Sequence[str] = (), *, ratios_only: bool = False
+) -> DataFrame:
+    """The lines that the rules keep, with ``co_prd``, ``dt_ref`` and ``pc_resg``.
+
+    Other columns pass through, unless ``ratios_only`` is set; see :func:`assess_lines`.
+    """
+    return assess_lines(lines, rules, within, ratios_only=ratios_only).where("is_fact").drop(*_BOOKKEEPING)
 
 
 def date_range(condition: Column) -> list[Column]:

@@ -5,10 +5,20 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.columns import sum_where
 from fundflow.functions.dates import is_malformed_date, month_number, month_text, parse_date
+from fundflow.functions.keys import fund_key
 from fundflow.functions.urls import file_month
 from fundflow.operators.joins import split_join
 from fundflow.operators.rows import union_by_name
-from fundflow.plans.rules import BACKFILL, EXPORT, INCREMENTAL, assess_lines, daily_facts, date_range, keyed_lines
+from fundflow.plans.rules import (
+    BACKFILL,
+    EXPORT,
+    INCREMENTAL,
+    assess_lines,
+    daily_facts,
+    date_range,
+    keyed_lines,
+    thin_floods,
+)
 from fundflow.schemas import RATIO_AMOUNTS, REPORT_KEY
 from fundflow.storage.scratch import materialize
 
@@ -53,18 +63,29 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def compare_rules(lines: DataFrame) -> DataFrame:
-    """For every line, whether each of the three jobs keeps it, and with what ratio."""
+    """For every line, whether each of the three jobs keeps it, and with what ratio.
+
+    With the floods thinned, one shuffle by fund serves both deduplication and the ratios. The incremental load
+    and the export have the same key and both need a fund and a date, so they share that shuffle.
+    """
+    thinned = thin_floods(lines.select("seq", "cnpj_fundo", "dt_comptc", *RATIO_AMOUNTS))
+    padded = thinned.where(fund_key().isNotNull() & F.col("dt_comptc").isNotNull()).repartition(fund_key())
+    unpadded = thinned.where(~is_malformed_date("dt_comptc")).repartition(fund_key(pad=False))
     outcomes = {
-        "incremental": daily_facts(lines, INCREMENTAL),
-        "backfill": daily_facts(lines.where(~is_malformed_date("dt_comptc")), BACKFILL),
-        "export": daily_facts(lines, EXPORT),
+        "incremental": daily_facts(padded, INCREMENTAL, ratios_only=True),
+        "backfill": daily_facts(unpadded, BACKFILL, ratios_only=True),
+        "export": daily_facts(padded, EXPORT, ratios_only=True),
     }
-    kept = [
-        facts.select("seq", F.lit(True).alias(f"{job}_kept"), F.col("pc_resg").alias(f"{job}_ratio"))
-        for job, facts in outcomes.items()
-    ]
+    kept, figures = [], []
+    for number, (job, facts) in enumerate(outcomes.items()):
+        kept.append(facts.select("seq", F.lit(number).alias("job_no"), "pc_resg"))
+        is_job = F.col("job_no") == number
+        figures += [F.max(is_job).alias(f"{job}_kept"), F.max(F.when(is_job, F.col("pc_resg"))).alias(f"{job}_ratio")]
     stacked = union_by_name([lines.select("seq"), *kept])
-    return stacked.groupBy("seq").agg(*(F.max(name).alias(name) for name in stacked.columns[1:])).fillna(False)
+    # A line's rows come from different tasks, so nothing could be merged before the shuffle. Both halves of the
+    # aggregate run after it instead, each with a hash table, and twice the tasks make up for that.
+    tasks = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stacked.repartition(tasks, "seq").groupBy("seq").agg(*figures).fillna(False)
 
 
 def check_backfill_dates(lines: DataFrame) -> DataFrame:

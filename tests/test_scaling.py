@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fundflow.functions.dates import is_malformed_date
 from fundflow.operators.joins import split_join
 from fundflow.operators.similarity import one_edit_pairs
-from fundflow.plans.rules import BACKFILL, EXPORT, INCREMENTAL, CountedBatch, daily_facts, keyed_lines
-from fundflow.quality.loads import facts_at_risk
+from fundflow.plans.rules import BACKFILL, EXPORT, INCREMENTAL, CountedBatch, daily_facts, keyed_lines, thin_floods
+from fundflow.quality.loads import compare_rules, facts_at_risk
 from fundflow.queries import analytics, jobs, monitoring, sources, steps
 from fundflow.sources.downloads import DownloadFolder, land_files
 from fundflow.sources.tables import read_table
@@ -86,6 +87,30 @@ def test_a_load_reduces_floods_before_it_gathers_a_fund(spark, rules):
     assert batch.counts() == in_one_pass.counts() and batch.counts().rows_read == 6000
 
 
+def test_the_three_sets_of_rules_share_two_shuffles_by_fund(spark, small_data):
+    compared = compare_rules(read_table(spark, small_data, "daily_reports"))
+    compared.collect()
+    reused = plan_of(compared).count("ReusedExchange")
+    assert (shuffles(compared) - reused, reused) == (3, 1)
+
+
+def test_thinning_floods_changes_nothing_under_any_rules(spark):
+    # The floods and the damaged lines are made up for the test.
+    floods = [("1", "2024-01-02"), ("1", "never"), ("1", None), (None, "2024-01-02")] * 1100
+    others = [("01", "2024-01-02"), ("1", "2024-1-3"), ("1.", "2024-01-03"), ("1", "2024-01-04"), ("1", "2024-01-01")]
+    others += [(None, None), (None, "2024-01-03"), ("", ""), ("2", None), ("2", "2024-01-05"), ("2", "2024-01-06")]
+    rows = [(seq, *key, float(seq % 5), float(seq % 3)) for seq, key in enumerate(floods + others)]
+    schema = "seq long, cnpj_fundo string, dt_comptc string, vl_patrim_liq double, resg_dia double"
+    lines = spark.createDataFrame([*rows, rows[0], rows[-1]], schema)
+    assert thin_floods(lines).count() == 4 * 2 + len(others) + 1
+
+    inputs = {INCREMENTAL: lines, BACKFILL: lines.where(~is_malformed_date("dt_comptc")), EXPORT: lines}
+    ratios = [dict(daily_facts(part, rules).select("seq", "pc_resg").collect()) for rules, part in inputs.items()]
+    expected = [(seq, *(value for kept in ratios for value in (seq in kept, kept.get(seq)))) for seq, *_ in rows]
+    assert_rows(compare_rules(lines), expected)
+    assert compare_rules(lines.limit(0)).collect() == []
+
+
 def test_landed_files_take_less_than_half_the_room_of_their_text(spark, tmp_path):
     lines = made_up_lines(spark, 300, 20)
     land_files(lines, str(tmp_path / "landed"))
