@@ -1,13 +1,14 @@
 """The export job, and the two ways of looking into an export."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.operators.ordering import first_rows, last_rows
 from fundflow.operators.rows import union_by_name
-from fundflow.plans.rules import EXPORT, CountedBatch, LoadCounts, daily_facts
+from fundflow.plans.rules import EXPORT, CountedBatch, LoadCounts, daily_facts, parsed_once
 from fundflow.plans.run_log import Outcome, RunLog
 from fundflow.sources.downloads import UTF_8, DownloadFolder
 from fundflow.sources.exports import read_export, restore_keys_and_dates, write_export
@@ -20,10 +21,20 @@ PREVIEW_ROWS = 5
 
 
 def run_export(
-    spark: SparkSession, downloads_path: str, export_path: str, *, run_log: RunLog | None = None
+    spark: SparkSession,
+    downloads_path: str,
+    export_path: str,
+    *,
+    run_log: RunLog | None = None,
+    spare_disk: bool = False,
 ) -> LoadCounts:
-    """Export the facts of the UTF-8 report files in a download folder."""
-    counts = export_lines(DownloadFolder(spark, downloads_path).read_reports(encoding=UTF_8), export_path)
+    """Export the facts of the UTF-8 report files in a download folder.
+
+    The files are parsed once, into a copy on the executors' disks. ``spare_disk`` parses them for each pass instead.
+    """
+    reports = DownloadFolder(spark, downloads_path).read_reports(encoding=UTF_8).drop("file_name")
+    with nullcontext(reports) if spare_disk else parsed_once(reports, EXPORT) as lines:
+        counts = export_lines(lines, export_path)
     if run_log:
         run_log.record("export_facts", Outcome(counts.rows_read, counts.rows_written))
     return counts

@@ -174,7 +174,8 @@ def standalone_run_log(spark: SparkSession, data_dir: str, administrator: str =
     run_log, products = RunLog(spark, paths.run_log), read_table(spark, data_dir, "product_registry")
     run_backfill(spark, paths.downloads, paths.facts, f"{root}/quarantine", run_log=run_log)
     run_incremental(spark, f"{root}/latin-1", paths.facts, run_log=run_log)
-    run_export(spark, f"{root}/utf-8", f"{root}/export", run_log=run_log)
+    # The run takes the most disk while the export is written beside all the files above.
+    run_export(spark, f"{root}/utf-8", f"{root}/export", run_log=run_log, spare_disk=True)
     run_reconciliation(snapshot, products, administrator, paths.outbox, run_log=run_log)
     return with_row_number(run_log.read(), ["finished_at", "run_id"], "run_no").select(
         F.col("run_no").cast("int"), F.col("step_name").alias("job_name"), "rows_in", "rows_out", "rows_stored"

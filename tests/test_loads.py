@@ -219,6 +219,21 @@ def test_a_flood_is_parsed_once_too(spark, tmp_path, quarantine, lines_parsed):
     assert StoredTable(spark, quarantine).read().columns == ["seq", "file_name", *REPORT_FILE.names, "n"]
 
 
+def test_the_export_parses_its_files_once_unless_it_must_spare_disk(spark, tmp_path, lines_parsed):
+    # The flood and the damaged lines are made up for the test.
+    text = HEADER + "1;2020-03-02;50;1;a\n" * 1500 + "01;2020-03-02;20;1;b\n;2020-03-03;1;1;c\n1;;1;1;d\n;;;;\n"
+    text += "1;never;0;5;é\n1;2020-3-2;;5;f\n"
+    files = {"inf_diario_fi_202003.csv": text, "inf_diario_fi_202004.csv": HEADER}
+    folder, export = write_files(tmp_path / "spring", files, "UTF-8"), str(tmp_path / "export")
+    for options, passes in [({}, 1), ({"spare_disk": True}, 3)]:
+        lines_parsed.value = 0
+        assert run_export(spark, folder, export, **options) == LoadCounts(1506, 1503, 3, 3)
+        assert lines_parsed.value == passes * 1506
+        exported = read_export(spark, export)
+        assert exported.columns == ["co_prd", "dt_ref", *REPORT_FILE.names, "n", "pc_resg"]
+        assert_rows(exported.select("n", "pc_resg"), [("b", None), ("é", 0.25), ("f", math.inf)])
+
+
 def test_a_load_keeps_no_copy_of_its_lines_even_if_it_fails(spark, downloads, facts):
     kept = spark.sparkContext._jsc.getPersistentRDDs
     before = set(kept())
